@@ -1,13 +1,14 @@
 """Column-level building blocks: parsing, text cleaning and formatting."""
 
-from songlytics.functions.formatting import format_float, format_value
+from songlytics.functions.formatting import plain_decimal, shortest_scientific, with_formatted_columns
 from songlytics.functions.parsing import (field, field_count, float_or_zero, int_or_zero,
                                           is_blank, parsed_float, parsed_int, split_fields)
 from songlytics.functions.text import (STOP_WORDS, contains_text, normalize_text,
                                        sanitize_label, title_words)
 
 __all__ = [
-    "STOP_WORDS", "contains_text", "field", "field_count", "float_or_zero", "format_float",
-    "format_value", "int_or_zero", "is_blank", "normalize_text", "parsed_float", "parsed_int",
-    "sanitize_label", "split_fields", "title_words",
+    "STOP_WORDS", "contains_text", "field", "field_count", "float_or_zero", "int_or_zero",
+    "is_blank", "normalize_text", "parsed_float", "parsed_int", "plain_decimal",
+    "sanitize_label", "shortest_scientific", "split_fields", "title_words",
+    "with_formatted_columns",
 ]

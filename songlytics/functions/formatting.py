@@ -3,14 +3,19 @@
 A written float is the shortest decimal that reads back as the same value at
 its own precision (32-bit for FLOAT, 64-bit for DOUBLE), in plain notation
 with at least one digit after the point: ``-5.5``, ``0.0``, ``0.0001``.
+
+Formatting is done in two projections: the first finds the shortest
+round-tripping scientific form, the second rewrites it in plain notation.
+Keeping them apart means the candidate search is evaluated once per value
+instead of being inlined into every piece of the rewrite.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ByteType, DataType, DoubleType, FloatType,
-                               IntegerType, LongType, ShortType)
+from pyspark.sql.types import (ByteType, DataType, DoubleType, FloatType, IntegerType, LongType,
+                               ShortType)
 
 # Significant digits that always suffice to round-trip a value.
 _MAX_DIGITS = {"float": 9, "double": 17}
@@ -18,49 +23,64 @@ _MAX_DIGITS = {"float": 9, "double": 17}
 _SCIENTIFIC = r"^(-?)([0-9])\.?([0-9]*)[eE]([+-]?[0-9]+)$"
 
 
-def _scientific_to_plain(sci: Column) -> Column:
-    """Turn ``-d.ddde±x`` text into plain decimal text with a fraction part."""
-    sign = F.regexp_extract(sci, _SCIENTIFIC, 1)
-    digits = F.concat(F.regexp_extract(sci, _SCIENTIFIC, 2),
-                      F.regexp_extract(sci, _SCIENTIFIC, 3))
-    digits = F.regexp_replace(digits, "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exponent = F.regexp_extract(sci, _SCIENTIFIC, 4).cast("int")
-    # Number of digits before the decimal point.
-    point = exponent + F.lit(1)
-    n = F.length(digits)
-    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))
-    mixed = F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n))
-    body = (F.when(point <= 0, below_one)
-             .when(point >= n, whole)
-             .otherwise(mixed))
-    return F.concat(sign, body)
-
+def shortest_scientific(value: Column, precision: str = "double") -> Column:
+    """Shortest ``d.ddde±x`` text that parses back to the same value, else NULL.
 
-def format_float(value: Column, precision: str = "double") -> Column:
-    """Shortest round-trip plain decimal text for a FLOAT or DOUBLE column."""
+    NULL for NULL, zero and non-finite values, which ``plain_decimal`` handles.
+    """
     target = "float" if precision == "float" else "double"
     candidates = []
     for digits in range(1, _MAX_DIGITS[target] + 1):
         sci = F.format_string(f"%.{digits - 1}e", value.cast("double"))
         candidates.append(F.when(sci.cast(target) == value, sci))
-    shortest = F.coalesce(*candidates)
+    finite = (value != 0) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return F.when(finite, F.coalesce(*candidates))
+
+
+def plain_decimal(value: Column, scientific: Column) -> Column:
+    """Plain decimal text for ``value`` given its shortest scientific form."""
+    sign = F.regexp_extract(scientific, _SCIENTIFIC, 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(scientific, _SCIENTIFIC, 2),
+                                       F.regexp_extract(scientific, _SCIENTIFIC, 3)), "0+$", "")
+    exponent = F.regexp_extract(scientific, _SCIENTIFIC, 4).cast("int")
+    point = exponent + F.lit(1)
+    n = F.length(digits)
+    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))
+    mixed = F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n))
+    body = F.when(point <= 0, below_one).when(point >= n, whole).otherwise(mixed)
     zero = F.when(value.cast("string").startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0"))
     return (F.when(value.isNull(), F.lit(""))
              .when(F.isnan(value), F.lit("NaN"))
              .when(value == F.lit(float("inf")), F.lit("Infinity"))
              .when(value == F.lit(float("-inf")), F.lit("-Infinity"))
              .when(value == 0, zero)
-             .otherwise(_scientific_to_plain(shortest)))
-
-
-def format_value(value: Column, data_type: DataType) -> Column:
-    """Text for one output field: integers as digits, floats as plain decimals."""
-    if isinstance(data_type, FloatType):
-        return format_float(value, "float")
-    if isinstance(data_type, DoubleType):
-        return format_float(value, "double")
-    if isinstance(data_type, (ByteType, ShortType, IntegerType, LongType)):
-        return F.coalesce(value.cast("string"), F.lit(""))
-    return F.coalesce(value.cast("string"), F.lit(""))
+             .otherwise(F.concat(sign, body)))
+
+
+def is_fractional(data_type: DataType) -> bool:
+    return isinstance(data_type, (FloatType, DoubleType))
+
+
+def with_formatted_columns(df: DataFrame, suffix: str = "__text") -> DataFrame:
+    """Add ``<column><suffix>`` text for every numeric column of ``df``.
+
+    Integers become plain digits; floats and doubles become shortest plain
+    decimals at their own precision.  Other columns get no text column.
+    """
+    staged = df
+    for f in df.schema.fields:
+        if is_fractional(f.dataType):
+            precision = "float" if isinstance(f.dataType, FloatType) else "double"
+            staged = staged.withColumn(f.name + suffix + "_sci",
+                                       shortest_scientific(F.col(f.name), precision))
+    result = staged
+    for f in df.schema.fields:
+        if is_fractional(f.dataType):
+            result = result.withColumn(
+                f.name + suffix, plain_decimal(F.col(f.name), F.col(f.name + suffix + "_sci")))
+        elif isinstance(f.dataType, (ByteType, ShortType, IntegerType, LongType)):
+            result = result.withColumn(f.name + suffix,
+                                       F.coalesce(F.col(f.name).cast("string"), F.lit("")))
+    return result.drop(*[f.name + suffix + "_sci" for f in df.schema.fields
+                         if is_fractional(f.dataType)])

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 # A line is blank when it is empty or holds only whitespace (Unicode aware).
 BLANK_LINE_PATTERN = r"(?U)^\s*$"
 
-# A decimal number with optional sign, fraction and exponent, surrounded by
-# optional whitespace.  Digits are ASCII only.  Group 1 is the number itself.
-DECIMAL_PATTERN = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# Characters a plain decimal number field may hold: ASCII digits, signs, the
+# point, exponent letters and ASCII whitespace (trimmed by the cast).
+DECIMAL_CHARACTERS = "0123456789+-.eE \t\n\r\f\x0b"
 
-# An integer field: optional sign followed by ASCII digits only, no spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Characters an integer field may hold: ASCII digits and signs, no spaces.
+INTEGER_CHARACTERS = "0123456789+-"
 
 FIELD_SEPARATOR = ";"
 
@@ -43,32 +43,38 @@ def field(fields: Column, index: int) -> Column:
 
 
 def parsed_float(text: Column) -> Column:
-    """The field's finite 32-bit value, or NULL when it is not a valid number.
-
-    The text is matched against a plain decimal pattern first, so words such
-    as ``nan``, ``NA`` or ``Infinity`` and Java-only forms such as ``1.5f`` are
-    rejected; a value that overflows 32 bits is rejected too.
+    """The field's 32-bit value when it is a plain decimal number, else NULL.
+
+    A field qualifies when it holds only digits, signs, points, exponent
+    letters and ASCII whitespace (a character map, no regular expression)
+    and Spark's cast accepts it; the cast ignores surrounding whitespace and
+    rejects misplaced signs, points or exponents.  Words such as ``nan``,
+    ``NA`` or ``Infinity`` and Java-only forms such as ``1.5f`` or hex
+    never pass the character check.  Values beyond the 32-bit range become
+    infinite, which ``float_or_zero`` turns into 0.
     """
-    number = F.regexp_extract(F.coalesce(text, F.lit("")), DECIMAL_PATTERN, 1)
-    value = F.when(number != "", number.try_cast("float"))
-    finite = F.abs(value) < F.lit(float("inf")).cast("float")
-    return F.when(finite, value)
+    raw = F.coalesce(text, F.lit(""))
+    plain = F.translate(raw, DECIMAL_CHARACTERS, "") == ""
+    return F.when(plain, raw.try_cast("float"))
 
 
 def float_or_zero(text: Column) -> Column:
     """The field as a 32-bit float; empty, bad or non-finite text gives 0.0.
 
-    ``-0.0`` is normalized to ``0.0`` so that it sorts and groups as zero.
+    Adding +0.0 turns ``-0.0`` into ``0.0`` so that it sorts and groups as
+    zero.  The parsed value is referenced twice only, because a filter on
+    this column is inlined by the optimizer wherever the value appears.
     """
     value = parsed_float(text)
     zero = F.lit(0.0).cast("float")
-    return F.when(value.isNull() | (value == zero), zero).otherwise(value)
+    return F.coalesce(F.when(F.abs(value) < F.lit(float("inf")).cast("float"), value + zero),
+                      zero)
 
 
 def parsed_int(text: Column) -> Column:
     """The field as a 32-bit int when it is a sign and digits only, else NULL."""
     raw = F.coalesce(text, F.lit(""))
-    return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("int"))
+    return F.when(F.translate(raw, INTEGER_CHARACTERS, "") == "", raw.try_cast("int"))
 
 
 def int_or_zero(text: Column) -> Column:

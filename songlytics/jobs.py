@@ -13,6 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from songlytics.plans import approx, catalog, delivery, genres, profiles, similar, text
+from songlytics.session import scratch_path
+from songlytics.sinks import report
+from songlytics.sinks import text as sinks
 from songlytics.sources.lines import read_line_table
 from songlytics.sources.songs import read_song_info, song_line_issues
 from songlytics.sources.terms import (artist_term_line_issues, read_artist_terms,
@@ -248,3 +251,27 @@ def approx_prolific_artists(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
 def approx_song_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_song_metric_quantiles(songs(spark, tables_dir))
+
+
+# Written outputs.  Without an output folder, a fresh folder under the
+# session's shared checkpoint root is used.
+
+def write_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the loudest songs as a text ranking and return the lines read back."""
+    out_dir = out_dir or scratch_path(spark, "write_ranking")
+    run = sinks.write_ranking(catalog.loudest_songs(songs(spark, tables_dir)), out_dir)
+    return sinks.read_written_lines(spark, run)
+
+
+def write_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the catalog counts as ``label: value`` lines and return them read back."""
+    out_dir = out_dir or scratch_path(spark, "write_counts")
+    run = sinks.write_counts(catalog.catalog_counts(songs(spark, tables_dir)), out_dir)
+    return sinks.read_written_lines(spark, run)
+
+
+def catalog_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer all catalog questions, write them, and return every written line."""
+    out_dir = out_dir or scratch_path(spark, "catalog_report")
+    return report.catalog_report(line_table(spark, tables_dir, SONG_LINES),
+                                 line_table(spark, tables_dir, TERM_LINES), out_dir)

@@ -150,8 +150,9 @@ def common_title_words(songs: DataFrame, k: int = 5, stop_words=STOP_WORDS) -> D
 
 
 # Reference SQL (DuckDB, over the raw line tables) stating what each question
-# returns.  Lower-casing in DuckDB lacks the word-final sigma rule, so the
-# title-word statements apply it explicitly.
+# returns.  DuckDB lower-cases with simple mappings, so the title-word
+# statements apply the two full-mapping rules explicitly: the word-final sigma
+# and the dotted capital I, which becomes i followed by a combining dot.
 _SONGS = f"WITH songs AS ({SONG_ROWS_SQL}) "
 
 ARTIST_COUNT_SQL = _SONGS + "SELECT count(DISTINCT artist_id) AS n_artists FROM songs WHERE artist_id <> ''"
@@ -199,9 +200,9 @@ _SQL_KEEP = (r"[^\p{L}\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}"
 _SQL_CASED = r"\p{Ll}\p{Lu}\p{Lt}"
 _SQL_STOP = ", ".join(f"'{w}'" for w in STOP_WORDS)
 _SQL_WORDS = (
-    "SELECT unnest(string_split(regexp_replace(lower(regexp_replace(title, "
-    f"'{_SQL_KEEP}', '', 'g')), '([{_SQL_CASED}])σ([^{_SQL_CASED}]|$)', '\\1ς\\2', 'g'), ' ')) "
-    "AS word FROM songs")
+    "SELECT unnest(string_split(regexp_replace(lower(replace(regexp_replace(title, "
+    f"'{_SQL_KEEP}', '', 'g'), 'İ', 'i' || chr(775))), "
+    f"'([{_SQL_CASED}])σ([^{_SQL_CASED}]|$)', '\\1ς\\2', 'g'), ' ')) AS word FROM songs")
 TITLE_WORD_COUNTS_SQL = _SONGS + (
     f"SELECT word, count(*) AS n FROM ({_SQL_WORDS}) WHERE word <> '' "
     f"AND word NOT IN ({_SQL_STOP}) GROUP BY 1")
