@@ -2,7 +2,8 @@
 
 from songlytics.functions.formatting import plain_decimal, shortest_scientific, with_formatted_columns
 from songlytics.functions.parsing import (field, field_count, float_or_zero, int_or_zero,
-                                          is_blank, parsed_float, parsed_int, split_fields)
+                                          is_blank, parsed_float, parsed_int, split_fields,
+                                          with_fields, zero_if_invalid)
 from songlytics.functions.text import (STOP_WORDS, contains_text, normalize_text,
                                        sanitize_label, title_words)
 
@@ -10,5 +11,5 @@ __all__ = [
     "STOP_WORDS", "contains_text", "field", "field_count", "float_or_zero", "int_or_zero",
     "is_blank", "normalize_text", "parsed_float", "parsed_int", "plain_decimal",
     "sanitize_label", "shortest_scientific", "split_fields", "title_words",
-    "with_formatted_columns",
+    "with_fields", "with_formatted_columns", "zero_if_invalid",
 ]

@@ -6,7 +6,7 @@ whole-stage code generation on the executors and never calls into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A line is blank when it is empty or holds only whitespace (Unicode aware).
@@ -32,6 +32,19 @@ def split_fields(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), FIELD_SEPARATOR, -1)
 
 
+FIELDS_COLUMN = "_fields"
+
+
+def with_fields(lines: DataFrame, text_column: str = "line") -> DataFrame:
+    """Add the split fields of each line as an array column, computed once.
+
+    Field expressions refer to this column instead of splitting the line
+    again: the optimizer keeps a costly expression in its own projection when
+    the next projection uses it many times.
+    """
+    return lines.withColumn(FIELDS_COLUMN, split_fields(F.col(text_column)))
+
+
 def field_count(text: Column) -> Column:
     """Number of fields in a delimited line: its ``;`` count plus one."""
     return F.size(split_fields(text)).cast("int")
@@ -42,8 +55,15 @@ def field(fields: Column, index: int) -> Column:
     return F.coalesce(F.get(fields, index), F.lit(""))
 
 
-def parsed_float(text: Column) -> Column:
-    """The field's 32-bit value when it is a plain decimal number, else NULL.
+# SQL text of the character set above: chr() keeps the control characters
+# out of the statement.
+_DECIMAL_CHARACTERS_SQL = "concat('0123456789+-.eE ', chr(9), chr(10), chr(11), chr(12), chr(13))"
+_FLOAT_ZERO_SQL = "CAST(0 AS FLOAT)"
+_FLOAT_INFINITY_SQL = "CAST('Infinity' AS FLOAT)"
+
+
+def parsed_float_sql(text: str) -> str:
+    """SQL for the field's 32-bit value when it is a plain decimal number, else NULL.
 
     A field qualifies when it holds only digits, signs, points, exponent
     letters and ASCII whitespace (a character map, no regular expression)
@@ -51,35 +71,55 @@ def parsed_float(text: Column) -> Column:
     rejects misplaced signs, points or exponents.  Words such as ``nan``,
     ``NA`` or ``Infinity`` and Java-only forms such as ``1.5f`` or hex
     never pass the character check.  Values beyond the 32-bit range become
-    infinite, which ``float_or_zero`` turns into 0.
+    infinite, which ``zero_if_invalid_sql`` turns into 0.
     """
-    raw = F.coalesce(text, F.lit(""))
-    plain = F.translate(raw, DECIMAL_CHARACTERS, "") == ""
-    return F.when(plain, raw.try_cast("float"))
+    return (f"CASE WHEN translate(coalesce({text}, ''), {_DECIMAL_CHARACTERS_SQL}, '') = '' "
+            f"THEN try_cast({text} AS FLOAT) END")
 
 
-def float_or_zero(text: Column) -> Column:
-    """The field as a 32-bit float; empty, bad or non-finite text gives 0.0.
+def zero_if_invalid_sql(value: str) -> str:
+    """SQL replacing NULL and non-finite 32-bit values by 0.0.
 
-    Adding +0.0 turns ``-0.0`` into ``0.0`` so that it sorts and groups as
-    zero.  The parsed value is referenced twice only, because a filter on
-    this column is inlined by the optimizer wherever the value appears.
+    Adding +0.0 turns ``-0.0`` into ``0.0`` so that it sorts and groups as zero.
     """
-    value = parsed_float(text)
-    zero = F.lit(0.0).cast("float")
-    return F.coalesce(F.when(F.abs(value) < F.lit(float("inf")).cast("float"), value + zero),
-                      zero)
+    return (f"coalesce(CASE WHEN abs({value}) < {_FLOAT_INFINITY_SQL} "
+            f"THEN {value} + {_FLOAT_ZERO_SQL} END, {_FLOAT_ZERO_SQL})")
+
+
+def parsed_int_sql(text: str) -> str:
+    """SQL for the field as a 32-bit int when it is a sign and digits only, else NULL."""
+    return (f"CASE WHEN translate(coalesce({text}, ''), '{INTEGER_CHARACTERS}', '') = '' "
+            f"THEN try_cast({text} AS INT) END")
+
+
+def field_sql(fields: str, index: int) -> str:
+    """SQL for the 0-based field ``index`` of a split array, ``''`` when missing."""
+    return f"coalesce(get({fields}, {int(index)}), '')"
+
+
+def parsed_float(text: str) -> Column:
+    """The 32-bit value of a text column (by name or SQL), NULL when not a number."""
+    return F.expr(parsed_float_sql(text))
+
+
+def zero_if_invalid(value: str) -> Column:
+    """A parsed float column (by name or SQL) with NULL and non-finite as 0.0."""
+    return F.expr(zero_if_invalid_sql(value))
+
+
+def float_or_zero(text: str) -> Column:
+    """A text column (by name or SQL) as a 32-bit float; bad text gives 0.0."""
+    return F.expr(zero_if_invalid_sql(parsed_float_sql(text)))
 
 
-def parsed_int(text: Column) -> Column:
-    """The field as a 32-bit int when it is a sign and digits only, else NULL."""
-    raw = F.coalesce(text, F.lit(""))
-    return F.when(F.translate(raw, INTEGER_CHARACTERS, "") == "", raw.try_cast("int"))
+def parsed_int(text: str) -> Column:
+    """A text column (by name or SQL) as an int when it is sign and digits, else NULL."""
+    return F.expr(parsed_int_sql(text))
 
 
-def int_or_zero(text: Column) -> Column:
-    """The field as an int; anything but an optional sign and digits gives 0.
+def int_or_zero(text: str) -> Column:
+    """A text column (by name or SQL) as an int; anything but sign and digits gives 0.
 
     ``2.0``, `` 7`` and out-of-range values give 0; ``+5`` and ``07`` parse.
     """
-    return F.coalesce(parsed_int(text), F.lit(0))
+    return F.expr(f"coalesce({parsed_int_sql(text)}, 0)")

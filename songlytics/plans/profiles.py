@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlytics.functions.parsing import field, parsed_float, parsed_int, split_fields
+from songlytics.functions.parsing import with_fields
 from songlytics.sources.lines import data_lines
-from songlytics.sources.songs import (SONG_FLOAT_FIELDS, SONG_KEY_FIELD, SONG_NUMERIC_COLUMNS,
-                                      SONG_ROWS_SQL, song_column)
+from songlytics.sources.songs import (SONG_NUMERIC_COLUMNS, SONG_ROWS_SQL, raw_song_column_sql,
+                                      with_defaults_sql)
 
 
 def artist_summary(songs: DataFrame) -> DataFrame:
@@ -68,33 +68,22 @@ def song_id_conflicts(songs: DataFrame) -> DataFrame:
 def song_metric_profile(song_lines: DataFrame) -> DataFrame:
     """Per numeric song field: rows, rows defaulted to 0 by bad text, min, max, mean.
 
-    One scan of the data lines computes all forty statistics at once.
+    One scan of the data lines computes all forty statistics at once; the
+    eight result rows are then unfolded from the single summary row.
     """
-    fields = split_fields(F.col("line"))
-    columns = []
-    for name in SONG_NUMERIC_COLUMNS:
-        if name == "song_key":
-            defaulted = parsed_int(field(fields, SONG_KEY_FIELD)).isNull()
-        else:
-            defaulted = parsed_float(field(fields, SONG_FLOAT_FIELDS[name])).isNull()
-        columns.append(song_column(fields, name).cast("double").alias(name))
-        columns.append(defaulted.alias(f"{name}__defaulted"))
-    rows = data_lines(song_lines).select(*columns)
-    stats = []
-    for name in SONG_NUMERIC_COLUMNS:
-        stats += [F.count_if(F.col(f"{name}__defaulted")).alias(f"{name}__n_defaulted"),
-                  F.min(name).alias(f"{name}__min"), F.max(name).alias(f"{name}__max"),
-                  F.avg(name).alias(f"{name}__mean")]
-    summary = rows.agg(F.count(F.lit(1)).alias("n_rows"), *stats)
-    per_field = F.array(*[
-        F.struct(F.lit(name).alias("field"),
-                 F.col("n_rows").alias("n_rows"),
-                 F.col(f"{name}__n_defaulted").cast("long").alias("n_defaulted"),
-                 F.col(f"{name}__min").alias("min_value"),
-                 F.col(f"{name}__max").alias("max_value"),
-                 F.col(f"{name}__mean").alias("mean_value"))
-        for name in SONG_NUMERIC_COLUMNS])
-    return summary.select(F.explode(per_field).alias("r")).select("r.*")
+    raw = with_fields(data_lines(song_lines)).selectExpr(
+        *[f"{raw_song_column_sql(c)} AS {c}" for c in SONG_NUMERIC_COLUMNS])
+    stats = ["count(1) AS n_rows"]
+    for c in SONG_NUMERIC_COLUMNS:
+        value = f"CAST({with_defaults_sql(c, c)} AS DOUBLE)"
+        stats += [f"count_if({c} IS NULL) AS {c}__n_defaulted", f"min({value}) AS {c}__min",
+                  f"max({value}) AS {c}__max", f"avg({value}) AS {c}__mean"]
+    summary = raw.agg(*[F.expr(e) for e in stats])
+    rows = ", ".join(
+        f"struct('{c}' AS field, n_rows, CAST({c}__n_defaulted AS BIGINT) AS n_defaulted, "
+        f"{c}__min AS min_value, {c}__max AS max_value, {c}__mean AS mean_value)"
+        for c in SONG_NUMERIC_COLUMNS)
+    return summary.selectExpr(f"inline(array({rows}))")
 
 
 _SONGS = f"WITH songs AS ({SONG_ROWS_SQL}) "

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlytics.plans import catalog, genres
-from songlytics.sinks.text import (count_lines, new_run_folder, ranking_lines, read_written_lines,
-                                   write_lines)
+from songlytics.sinks.text import count_lines, new_run_folder, ranking_lines
+from songlytics.sources.lines import read_delivered_files
 from songlytics.sources.songs import read_song_info
 from songlytics.sources.terms import read_artist_terms
 
@@ -38,8 +38,10 @@ RANKING_QUESTIONS = {
 def catalog_report(song_lines: DataFrame, term_lines: DataFrame, out_dir: str) -> DataFrame:
     """Answer the eleven catalog questions and write one output per question.
 
-    Returns every written line as (question, line_no, line), read back from
-    the new run folder under ``out_dir``.
+    All eleven outputs are written by one job, each question's lines by one
+    task into its own ``question=<n>`` folder.  Returns every written line as
+    (question, line_no, line), read back from the new run folder under
+    ``out_dir``.
     """
     spark = song_lines.sparkSession
     run = new_run_folder(out_dir)
@@ -50,24 +52,21 @@ def catalog_report(song_lines: DataFrame, term_lines: DataFrame, out_dir: str) -
     songs = spark.read.parquet(songs_path)
     terms = spark.read.parquet(terms_path)
 
-    outputs = {1: count_lines(catalog.catalog_counts(songs))}
+    outputs = [count_lines(catalog.catalog_counts(songs)).withColumn("question", F.lit(1))]
     for number, (_, build) in RANKING_QUESTIONS.items():
-        outputs[number] = ranking_lines(build(songs, terms))
-    for number, lines in outputs.items():
-        write_lines(lines, question_folder(run, number))
+        outputs.append(ranking_lines(build(songs, terms)).withColumn("question", F.lit(number)))
+    lines = outputs[0]
+    for part in outputs[1:]:
+        lines = lines.unionByName(part)
+    (lines.repartition(len(outputs), "question")
+     .sortWithinPartitions("question", "line_no")
+     .select("question", "line")
+     .write.mode("append").partitionBy("question").text(run))
     return read_report(spark, run)
 
 
-def question_folder(run: str, number: int) -> str:
-    return os.path.join(run, f"question={number}")
-
-
 def read_report(spark: SparkSession, run: str) -> DataFrame:
     """(question, line_no, line) of every question written in a run folder."""
-    parts = [read_written_lines(spark, question_folder(run, n))
-             .select(F.lit(n).alias("question"), "line_no", "line")
-             for n in [1, *RANKING_QUESTIONS]]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    lines = read_delivered_files(spark, run, with_path=True)
+    question = F.regexp_extract("file_path", r"question=([0-9]+)", 1).cast("int")
+    return lines.select(question.alias("question"), "line_no", "line")

@@ -34,7 +34,7 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
-def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+def read_delivered_files(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
     """Read delivered text files into a line table, numbering lines per file.
 
     Spark splits large uncompressed files into blocks read by different
@@ -44,6 +44,7 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     position inside its block.  Lines never leave their tasks; only one row
     per block is aggregated and joined back.  Compressed files are read whole
     (one block each).  ``landed_at`` is the file's modification time.
+    ``with_path`` adds each line's full ``file_path``.
     """
     raw = (spark.read.text(path)
            .select(F.col("value").alias("line"),
@@ -60,14 +61,15 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
         "file_path", "block_start", "first_position",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"))
     numbered = raw.join(blocks, ["file_path", "block_start"])
-    return numbered.select(
+    columns = [
         F.col("position").alias("line_id"),
         "file_name",
         (F.col("lines_before") + F.col("position") - F.col("first_position") + 1)
         .cast("int").alias("line_no"),
         "line",
         "landed_at",
-    )
+    ]
+    return numbered.select(*columns, *(["file_path"] if with_path else []))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

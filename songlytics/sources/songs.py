@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlytics.functions.parsing import (field, field_count, float_or_zero, int_or_zero,
-                                          is_blank, split_fields)
+from songlytics.functions.parsing import (FIELDS_COLUMN, field_count, field_sql, is_blank,
+                                          parsed_float_sql, parsed_int_sql, with_fields,
+                                          zero_if_invalid_sql)
 from songlytics.sources.lines import data_lines
 
 # Number of fields in a well-formed song line.
@@ -53,25 +54,46 @@ SONG_NUMERIC_COLUMNS = [
 ]
 
 
-def song_column(fields, name: str):
+def raw_song_column_sql(name: str, fields: str = FIELDS_COLUMN) -> str:
+    """SQL for a song column before defaults: text as is, numbers parsed or NULL."""
     if name in SONG_TEXT_FIELDS:
-        return field(fields, SONG_TEXT_FIELDS[name])
+        return field_sql(fields, SONG_TEXT_FIELDS[name])
     if name in SONG_FLOAT_FIELDS:
-        return float_or_zero(field(fields, SONG_FLOAT_FIELDS[name]))
+        return parsed_float_sql(f"get({fields}, {SONG_FLOAT_FIELDS[name]})")
     if name == "song_key":
-        return int_or_zero(field(fields, SONG_KEY_FIELD))
+        return parsed_int_sql(f"get({fields}, {SONG_KEY_FIELD})")
     raise KeyError(name)
 
 
+def with_defaults_sql(name: str, value: str) -> str:
+    """SQL applying a song column's default to its raw value: numbers default to 0."""
+    if name in SONG_FLOAT_FIELDS:
+        return zero_if_invalid_sql(value)
+    if name == "song_key":
+        return f"coalesce({value}, 0)"
+    return value
+
+
+def song_column_sql(name: str, fields: str = FIELDS_COLUMN) -> str:
+    """SQL for a song column parsed from the split fields, defaults applied."""
+    return with_defaults_sql(name, raw_song_column_sql(name, fields))
+
+
 def parse_song_lines(lines: DataFrame, extra_columns=()) -> DataFrame:
     """Typed song rows for the given lines, one per line, no filtering.
 
-    ``extra_columns`` are line-table columns to carry along (e.g. ``landed_at``).
+    ``extra_columns`` names line-table columns to carry along (e.g. ``landed_at``).
+    Parsing is staged in three projections (split, parse, defaults) so that
+    each line is split once and each field is cast once, which also keeps the
+    generated code small.  Expressions are written as SQL text so that a
+    projection is built in one call rather than one call per expression.
     """
-    fields = split_fields(F.col("line"))
-    parsed = [song_column(fields, c).alias(c) for c in SONG_COLUMNS[2:]]
-    return lines.select("file_name", F.col("line_no").cast("int").alias("line_no"),
-                        *parsed, *extra_columns)
+    names = SONG_COLUMNS[2:]
+    carried = ["file_name", "CAST(line_no AS INT) AS line_no", *extra_columns]
+    raw = with_fields(lines).selectExpr(
+        *carried, *[f"{raw_song_column_sql(c)} AS {c}" for c in names])
+    return raw.selectExpr("file_name", "line_no",
+                          *[f"{with_defaults_sql(c, c)} AS {c}" for c in names], *extra_columns)
 
 
 def read_song_info(lines: DataFrame, extra_columns=()) -> DataFrame:

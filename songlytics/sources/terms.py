@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlytics.functions.parsing import field, is_blank, split_fields
+from songlytics.functions.parsing import FIELDS_COLUMN, field, is_blank, split_fields, with_fields
 from songlytics.sources.lines import data_lines
 
 
@@ -16,8 +16,8 @@ def read_artist_terms(lines: DataFrame) -> DataFrame:
     no second field or an empty one gives no row; extra fields are ignored;
     an empty artist id stays ``''``; repeated lines give repeated rows.
     """
-    fields = split_fields(F.col("line"))
-    return (data_lines(lines)
+    fields = F.col(FIELDS_COLUMN)
+    return (with_fields(data_lines(lines))
             .select("file_name", F.col("line_no").cast("int").alias("line_no"),
                     field(fields, 0).alias("artist_id"), field(fields, 1).alias("term"))
             .where(F.col("term") != ""))
@@ -46,8 +46,8 @@ def read_similar_artists(lines: DataFrame) -> DataFrame:
 
     A missing second field reads as ``''``; repeated and self pairs stay.
     """
-    fields = split_fields(F.col("line"))
-    return (data_lines(lines)
+    fields = F.col(FIELDS_COLUMN)
+    return (with_fields(data_lines(lines))
             .select("file_name", F.col("line_no").cast("int").alias("line_no"),
                     field(fields, 0).alias("artist_id"),
                     field(fields, 1).alias("similar_artist_id")))
