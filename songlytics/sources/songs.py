@@ -138,12 +138,18 @@ def _sql_text(index: int) -> str:
     return f"coalesce(f[{index + 1}], '')"
 
 
+def _sql_column(name: str) -> str:
+    if name in SONG_TEXT_FIELDS:
+        return _sql_text(SONG_TEXT_FIELDS[name])
+    if name in SONG_FLOAT_FIELDS:
+        return _sql_float(SONG_FLOAT_FIELDS[name])
+    return (f"CASE WHEN regexp_matches(coalesce(f[{SONG_KEY_FIELD + 1}], ''), '^[+-]?[0-9]+$') "
+            f"THEN coalesce(TRY_CAST(f[{SONG_KEY_FIELD + 1}] AS INTEGER), 0) ELSE 0 END")
+
+
 SONG_ROWS_SQL = (
     "SELECT file_name, CAST(line_no AS INTEGER) AS line_no, "
-    + ", ".join(f"{_sql_text(i)} AS {name}" for name, i in SONG_TEXT_FIELDS.items()) + ", "
-    + ", ".join(f"{_sql_float(i)} AS {name}" for name, i in SONG_FLOAT_FIELDS.items()) + ", "
-    + f"CASE WHEN regexp_matches(coalesce(f[{SONG_KEY_FIELD + 1}], ''), '^[+-]?[0-9]+$') "
-    + f"THEN coalesce(TRY_CAST(f[{SONG_KEY_FIELD + 1}] AS INTEGER), 0) ELSE 0 END AS song_key "
-    + "FROM (SELECT file_name, line_no, landed_at, string_split(coalesce(line, ''), ';') AS f "
+    + ", ".join(f"{_sql_column(name)} AS {name}" for name in SONG_COLUMNS[2:])
+    + " FROM (SELECT file_name, line_no, landed_at, string_split(coalesce(line, ''), ';') AS f "
     + "FROM song_info_lines WHERE line_no <> 1 AND NOT regexp_matches(coalesce(line, ''), '^\\s*$'))"
 )

@@ -4,10 +4,15 @@ import pytest
 
 from songlytics import jobs
 from songlytics.plans import catalog, delivery, genres, profiles, similar, text
+from songlytics.sources.songs import SONG_ROWS_SQL
+from songlytics.sources.terms import ARTIST_TERMS_SQL, SIMILAR_ARTISTS_SQL
 from tests.conftest import assert_rows_match, duck
 
 # (job, reference SQL, row order is part of the answer)
 CASES = {
+    "read_song_info": (jobs.read_song_info_job, SONG_ROWS_SQL, False),
+    "read_artist_terms": (jobs.read_artist_terms_job, ARTIST_TERMS_SQL, False),
+    "read_similar_artists": (jobs.read_similar_artists_job, SIMILAR_ARTISTS_SQL, False),
     "artist_count": (jobs.artist_count, catalog.ARTIST_COUNT_SQL, True),
     "song_count": (jobs.song_count, catalog.SONG_COUNT_SQL, True),
     "album_count": (jobs.album_count, catalog.ALBUM_COUNT_SQL, True),
