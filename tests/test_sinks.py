@@ -98,3 +98,19 @@ def test_report_writes_every_question(spark, sf0001, tmp_path):
 def test_jobs_return_written_lines(spark, sf0001, tmp_path, name):
     lines = getattr(jobs, name)(spark, sf0001, str(tmp_path / name)).collect()
     assert len(lines) >= 3
+
+
+def test_ingest_writes_rows_and_quarantine(spark, sf0001, tmp_path):
+    from songlytics.sinks.ingest import ingest_artist_term_lines, ingest_song_lines
+    song_lines = jobs.line_table(spark, sf0001, jobs.SONG_LINES)
+    run = ingest_song_lines(song_lines, str(tmp_path / "songs"))
+    assert spark.read.parquet(os.path.join(run, "songs")).count() == jobs.songs(
+        spark, sf0001).count()
+    quarantined = spark.read.parquet(os.path.join(run, "quarantine"))
+    assert set(r[0] for r in quarantined.select("reason").distinct().collect()) <= {
+        "blank", "short", "long"}
+    assert quarantined.count() == jobs.song_line_issues_job(spark, sf0001).count()
+    term_lines = jobs.line_table(spark, sf0001, jobs.TERM_LINES)
+    term_run = ingest_artist_term_lines(term_lines, str(tmp_path / "terms"))
+    assert spark.read.parquet(os.path.join(term_run, "terms")).count() == jobs.terms(
+        spark, sf0001).count()
