@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlytics.functions.parsing import field_count, is_blank
@@ -18,23 +18,39 @@ def repeated_song_lines(song_lines: DataFrame) -> DataFrame:
             .where(F.col("n") >= 2))
 
 
+def file_order(song_lines: DataFrame) -> DataFrame:
+    """(file_name, file_rank): delivered files numbered by landing time, then name.
+
+    One row per file, so the single ordered window runs over file metadata
+    only, never over lines.
+    """
+    files = song_lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    return files.select("file_name", F.row_number().over(
+        Window.orderBy("landed_at", "file_name")).alias("file_rank"))
+
+
 def redelivered_song_lines(song_lines: DataFrame) -> DataFrame:
     """Data lines whose exact text already occurred in an earlier-landed file.
 
     Files are ordered by landing time, then name.  ``first_file_name`` is the
-    earliest file holding the text.  Only texts seen in two or more files are
-    joined back, so the join's build side is the set of re-delivered texts.
-    The answer depends only on the files' order, not on how they arrive.
+    earliest file holding the text.  Each line carries its file's rank, so
+    the per-text aggregation is a hash aggregate over integers; only texts
+    seen in two or more files are joined back.  The answer depends only on
+    the files' order, not on how they arrive.
     """
-    lines = data_lines(song_lines).select("file_name", "line_no", "line", "landed_at")
-    origin = F.struct("landed_at", "file_name")
-    firsts = (lines.groupBy("line")
-              .agg(F.min(origin).alias("first"), F.max(origin).alias("last"))
-              .where(F.col("first") != F.col("last")))
-    return (lines.join(firsts, "line")
-            .where(F.struct("landed_at", "file_name") > F.col("first"))
+    ranks = file_order(song_lines)
+    lines = (data_lines(song_lines).select("file_name", "line_no", "line")
+             .join(ranks, "file_name"))
+    spread = (lines.groupBy("line")
+              .agg(F.min("file_rank").alias("first_rank"), F.max("file_rank").alias("last_rank"))
+              .where(F.col("first_rank") != F.col("last_rank")))
+    first_files = ranks.select(F.col("file_rank").alias("first_rank"),
+                               F.col("file_name").alias("first_file_name"))
+    return (lines.join(spread, "line")
+            .where(F.col("file_rank") > F.col("first_rank"))
+            .join(first_files, "first_rank")
             .select("file_name", F.col("line_no").cast("int").alias("line_no"),
-                    F.col("first.file_name").alias("first_file_name")))
+                    "first_file_name"))
 
 
 def file_arrival_counts(song_lines: DataFrame) -> DataFrame:
