@@ -44,6 +44,20 @@ def title_words(text: Column, stop_words=STOP_WORDS) -> Column:
     return F.filter(pieces, lambda w: w != "")
 
 
+def title_word_rows(df, column: str = "title", stop_words=STOP_WORDS, alias: str = "word"):
+    """One row per countable word occurrence of a text column.
+
+    The cleaned text is exploded on the space character and the pieces are
+    then filtered as rows, which keeps the whole step in generated code (the
+    stop-word test becomes a hash-set lookup).
+    """
+    pieces = df.select(F.explode(F.split(normalize_text(F.col(column)), " ", -1)).alias(alias))
+    keep = F.col(alias) != ""
+    if stop_words:
+        keep = keep & ~F.col(alias).isin(list(stop_words))
+    return pieces.where(keep)
+
+
 def contains_text(text: Column, needle: str) -> Column:
     """Literal, case-sensitive substring test; NULL text never matches."""
     return F.coalesce(F.contains(text, F.lit(needle)), F.lit(False))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlytics.functions.text import STOP_WORDS, title_words
+from songlytics.functions.text import STOP_WORDS, title_word_rows
 from songlytics.operators.sketches import approx_distinct, approx_heavy_hitters, approx_quantiles
 
 QUANTILE_FIELDS = ("duration", "loudness", "tempo")
@@ -26,7 +26,7 @@ def approx_catalog_counts(songs: DataFrame) -> DataFrame:
 
 def approx_common_title_words(songs: DataFrame, k: int = 5, stop_words=STOP_WORDS) -> DataFrame:
     """Estimated ``k`` most frequent title words with their estimated counts."""
-    words = songs.select(F.explode(title_words(F.col("title"), stop_words)).alias("word"))
+    words = title_word_rows(songs, "title", stop_words)
     return approx_heavy_hitters(words, "word", k).orderBy(F.col("n").desc(), "word")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlytics.functions.text import STOP_WORDS, title_words
+from songlytics.functions.text import STOP_WORDS, title_word_rows
 from songlytics.operators.aggregates import above_threshold, count_by
 from songlytics.operators.ranking import top_k, top_k_distinct, top_k_with_ties
 from songlytics.sources.songs import SONG_ROWS_SQL
@@ -140,8 +140,7 @@ def prolific_artists_with_ties(songs: DataFrame, k: int = 5) -> DataFrame:
 
 def title_word_counts(songs: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """Occurrences of every cleaned title word, stop words removed."""
-    words = songs.select(F.explode(title_words(F.col("title"), stop_words)).alias("word"))
-    return count_by(words, "word")
+    return count_by(title_word_rows(songs, "title", stop_words), "word")
 
 
 def common_title_words(songs: DataFrame, k: int = 5, stop_words=STOP_WORDS) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from songlytics.functions.text import STOP_WORDS, title_words
+from songlytics.functions.text import STOP_WORDS, title_word_rows
 from songlytics.operators.joins import term_multiplicity
 from songlytics.plans.catalog import KEY_CONFIDENCE_THRESHOLD
 from songlytics.sources.songs import read_song_info
@@ -68,7 +68,7 @@ def genre_hotness_updates(songs: DataFrame, terms: DataFrame) -> DataFrame:
 
 def title_word_updates(songs: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """(word, n) occurrences of cleaned title words."""
-    words = songs.select(F.explode(title_words(F.col("title"), stop_words)).alias("word"))
+    words = title_word_rows(songs, "title", stop_words)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
