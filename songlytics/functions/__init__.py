@@ -1,6 +1,7 @@
 """Column-level building blocks: parsing, text cleaning and formatting."""
 
-from songlytics.functions.formatting import plain_decimal, shortest_scientific, with_formatted_columns
+from songlytics.functions.formatting import (plain_decimal_sql, shortest_scientific_sql,
+                                             with_formatted_columns)
 from songlytics.functions.parsing import (field, field_count, float_or_zero, int_or_zero,
                                           is_blank, parsed_float, parsed_int, split_fields,
                                           with_fields, zero_if_invalid)
@@ -9,7 +10,7 @@ from songlytics.functions.text import (STOP_WORDS, contains_text, normalize_text
 
 __all__ = [
     "STOP_WORDS", "contains_text", "field", "field_count", "float_or_zero", "int_or_zero",
-    "is_blank", "normalize_text", "parsed_float", "parsed_int", "plain_decimal",
-    "sanitize_label", "shortest_scientific", "split_fields", "title_words",
+    "is_blank", "normalize_text", "parsed_float", "parsed_int", "plain_decimal_sql",
+    "sanitize_label", "shortest_scientific_sql", "split_fields", "title_words",
     "with_fields", "with_formatted_columns", "zero_if_invalid",
 ]

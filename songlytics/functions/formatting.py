@@ -4,62 +4,72 @@ A written float is the shortest decimal that reads back as the same value at
 its own precision (32-bit for FLOAT, 64-bit for DOUBLE), in plain notation
 with at least one digit after the point: ``-5.5``, ``0.0``, ``0.0001``.
 
-Formatting is done in two projections: the first finds the shortest
-round-tripping scientific form, the second rewrites it in plain notation.
-Keeping them apart means the candidate search is evaluated once per value
-instead of being inlined into every piece of the rewrite.
+The shortest form is searched over 1..9 (FLOAT) or 1..17 (DOUBLE)
+significant digits with one compact array expression, then rewritten from
+scientific to plain notation in a second projection.  Formatting is meant for
+written reports, whose rows are few; the expressions are SQL text so that a
+projection is built in a single call.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (ByteType, DataType, DoubleType, FloatType, IntegerType, LongType,
                                ShortType)
 
 # Significant digits that always suffice to round-trip a value.
-_MAX_DIGITS = {"float": 9, "double": 17}
+_MAX_DIGITS = {"FLOAT": 9, "DOUBLE": 17}
 
-_SCIENTIFIC = r"^(-?)([0-9])\.?([0-9]*)[eE]([+-]?[0-9]+)$"
+# Sign, first digit, other digits and exponent of ``-d.ddde±x`` text.
+_SCIENTIFIC = "'^(-?)([0-9])[.]?([0-9]*)[eE]([+-]?[0-9]+)$'"
 
 
-def shortest_scientific(value: Column, precision: str = "double") -> Column:
-    """Shortest ``d.ddde±x`` text that parses back to the same value, else NULL.
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-    NULL for NULL, zero and non-finite values, which ``plain_decimal`` handles.
+
+def shortest_scientific_sql(value: str, sql_type: str) -> str:
+    """SQL: the shortest ``d.ddde±x`` text that parses back to ``value``.
+
+    NULL for NULL, zero and non-finite values, which ``plain_decimal_sql``
+    renders directly.
     """
-    target = "float" if precision == "float" else "double"
-    candidates = []
-    for digits in range(1, _MAX_DIGITS[target] + 1):
-        sci = F.format_string(f"%.{digits - 1}e", value.cast("double"))
-        candidates.append(F.when(sci.cast(target) == value, sci))
-    finite = (value != 0) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, F.coalesce(*candidates))
-
-
-def plain_decimal(value: Column, scientific: Column) -> Column:
-    """Plain decimal text for ``value`` given its shortest scientific form."""
-    sign = F.regexp_extract(scientific, _SCIENTIFIC, 1)
-    digits = F.regexp_replace(F.concat(F.regexp_extract(scientific, _SCIENTIFIC, 2),
-                                       F.regexp_extract(scientific, _SCIENTIFIC, 3)), "0+$", "")
-    exponent = F.regexp_extract(scientific, _SCIENTIFIC, 4).cast("int")
-    point = exponent + F.lit(1)
-    n = F.length(digits)
-    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))
-    mixed = F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n))
-    body = F.when(point <= 0, below_one).when(point >= n, whole).otherwise(mixed)
-    zero = F.when(value.cast("string").startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0"))
-    return (F.when(value.isNull(), F.lit(""))
-             .when(F.isnan(value), F.lit("NaN"))
-             .when(value == F.lit(float("inf")), F.lit("Infinity"))
-             .when(value == F.lit(float("-inf")), F.lit("-Infinity"))
-             .when(value == 0, zero)
-             .otherwise(F.concat(sign, body)))
-
-
-def is_fractional(data_type: DataType) -> bool:
-    return isinstance(data_type, (FloatType, DoubleType))
+    finite = (f"{value} IS NOT NULL AND {value} != 0 AND NOT isnan({value}) "
+              f"AND abs({value}) != CAST('Infinity' AS {sql_type})")
+    candidates = (f"transform(sequence(1, {_MAX_DIGITS[sql_type]}), p -> format_string("
+                  f"concat('%.', CAST(p - 1 AS STRING), 'e'), CAST({value} AS DOUBLE)))")
+    first_exact = f"element_at(filter({candidates}, s -> CAST(s AS {sql_type}) = {value}), 1)"
+    return f"CASE WHEN {finite} THEN {first_exact} END"
+
+
+def plain_decimal_sql(value: str, scientific: str) -> str:
+    """SQL: plain decimal text for ``value`` given its shortest scientific form."""
+    def part(i):
+        return f"regexp_extract({scientific}, {_SCIENTIFIC}, {i})"
+
+    digits = f"coalesce(nullif(regexp_replace(concat({part(2)}, {part(3)}), '0+$', ''), ''), '0')"
+    point = f"(CAST({part(4)} AS INT) + 1)"
+    n = f"length({digits})"
+    body = (f"CASE WHEN {point} <= 0 THEN concat('0.', repeat('0', -{point}), {digits}) "
+            f"WHEN {point} >= {n} THEN concat({digits}, repeat('0', {point} - {n}), '.0') "
+            f"ELSE concat(substr({digits}, 1, {point}), '.', substr({digits}, {point} + 1)) END")
+    return (f"CASE WHEN {value} IS NULL THEN '' "
+            f"WHEN isnan({value}) THEN 'NaN' "
+            f"WHEN {value} > 0 AND {scientific} IS NULL THEN 'Infinity' "
+            f"WHEN {value} < 0 AND {scientific} IS NULL THEN '-Infinity' "
+            f"WHEN {value} = 0 THEN CASE WHEN startswith(CAST({value} AS STRING), '-') "
+            f"THEN '-0.0' ELSE '0.0' END "
+            f"ELSE concat({part(1)}, {body}) END")
+
+
+def _kind(data_type: DataType) -> str | None:
+    if isinstance(data_type, FloatType):
+        return "FLOAT"
+    if isinstance(data_type, DoubleType):
+        return "DOUBLE"
+    if isinstance(data_type, (ByteType, ShortType, IntegerType, LongType)):
+        return "INTEGER"
+    return None
 
 
 def with_formatted_columns(df: DataFrame, suffix: str = "__text") -> DataFrame:
@@ -68,19 +78,16 @@ def with_formatted_columns(df: DataFrame, suffix: str = "__text") -> DataFrame:
     Integers become plain digits; floats and doubles become shortest plain
     decimals at their own precision.  Other columns get no text column.
     """
-    staged = df
-    for f in df.schema.fields:
-        if is_fractional(f.dataType):
-            precision = "float" if isinstance(f.dataType, FloatType) else "double"
-            staged = staged.withColumn(f.name + suffix + "_sci",
-                                       shortest_scientific(F.col(f.name), precision))
-    result = staged
-    for f in df.schema.fields:
-        if is_fractional(f.dataType):
-            result = result.withColumn(
-                f.name + suffix, plain_decimal(F.col(f.name), F.col(f.name + suffix + "_sci")))
-        elif isinstance(f.dataType, (ByteType, ShortType, IntegerType, LongType)):
-            result = result.withColumn(f.name + suffix,
-                                       F.coalesce(F.col(f.name).cast("string"), F.lit("")))
-    return result.drop(*[f.name + suffix + "_sci" for f in df.schema.fields
-                         if is_fractional(f.dataType)])
+    kinds = [(f.name, _kind(f.dataType)) for f in df.schema.fields]
+    fractional = [(n, k) for n, k in kinds if k in ("FLOAT", "DOUBLE")]
+    staged = df.selectExpr("*", *[
+        f"{shortest_scientific_sql(quoted(n), k)} AS {quoted(n + suffix + '_sci')}"
+        for n, k in fractional])
+    texts = []
+    for n, k in kinds:
+        if k in ("FLOAT", "DOUBLE"):
+            texts.append(f"{plain_decimal_sql(quoted(n), quoted(n + suffix + '_sci'))} "
+                         f"AS {quoted(n + suffix)}")
+        elif k == "INTEGER":
+            texts.append(f"coalesce(CAST({quoted(n)} AS STRING), '') AS {quoted(n + suffix)}")
+    return staged.selectExpr(*[quoted(n) for n, _ in kinds], *texts)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from songlytics.functions.parsing import with_fields
 from songlytics.sources.lines import data_lines
-from songlytics.sources.songs import (SONG_NUMERIC_COLUMNS, SONG_ROWS_SQL, raw_song_column_sql,
+from songlytics.sources.songs import (SQL_DECIMAL_PATTERN, SONG_FLOAT_FIELDS, SONG_KEY_FIELD,
+                                      SONG_NUMERIC_COLUMNS, SONG_ROWS_SQL, raw_song_column_sql,
                                       with_defaults_sql)
 
 
@@ -68,6 +69,8 @@ def song_id_conflicts(songs: DataFrame) -> DataFrame:
 def song_metric_profile(song_lines: DataFrame) -> DataFrame:
     """Per numeric song field: rows, rows defaulted to 0 by bad text, min, max, mean.
 
+    A value is defaulted when its text is empty, missing, not a plain decimal
+    number (for the key: not a sign and digits) or overflows to infinity.
     One scan of the data lines computes all forty statistics at once; the
     eight result rows are then unfolded from the single summary row.
     """
@@ -76,7 +79,9 @@ def song_metric_profile(song_lines: DataFrame) -> DataFrame:
     stats = ["count(1) AS n_rows"]
     for c in SONG_NUMERIC_COLUMNS:
         value = f"CAST({with_defaults_sql(c, c)} AS DOUBLE)"
-        stats += [f"count_if({c} IS NULL) AS {c}__n_defaulted", f"min({value}) AS {c}__min",
+        invalid = (f"{c} IS NULL" if c == "song_key"
+                   else f"({c} IS NULL OR NOT abs({c}) < CAST('Infinity' AS FLOAT))")
+        stats += [f"count_if({invalid}) AS {c}__n_defaulted", f"min({value}) AS {c}__min",
                   f"max({value}) AS {c}__max", f"avg({value}) AS {c}__mean"]
     summary = raw.agg(*[F.expr(e) for e in stats])
     rows = ", ".join(
@@ -105,3 +110,23 @@ SONG_ID_CONFLICTS_SQL = _SONGS + (
     "SELECT song_id, count(*) AS n_rows, count(DISTINCT title) AS n_titles, "
     "count(DISTINCT artist_id) AS n_artists FROM songs WHERE song_id <> '' GROUP BY 1 "
     "HAVING count(DISTINCT (title, artist_id)) > 1")
+
+# Per field: the parsed value before defaults (NULL when the text is bad).
+_SQL_FIELD_CHECKS = {
+    name: (f"NOT regexp_matches(coalesce(f[{SONG_KEY_FIELD + 1}], ''), '^[+-]?[0-9]+$') "
+           f"OR TRY_CAST(f[{SONG_KEY_FIELD + 1}] AS INTEGER) IS NULL")
+    if name == "song_key" else
+    (f"NOT coalesce(isfinite(TRY_CAST(nullif(regexp_extract(coalesce(f[{SONG_FLOAT_FIELDS[name] + 1}], "
+     f"''), '{SQL_DECIMAL_PATTERN}', 1), '') AS FLOAT)), false)")
+    for name in SONG_NUMERIC_COLUMNS
+}
+SONG_METRIC_PROFILE_SQL = (
+    f"WITH songs AS ({SONG_ROWS_SQL}), raw AS (SELECT string_split(coalesce(line, ''), ';') AS f "
+    "FROM song_info_lines WHERE line_no <> 1 AND NOT regexp_matches(coalesce(line, ''), '^\\s*$')) "
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS field, (SELECT count(*) FROM songs) AS n_rows, "
+        f"(SELECT count(*) FROM raw WHERE {_SQL_FIELD_CHECKS[name]}) AS n_defaulted, "
+        f"(SELECT min(CAST({name} AS DOUBLE)) FROM songs) AS min_value, "
+        f"(SELECT max(CAST({name} AS DOUBLE)) FROM songs) AS max_value, "
+        f"(SELECT avg(CAST({name} AS DOUBLE)) FROM songs) AS mean_value"
+        for name in SONG_NUMERIC_COLUMNS))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from songlytics.functions.formatting import with_formatted_columns
-from songlytics.functions.text import sanitize_label
+from songlytics.functions.formatting import quoted, with_formatted_columns
+from songlytics.functions.text import NON_LABEL_PATTERN
 from songlytics.session import new_run_id
 from songlytics.sources.lines import read_delivered_files
 
@@ -34,19 +34,19 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
     fields = []
     for f in ranking.schema.fields:
         if isinstance(f.dataType, StringType):
-            fields.append(sanitize_label(F.col(f.name)))
+            fields.append(f"regexp_replace(coalesce({quoted(f.name)}, ''), "
+                          f"'{NON_LABEL_PATTERN}', '')")
         elif f.name + suffix in formatted.columns:
-            fields.append(F.col(f.name + suffix))
+            fields.append(quoted(f.name + suffix))
         else:
-            fields.append(F.coalesce(F.col(f.name).cast("string"), F.lit("")))
-    spark = ranking.sparkSession
-    header = spark.createDataFrame([(0, ",".join(ranking.columns))], "position long, line string")
-    rows = formatted.select(F.monotonically_increasing_id().alias("position"),
-                            F.concat_ws(",", *fields).alias("line"))
-    body = rows.select((F.col("position") + 1).alias("position"), "line")
-    lines = header.unionByName(body)
-    return lines.select(F.row_number().over(Window.orderBy("position")).cast("int").alias("line_no"),
-                        "line")
+            fields.append(f"coalesce(CAST({quoted(f.name)} AS STRING), '')")
+    header = ",".join(ranking.columns).replace("'", "''")
+    rows = formatted.selectExpr("monotonically_increasing_id() + 1 AS position",
+                                f"concat_ws(',', {', '.join(fields)}) AS line")
+    lines = rows.unionByName(
+        ranking.sparkSession.range(1).selectExpr("CAST(0 AS BIGINT) AS position",
+                                                 f"'{header}' AS line"))
+    return lines.selectExpr("CAST(row_number() OVER (ORDER BY position) AS INT) AS line_no", "line")
 
 
 def count_lines(counts: DataFrame) -> DataFrame:

@@ -126,11 +126,11 @@ def song_line_issues(lines: DataFrame) -> DataFrame:
 
 # DuckDB SQL for the song rows of ``read_song_info`` over a view named
 # ``song_info_lines``; the oracle queries use it as a common table expression.
-_SQL_DECIMAL = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+SQL_DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def _sql_float(index: int) -> str:
-    raw = f"TRY_CAST(nullif(regexp_extract(coalesce(f[{index + 1}], ''), '{_SQL_DECIMAL}', 1), '') AS FLOAT)"
+    raw = f"TRY_CAST(nullif(regexp_extract(coalesce(f[{index + 1}], ''), '{SQL_DECIMAL_PATTERN}', 1), '') AS FLOAT)"
     return f"CASE WHEN isfinite({raw}) AND {raw} <> 0 THEN {raw} ELSE CAST(0 AS FLOAT) END"
 
 

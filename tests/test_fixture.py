@@ -199,3 +199,22 @@ def test_line_numbers_survive_split_files(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r["line_no"], r["line"]) for r in got) == [
         (i, f"line {i}") for i in range(1, 20001)]
+
+
+def test_profile_counts_every_defaulted_value(spark, tmp_path):
+    from songlytics.plans.profiles import song_metric_profile
+    # Invented duration texts: two valid, four that the reader turns into 0.
+    durations = ["12.5", "-0.0", "nan", "1e39", "", "7f"]
+    lines = [HEADER]
+    for i, raw in enumerate(durations):
+        fields = ["x"] * 26
+        fields[5], fields[8], fields[23] = raw, str(i), f"P{i}"
+        lines.append(";".join(fields))
+    write_text(str(tmp_path / "profile.csv"), lines)
+    profile = {r["field"]: r for r in
+               song_metric_profile(read_delivered_files(spark, str(tmp_path))).collect()}
+    assert profile["duration"]["n_rows"] == 6
+    assert profile["duration"]["n_defaulted"] == 4
+    assert profile["duration"]["max_value"] == 12.5 and profile["duration"]["min_value"] == 0.0
+    assert profile["song_key"]["n_defaulted"] == 0 and profile["song_key"]["max_value"] == 5.0
+    assert profile["tempo"]["n_defaulted"] == 6

@@ -42,6 +42,7 @@ CASES = {
     "album_summary": (jobs.album_summary, profiles.ALBUM_SUMMARY_SQL, False),
     "artist_name_variants": (jobs.artist_name_variants, profiles.ARTIST_NAME_VARIANTS_SQL, False),
     "song_id_conflicts": (jobs.song_id_conflicts, profiles.SONG_ID_CONFLICTS_SQL, False),
+    "song_metric_profile": (jobs.song_metric_profile, profiles.SONG_METRIC_PROFILE_SQL, False),
     "repeated_song_lines": (jobs.repeated_song_lines, delivery.REPEATED_SONG_LINES_SQL, False),
     "redelivered_song_lines": (jobs.redelivered_song_lines, delivery.REDELIVERED_SONG_LINES_SQL,
                                False),
