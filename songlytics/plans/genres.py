@@ -50,15 +50,22 @@ def top_songs_per_genre(songs: DataFrame, terms: DataFrame, k: int = 3) -> DataF
 
 
 def artists_without_terms(songs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Non-empty artist ids with songs but no term row, with their song rows."""
+    """Non-empty artist ids with songs but no term row, with their song rows.
+
+    Both sides are reduced to one row per artist before the anti-join, so an
+    artist with a large share of the rows is collapsed map-side.
+    """
     counts = count_by(songs.where(F.col("artist_id") != ""), "artist_id", alias="n_rows")
-    return counts.join(terms.select("artist_id"), "artist_id", "left_anti")
+    return counts.join(terms.select("artist_id").distinct(), "artist_id", "left_anti")
 
 
 def terms_without_songs(songs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Artist ids (``''`` included) with term rows but no song row."""
+    """Artist ids (``''`` included) with term rows but no song row.
+
+    Both sides are reduced to one row per artist before the anti-join.
+    """
     n_terms = terms.groupBy("artist_id").agg(F.count_distinct("term").alias("n_terms"))
-    return n_terms.join(songs.select("artist_id"), "artist_id", "left_anti")
+    return n_terms.join(songs.select("artist_id").distinct(), "artist_id", "left_anti")
 
 
 _BOTH = f"WITH songs AS ({SONG_ROWS_SQL}), terms AS ({ARTIST_TERMS_SQL}) "
