@@ -166,6 +166,10 @@ def genre_artist_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genres.genre_artist_counts(terms(spark, tables_dir))
 
 
+def term_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return genres.term_case_variants(terms(spark, tables_dir))
+
+
 def top_songs_per_genre(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     return genres.top_songs_per_genre(songs(spark, tables_dir), terms(spark, tables_dir), k)
 

@@ -29,6 +29,28 @@ def genre_artist_counts(terms: DataFrame) -> DataFrame:
                                      F.count(F.lit(1)).alias("n_rows"))
 
 
+def term_case_variants(terms: DataFrame) -> DataFrame:
+    """Genre terms that differ only by letter case or surrounding spaces.
+
+    Terms compare exactly everywhere else, so 'Rock', ' rock' and 'rock' are
+    three genres; this lists every such family under its normalized form
+    (trimmed of spaces, lower-cased) with its spellings, their term rows and
+    the distinct artists carrying any of them.
+    """
+    normalized = F.lower(F.trim(F.col("term")))
+    spellings = (terms.withColumn("normalized", normalized)
+                 .groupBy("normalized", "term").agg(F.count(F.lit(1)).alias("n")))
+    families = (spellings.groupBy("normalized")
+                .agg(F.count(F.lit(1)).alias("n_spellings"),
+                     F.sort_array(F.collect_list("term")).alias("spellings"),
+                     F.sum("n").alias("n_rows"))
+                .where(F.col("n_spellings") >= 2))
+    artists = (terms.withColumn("normalized", normalized)
+               .groupBy("normalized").agg(F.count_distinct("artist_id").alias("n_artists")))
+    return families.join(artists, "normalized").select(
+        "normalized", "n_spellings", "spellings", "n_rows", "n_artists")
+
+
 def top_songs_per_genre(songs: DataFrame, terms: DataFrame, k: int = 3) -> DataFrame:
     """For every term, the ``k`` hottest distinct songs of the artists carrying it.
 
@@ -90,3 +112,8 @@ ARTISTS_WITHOUT_TERMS_SQL = _BOTH + (
 TERMS_WITHOUT_SONGS_SQL = _BOTH + (
     "SELECT artist_id, count(DISTINCT term) AS n_terms FROM terms "
     "WHERE artist_id NOT IN (SELECT artist_id FROM songs) GROUP BY 1")
+TERM_CASE_VARIANTS_SQL = f"WITH terms AS ({ARTIST_TERMS_SQL}) " + (
+    "SELECT lower(trim(term, ' ')) AS normalized, count(DISTINCT term) AS n_spellings, "
+    "list_sort(list(DISTINCT term)) AS spellings, count(*) AS n_rows, "
+    "count(DISTINCT artist_id) AS n_artists FROM terms GROUP BY 1 "
+    "HAVING count(DISTINCT term) >= 2")

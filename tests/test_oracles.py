@@ -35,6 +35,7 @@ CASES = {
     "genre_hotness": (jobs.genre_hotness, genres.GENRE_HOTNESS_SQL, False),
     "hottest_genres": (jobs.hottest_genres, genres.HOTTEST_GENRES_SQL, True),
     "genre_artist_counts": (jobs.genre_artist_counts, genres.GENRE_ARTIST_COUNTS_SQL, False),
+    "term_case_variants": (jobs.term_case_variants, genres.TERM_CASE_VARIANTS_SQL, False),
     "top_songs_per_genre": (jobs.top_songs_per_genre, genres.TOP_SONGS_PER_GENRE_SQL, False),
     "artists_without_terms": (jobs.artists_without_terms, genres.ARTISTS_WITHOUT_TERMS_SQL, False),
     "terms_without_songs": (jobs.terms_without_songs, genres.TERMS_WITHOUT_SONGS_SQL, False),
