@@ -89,12 +89,73 @@ def artist_latest_updates(songs: DataFrame) -> DataFrame:
     return songs.where(F.col("artist_id") != "").groupBy("artist_id").agg(latest)
 
 
-def start_update_sink(updates: DataFrame, out_dir: str, checkpoint_dir: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Write each micro-batch's updated rows to ``out_dir/batch_id=<n>``."""
+SNAPSHOT_FOLDER = "_snapshots"
+
+# Batches between snapshots of the full current state.
+SNAPSHOT_EVERY = 50
+
+
+def _child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hadoop_path)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str, upto: int | None = None) -> int | None:
+    """The highest batch id with a complete snapshot (at most ``upto``), or None."""
+    ids = []
+    for name in _child_folders(spark, os.path.join(out_dir, SNAPSHOT_FOLDER), "upto="):
+        batch = int(name.split("=", 1)[1])
+        done = os.path.join(out_dir, SNAPSHOT_FOLDER, name, "_SUCCESS")
+        jvm = spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(done)
+        if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+            if upto is None or batch <= upto:
+                ids.append(batch)
+    return max(ids) if ids else None
+
+
+def read_current(spark: SparkSession, out_dir: str, keys: list[str],
+                 upto: int | None = None) -> DataFrame:
+    """The current value of every key: its row from the most recent batch.
+
+    Reads the newest snapshot plus the update batches written after it, so
+    the work stays bounded however long the stream has run.
+    """
+    snapshot = latest_snapshot(spark, out_dir, upto)
+    updates = spark.read.parquet(out_dir)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    if snapshot is not None:
+        updates = updates.where(F.col("batch_id") > snapshot)
+        base = (spark.read.parquet(os.path.join(out_dir, SNAPSHOT_FOLDER, f"upto={snapshot}"))
+                .withColumn("batch_id", F.lit(snapshot)))
+        updates = base.unionByName(updates)
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
+    return updates.groupBy(*keys).agg(latest).select(*keys, *[f"v.{c}" for c in values])
+
+
+def start_update_sink(updates: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str],
+                      trigger: dict | None = None,
+                      snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Write each micro-batch's updated rows to ``out_dir/batch_id=<n>``.
+
+    Every ``snapshot_every`` batches the full current state is also written
+    to ``out_dir/_snapshots/upto=<n>``.  A replayed batch rewrites only the
+    folders of its own batch id.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite")
          .parquet(os.path.join(out_dir, f"batch_id={batch_id}")))
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            current = read_current(batch.sparkSession, out_dir, keys, upto=batch_id)
+            (current.write.mode("overwrite")
+             .parquet(os.path.join(out_dir, SNAPSHOT_FOLDER, f"upto={batch_id}")))
 
     return (updates.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
@@ -103,50 +164,51 @@ def start_update_sink(updates: DataFrame, out_dir: str, checkpoint_dir: str,
             .start())
 
 
-def read_current(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The current value of every key: its row from the most recent batch."""
-    updates = spark.read.parquet(out_dir)
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return updates.groupBy(*keys).agg(latest).select(*keys, *[f"v.{c}" for c in values])
-
-
 # Streaming jobs over a landing folder of song line files.
 
 def _songs(spark: SparkSession, landing_dir: str, extra=()) -> DataFrame:
     return read_song_info(line_stream(spark, landing_dir), extra)
 
 
-def run_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def run_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str],
+                snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Process every landed file and wait for the stream to stop."""
-    start_update_sink(updates, out_dir, checkpoint_dir).awaitTermination()
+    start_update_sink(updates, out_dir, checkpoint_dir, keys,
+                      snapshot_every=snapshot_every).awaitTermination()
 
 
 def streaming_catalog_counts(spark: SparkSession, landing_dir: str, out_dir: str,
-                             checkpoint_dir: str) -> DataFrame:
+                             checkpoint_dir: str,
+                             snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Catalog distinct counts, updated per landed file; returns the current row."""
-    run_updates(catalog_count_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir)
-    current = read_current(spark, out_dir, ["count_name"])
+    keys = ["count_name"]
+    run_updates(catalog_count_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir,
+                keys, snapshot_every)
+    current = read_current(spark, out_dir, keys)
     return current.agg(*[
         F.coalesce(F.max(F.when(F.col("count_name") == c, F.col("n"))), F.lit(0))
         .cast("long").alias(c) for c in ("n_artists", "n_songs", "n_albums")])
 
 
 def streaming_key_counts(spark: SparkSession, landing_dir: str, out_dir: str,
-                         checkpoint_dir: str,
-                         threshold: float = KEY_CONFIDENCE_THRESHOLD) -> DataFrame:
+                         checkpoint_dir: str, threshold: float = KEY_CONFIDENCE_THRESHOLD,
+                         snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Rows per confidently detected key, updated per landed file."""
+    keys = ["song_key"]
     run_updates(key_count_updates(_songs(spark, landing_dir), threshold), out_dir,
-                checkpoint_dir)
-    return read_current(spark, out_dir, ["song_key"]).select(
+                checkpoint_dir, keys, snapshot_every)
+    return read_current(spark, out_dir, keys).select(
         "song_key", F.col("n").cast("long").alias("n"))
 
 
 def streaming_genre_hotness(spark: SparkSession, landing_dir: str, terms: DataFrame,
-                            out_dir: str, checkpoint_dir: str) -> DataFrame:
+                            out_dir: str, checkpoint_dir: str,
+                            snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Mean artist hotness and pair count per term, updated per landed file."""
+    keys = ["term"]
     run_updates(genre_hotness_updates(_songs(spark, landing_dir), terms), out_dir,
-                checkpoint_dir)
-    current = read_current(spark, out_dir, ["term"])
-    return current.select(
+                checkpoint_dir, keys, snapshot_every)
+    return read_current(spark, out_dir, keys).select(
         "term",
         (F.col("hotness_total").cast("double") / F.col("n_pairs").cast("double"))
         .alias("avg_hotness"),
@@ -154,24 +216,33 @@ def streaming_genre_hotness(spark: SparkSession, landing_dir: str, terms: DataFr
 
 
 def streaming_title_word_counts(spark: SparkSession, landing_dir: str, out_dir: str,
-                                checkpoint_dir: str) -> DataFrame:
-    run_updates(title_word_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir)
-    return read_current(spark, out_dir, ["word"]).select(
+                                checkpoint_dir: str,
+                                snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Title word occurrences, updated per landed file."""
+    keys = ["word"]
+    run_updates(title_word_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir,
+                keys, snapshot_every)
+    return read_current(spark, out_dir, keys).select(
         "word", F.col("n").cast("long").alias("n"))
 
 
 def streaming_artist_row_counts(spark: SparkSession, landing_dir: str, out_dir: str,
-                                checkpoint_dir: str) -> DataFrame:
-    run_updates(artist_row_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir)
-    return read_current(spark, out_dir, ["artist_id", "artist_name"]).select(
+                                checkpoint_dir: str,
+                                snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Song rows per (artist id, artist name), updated per landed file."""
+    keys = ["artist_id", "artist_name"]
+    run_updates(artist_row_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir,
+                keys, snapshot_every)
+    return read_current(spark, out_dir, keys).select(
         "artist_id", "artist_name", F.col("n").cast("long").alias("n"))
 
 
-def artist_upsert(spark: SparkSession, landing_dir: str, out_dir: str,
-                  checkpoint_dir: str) -> DataFrame:
+def artist_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                  snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Artist table merged file by file: new ids inserted, known ids updated."""
+    keys = ["artist_id"]
     run_updates(artist_latest_updates(_songs(spark, landing_dir, ("landed_at",))), out_dir,
-                checkpoint_dir)
-    return read_current(spark, out_dir, ["artist_id"]).select(
+                checkpoint_dir, keys, snapshot_every)
+    return read_current(spark, out_dir, keys).select(
         "artist_id", "latest.artist_name", "latest.artist_familiarity",
         "latest.artist_hotness", F.col("latest.landed_at").alias("last_landed_at"))
