@@ -2,7 +2,7 @@
 
 Each estimate is a mergeable sketch built by Spark's built-in aggregates, so
 partial sketches are combined map-side and the result does not depend on how
-the input is split: HyperLogLog++ for distinct counts, a frequent-items
+the input is split: HyperLogLog sketches for distinct counts, a frequent-items
 sketch for heavy hitters and Greenwald-Khanna summaries for quantiles.
 """
 
@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation; 3% is six standard deviations.
-DISTINCT_RSD = 0.005
+# Log2 of the HyperLogLog sketch's register count: 2^16 registers give a
+# relative standard error of about 0.4%, so 3% is over seven standard errors.
+# The sketch is one binary buffer (64 KB at most), merged map-side.
+DISTINCT_LG_K = 16
 
 # Items a frequent-items sketch tracks; its count error is at most
 # 3.5 / (tracked items rounded up to a power of two) of the total weight.
@@ -24,9 +26,9 @@ TRACKED_ITEMS = 16384
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct(value: Column, rsd: float = DISTINCT_RSD) -> Column:
-    """Approximate distinct count of non-null values (0 for no values)."""
-    return F.approx_count_distinct(value, rsd)
+def approx_distinct(value: Column, lg_k: int = DISTINCT_LG_K) -> Column:
+    """Approximate distinct count of non-null string or integer values (0 for none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0))
 
 
 def approx_heavy_hitters(df: DataFrame, item: str, k: int,
