@@ -50,15 +50,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge points a leaf at its component's smallest node.
 
-    That holds when no edge's low end is also some edge's high end and every
-    high end has exactly one edge.
+    That holds when every high end has exactly one edge and no low end is
+    also a high end; both conditions are checked by one job that stops at
+    the first violation.
     """
     highs = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("degree"))
-    stats = highs.agg(F.max("degree").alias("max_degree")).collect()[0]
-    if stats["max_degree"] is not None and stats["max_degree"] > 1:
-        return False
-    chained = edges.select(F.col("lo").alias("hi")).join(highs.select("hi"), "hi", "left_semi")
-    return chained.limit(1).count() == 0
+    branching = highs.where(F.col("degree") > 1).select("hi")
+    chained = (edges.select(F.col("lo").alias("hi"))
+               .join(highs.select("hi"), "hi", "left_semi"))
+    return branching.unionByName(chained).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
