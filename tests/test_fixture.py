@@ -218,3 +218,22 @@ def test_profile_counts_every_defaulted_value(spark, tmp_path):
     assert profile["duration"]["max_value"] == 12.5 and profile["duration"]["min_value"] == 0.0
     assert profile["song_key"]["n_defaulted"] == 0 and profile["song_key"]["max_value"] == 5.0
     assert profile["tempo"]["n_defaulted"] == 6
+
+
+def test_delivered_files_read_like_the_line_table(spark, sf0001, tmp_path):
+    import pyarrow.parquet as pq
+
+    from songlytics import jobs
+    table = pq.read_table(os.path.join(sf0001, "song_info_lines.parquet")).to_pylist()
+    files = {}
+    for row in sorted(table, key=lambda r: (r["file_name"], r["line_no"])):
+        files.setdefault(row["file_name"], []).append(row["line"])
+    for name, lines in files.items():
+        write_text(str(tmp_path / (name + ".gz")), lines, compress=True)
+    raw = read_song_info(read_delivered_files(spark, str(tmp_path)))
+    got = sorted(tuple(r) for r in raw.selectExpr(
+        "regexp_replace(file_name, '[.]gz$', '') AS file_name", "line_no", "song_id",
+        "title", "duration").collect())
+    expected = sorted(tuple(r) for r in jobs.songs(spark, sf0001).select(
+        "file_name", "line_no", "song_id", "title", "duration").collect())
+    assert got == expected
