@@ -28,11 +28,14 @@ from songlytics.streaming.sources import line_stream
 _SUM_TYPE = "decimal(38,18)"
 
 
-def catalog_count_updates(songs: DataFrame) -> DataFrame:
-    """(count_name, n) for n_artists, n_songs and n_albums over all rows so far.
-
-    Every row contributes the values it could add to each count; exact
-    distinct values are kept in state and counted per count name.  Fields
+def catalog_value_updates(songs: DataFrame) -> DataFrame:
+    """(count_name, value, n): rows so far per value each distinct count counts.
+
+    Every row contributes the values it could add to each count: its
+    non-empty artist id, its song id and its (artist, album) pair.  The
+    stateful count per value is partially aggregated in every task before
+    the shuffle, so a hot value costs one row per task, and the state holds
+    one entry per distinct value, as any exact distinct count must.  Fields
     never contain ``;``, so ``artist;album`` identifies an album exactly.
     """
     values = F.array(
@@ -42,9 +45,9 @@ def catalog_count_updates(songs: DataFrame) -> DataFrame:
         F.when((F.col("artist_id") != "") & (F.col("album") != ""),
                F.struct(F.lit("n_albums").alias("count_name"),
                         F.concat_ws(";", "artist_id", "album").alias("value"))))
-    distinct_values = (songs.select(F.explode(values).alias("v")).where(F.col("v").isNotNull())
-                       .select("v.count_name", "v.value").dropDuplicates(["count_name", "value"]))
-    return distinct_values.groupBy("count_name").agg(F.count(F.lit(1)).alias("n"))
+    return (songs.select(F.explode(values).alias("v")).where(F.col("v").isNotNull())
+            .select("v.count_name", "v.value")
+            .groupBy("count_name", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
 def key_count_updates(songs: DataFrame, threshold: float = KEY_CONFIDENCE_THRESHOLD) -> DataFrame:
@@ -181,13 +184,13 @@ def streaming_catalog_counts(spark: SparkSession, landing_dir: str, out_dir: str
                              checkpoint_dir: str,
                              snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Catalog distinct counts, updated per landed file; returns the current row."""
-    keys = ["count_name"]
-    run_updates(catalog_count_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir,
+    keys = ["count_name", "value"]
+    run_updates(catalog_value_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir,
                 keys, snapshot_every)
     current = read_current(spark, out_dir, keys)
     return current.agg(*[
-        F.coalesce(F.max(F.when(F.col("count_name") == c, F.col("n"))), F.lit(0))
-        .cast("long").alias(c) for c in ("n_artists", "n_songs", "n_albums")])
+        F.count_if(F.col("count_name") == c).cast("long").alias(c)
+        for c in ("n_artists", "n_songs", "n_albums")])
 
 
 def streaming_key_counts(spark: SparkSession, landing_dir: str, out_dir: str,
