@@ -46,8 +46,14 @@ def with_fields(lines: DataFrame, text_column: str = "line") -> DataFrame:
 
 
 def field_count(text: Column) -> Column:
-    """Number of fields in a delimited line: its ``;`` count plus one."""
-    return F.size(split_fields(text)).cast("int")
+    """Number of fields in a delimited line: its ``;`` count plus one.
+
+    The separators are counted from a length difference, without building
+    the array of fields.
+    """
+    raw = F.coalesce(text, F.lit(""))
+    return (F.length(raw) - F.length(F.replace(raw, F.lit(FIELD_SEPARATOR), F.lit(""))) + 1
+            ).cast("int")
 
 
 def field(fields: Column, index: int) -> Column:
