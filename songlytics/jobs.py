@@ -279,3 +279,20 @@ def catalog_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out_dir = out_dir or scratch_path(spark, "catalog_report")
     return report.catalog_report(line_table(spark, tables_dir, SONG_LINES),
                                  line_table(spark, tables_dir, TERM_LINES), out_dir)
+
+
+def register_catalog_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Register the typed tables as temporary views for ``spark.sql``.
+
+    Views: ``songs``, ``artist_terms``, ``similar_artists`` and ``text_lines``.
+    They are lazy: each query parses only the columns it uses.
+    """
+    views = {
+        "songs": songs(spark, tables_dir),
+        "artist_terms": terms(spark, tables_dir),
+        "similar_artists": similar_artists(spark, tables_dir),
+        "text_lines": text_lines(spark, tables_dir),
+    }
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    return list(views)

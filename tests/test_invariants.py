@@ -76,3 +76,16 @@ def test_odd_tables_parse_without_failing(spark, odd_dir):
     terms = read_artist_terms(jobs.line_table(spark, odd_dir, jobs.TERM_LINES))
     assert terms.where("term = ''").count() == 0
     assert os.path.basename(odd_dir) == "odd"
+
+
+def test_sql_over_registered_views_matches_the_jobs(spark, sf001):
+    assert jobs.register_catalog_views(spark, sf001) == [
+        "songs", "artist_terms", "similar_artists", "text_lines"]
+    by_sql = spark.sql(
+        "SELECT artist_id, artist_name, count(*) AS n FROM songs GROUP BY 1, 2 "
+        "ORDER BY n DESC, artist_id, artist_name LIMIT 5")
+    assert collect(by_sql) == collect(jobs.prolific_artists(spark, sf001))
+    genres_sql = spark.sql(
+        "SELECT term, avg(CAST(artist_hotness AS DOUBLE)) AS avg_hotness, count(*) AS n_pairs "
+        "FROM songs JOIN artist_terms USING (artist_id) GROUP BY term")
+    assert_rows_match(collect(genres_sql), collect(jobs.genre_hotness(spark, sf001)), False)
