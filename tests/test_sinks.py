@@ -35,6 +35,7 @@ def test_float_and_double_text_is_shortest_plain_decimal(spark):
 
 
 def test_labels_keep_ascii_letters_digits_and_spaces(spark):
+    # An invented label with accents, punctuation and a double space to be.
     df = spark.createDataFrame([("Café / Jay-Z, Jr.",), ("",)], "s string")
     assert [r[0] for r in df.select(sanitize_label(F.col("s"))).collect()] == [
         "Caf  JayZ Jr", ""]
