@@ -261,6 +261,11 @@ def file_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.file_arrival_counts(line_table(spark, tables_dir, SONG_LINES))
 
 
+def weekly_catalog_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing week: delivered files, data rows and first-seen song ids."""
+    return delivery.weekly_catalog_growth(line_table(spark, tables_dir, SONG_LINES))
+
+
 # Text.
 
 def lines_containing(spark: SparkSession, tables_dir: str,
@@ -286,6 +291,12 @@ def similar_artist_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.similar_artist_groups(similar_artists(spark, tables_dir))
 
 
+def similar_artist_genre_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per similar-artist pair: genre terms of each side and how many they share."""
+    return similar.similar_artist_genre_overlap(similar_artists(spark, tables_dir),
+                                                terms(spark, tables_dir))
+
+
 # Estimates.
 
 def approx_catalog_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

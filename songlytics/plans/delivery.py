@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from songlytics.functions.parsing import field_count, is_blank
 from songlytics.sources.lines import data_lines
-from songlytics.sources.songs import SONG_FIELD_COUNT
+from songlytics.sources.songs import SONG_FIELD_COUNT, SONG_ROWS_SQL, read_song_info
 
 
 def repeated_song_lines(song_lines: DataFrame) -> DataFrame:
@@ -68,6 +68,27 @@ def file_arrival_counts(song_lines: DataFrame) -> DataFrame:
                  F.count_if(body & ~blank & (n_fields > SONG_FIELD_COUNT)).alias("n_long")))
 
 
+def weekly_catalog_growth(song_lines: DataFrame) -> DataFrame:
+    """Per landing week: delivered files, data rows and song ids seen for the first time.
+
+    A week starts on Monday (``date_trunc('week')``).  A song id is new in the
+    week of the earliest file holding it; the empty id counts like any other.
+    Every step is a hash aggregate, so a song id on many rows is combined
+    map-side before its first week is known.
+    """
+    week = F.date_trunc("week", F.col("landed_at")).alias("week")
+    files = (song_lines.groupBy(week)
+             .agg(F.count_distinct("file_name").alias("n_files")))
+    songs = read_song_info(song_lines, ("landed_at",))
+    rows = songs.groupBy(week).agg(F.count(F.lit(1)).alias("n_rows"))
+    first_seen = (songs.groupBy("song_id").agg(F.min("landed_at").alias("landed_at"))
+                  .groupBy(week).agg(F.count(F.lit(1)).alias("n_new_songs")))
+    return (files.join(rows, "week", "left").join(first_seen, "week", "left")
+            .select("week", F.col("n_files").cast("long").alias("n_files"),
+                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+                    F.coalesce("n_new_songs", F.lit(0)).cast("long").alias("n_new_songs")))
+
+
 _DATA_LINES = ("WITH lines AS (SELECT * FROM song_info_lines WHERE line_no <> 1 "
                "AND NOT regexp_matches(coalesce(line, ''), '^\\s*$')) ")
 
@@ -102,3 +123,14 @@ ARTIST_TERM_LINE_ISSUES_SQL = (
     "WHEN string_split(line, ';')[1] = '' THEN 'no_artist' "
     "WHEN len(string_split(line, ';')) > 2 THEN 'long' END AS reason "
     "FROM artist_term_lines WHERE line_no <> 1) WHERE reason IS NOT NULL")
+WEEKLY_CATALOG_GROWTH_SQL = (
+    "WITH songs AS (SELECT s.*, l.landed_at FROM (" + SONG_ROWS_SQL + ") s "
+    "JOIN song_info_lines l USING (file_name, line_no)), "
+    "files AS (SELECT date_trunc('week', landed_at) AS week, count(DISTINCT file_name) AS n_files "
+    "FROM song_info_lines GROUP BY 1), "
+    "rows_ AS (SELECT date_trunc('week', landed_at) AS week, count(*) AS n_rows FROM songs GROUP BY 1), "
+    "firsts AS (SELECT date_trunc('week', first_at) AS week, count(*) AS n_new_songs FROM "
+    "(SELECT song_id, min(landed_at) AS first_at FROM songs GROUP BY 1) GROUP BY 1) "
+    "SELECT f.week, f.n_files, coalesce(r.n_rows, 0) AS n_rows, "
+    "coalesce(n.n_new_songs, 0) AS n_new_songs FROM files f LEFT JOIN rows_ r USING (week) "
+    "LEFT JOIN firsts n USING (week)")

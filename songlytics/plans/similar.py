@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songlytics.operators.graph import connected_components
-from songlytics.sources.terms import SIMILAR_ARTISTS_SQL
+from songlytics.sources.terms import ARTIST_TERMS_SQL, SIMILAR_ARTISTS_SQL
 
 
 def similar_pairs(similar: DataFrame) -> DataFrame:
@@ -39,6 +39,34 @@ def similar_artist_groups(similar: DataFrame) -> DataFrame:
                     F.col("group_size").cast("long").alias("group_size")))
 
 
+def similar_artist_genre_overlap(similar: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per distinct similar-artist pair: distinct genre terms of each side and shared ones.
+
+    Pairs are those of ``similar_pairs``.  Terms are reduced to distinct
+    (artist, term) rows first; the pair side is joined to the first artist's
+    terms and then matched on (second artist, term), so a pair emits at most
+    one row per term of its first artist, never pairs of terms.
+    """
+    pairs = similar_pairs(similar)
+    tags = terms.select("artist_id", "term").distinct()
+    n_terms = tags.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
+    first_tags = pairs.join(tags, "artist_id")
+    shared = (first_tags.join(tags.select(F.col("artist_id").alias("similar_artist_id"), "term"),
+                              ["similar_artist_id", "term"], "left_semi")
+              .groupBy("artist_id", "similar_artist_id")
+              .agg(F.count(F.lit(1)).alias("n_shared_terms")))
+    left_terms = n_terms.select("artist_id", F.col("n").alias("n_terms"))
+    right_terms = n_terms.select(F.col("artist_id").alias("similar_artist_id"),
+                                 F.col("n").alias("n_similar_terms"))
+    return (pairs.join(left_terms, "artist_id", "left")
+            .join(right_terms, "similar_artist_id", "left")
+            .join(shared, ["artist_id", "similar_artist_id"], "left")
+            .select("artist_id", "similar_artist_id",
+                    F.coalesce("n_terms", F.lit(0)).cast("long").alias("n_terms"),
+                    F.coalesce("n_similar_terms", F.lit(0)).cast("long").alias("n_similar_terms"),
+                    F.coalesce("n_shared_terms", F.lit(0)).cast("long").alias("n_shared_terms")))
+
+
 _PAIR_VIEWS = (f"similar_rows AS ({SIMILAR_ARTISTS_SQL}), pairs AS (SELECT DISTINCT artist_id, "
           "similar_artist_id FROM similar_rows WHERE artist_id <> '' AND similar_artist_id <> '' "
           "AND artist_id <> similar_artist_id) ")
@@ -56,3 +84,11 @@ SIMILAR_ARTIST_GROUPS_SQL = "WITH RECURSIVE " + _PAIR_VIEWS + (
     "SELECT r.node, e.b FROM reach r JOIN edges e ON e.a = r.other) "
     "SELECT node AS artist_id, min(other) AS group_id, count(DISTINCT other) AS group_size "
     "FROM reach GROUP BY 1")
+SIMILAR_ARTIST_GENRE_OVERLAP_SQL = (
+    "WITH " + _PAIR_VIEWS + ", terms AS (" + ARTIST_TERMS_SQL + "), "
+    "tags AS (SELECT DISTINCT artist_id, term FROM terms) "
+    "SELECT p.artist_id, p.similar_artist_id, "
+    "(SELECT count(*) FROM tags t WHERE t.artist_id = p.artist_id) AS n_terms, "
+    "(SELECT count(*) FROM tags t WHERE t.artist_id = p.similar_artist_id) AS n_similar_terms, "
+    "(SELECT count(*) FROM tags a JOIN tags b USING (term) WHERE a.artist_id = p.artist_id "
+    "AND b.artist_id = p.similar_artist_id) AS n_shared_terms FROM pairs p")

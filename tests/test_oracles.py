@@ -48,6 +48,8 @@ CASES = {
     "redelivered_song_lines": (jobs.redelivered_song_lines, delivery.REDELIVERED_SONG_LINES_SQL,
                                False),
     "file_arrival_counts": (jobs.file_arrival_counts, delivery.FILE_ARRIVAL_COUNTS_SQL, False),
+    "weekly_catalog_growth": (jobs.weekly_catalog_growth, delivery.WEEKLY_CATALOG_GROWTH_SQL,
+                              False),
     "song_line_issues": (jobs.song_line_issues_job, delivery.SONG_LINE_ISSUES_SQL, False),
     "artist_term_line_issues": (jobs.artist_term_line_issues_job,
                                 delivery.ARTIST_TERM_LINE_ISSUES_SQL, False),
@@ -57,6 +59,8 @@ CASES = {
     "similar_artist_degrees": (jobs.similar_artist_degrees, similar.SIMILAR_ARTIST_DEGREES_SQL,
                                False),
     "similar_artist_groups": (jobs.similar_artist_groups, similar.SIMILAR_ARTIST_GROUPS_SQL, False),
+    "similar_artist_genre_overlap": (jobs.similar_artist_genre_overlap,
+                                     similar.SIMILAR_ARTIST_GENRE_OVERLAP_SQL, False),
 }
 
 

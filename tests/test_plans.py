@@ -16,6 +16,7 @@ BATCH_QUERIES = [
     "artist_name_variants", "repeated_song_lines", "song_id_conflicts",
     "artists_without_terms", "terms_without_songs", "song_metric_profile",
     "redelivered_song_lines", "file_arrival_counts", "similar_artist_degrees",
+    "weekly_catalog_growth", "similar_artist_genre_overlap", "term_case_variants",
     "approx_catalog_counts", "approx_common_title_words", "approx_prolific_artists",
     "approx_song_metric_quantiles",
 ]
