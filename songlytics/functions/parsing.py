@@ -38,11 +38,15 @@ FIELDS_COLUMN = "_fields"
 def with_fields(lines: DataFrame, text_column: str = "line") -> DataFrame:
     """Add the split fields of each line as an array column, computed once.
 
-    Field expressions refer to this column instead of splitting the line
-    again: the optimizer keeps a costly expression in its own projection when
-    the next projection uses it many times.
+    The array comes out of a one-element ``explode``, which yields exactly
+    one row per line.  The optimizer never pushes a predicate on a
+    generator's output below the generator, so a filter on a parsed field
+    (``artist_id != ''``) reads this array instead of splitting the line again
+    for every field it touches.  Filters on the raw line (header, blank lines)
+    still reach the scan.
     """
-    return lines.withColumn(FIELDS_COLUMN, split_fields(F.col(text_column)))
+    fields = F.explode(F.array(split_fields(F.col(text_column)))).alias(FIELDS_COLUMN)
+    return lines.select("*", fields)
 
 
 def field_count(text: Column) -> Column:

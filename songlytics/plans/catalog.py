@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songlytics.functions.text import STOP_WORDS, title_word_rows
-from songlytics.operators.aggregates import above_threshold, count_by
+from songlytics.operators.aggregates import count_by
 from songlytics.operators.ranking import top_k, top_k_distinct, top_k_with_ties
 from songlytics.sources.songs import SONG_ROWS_SQL
 
@@ -112,8 +112,16 @@ def hottest_artists(songs: DataFrame, k: int = 5) -> DataFrame:
 
 
 def key_counts(songs: DataFrame, threshold: float = KEY_CONFIDENCE_THRESHOLD) -> DataFrame:
-    """Song rows per key among rows whose key confidence exceeds ``threshold``."""
-    return count_by(above_threshold(songs, "key_confidence", threshold), "song_key")
+    """Song rows per key among rows whose key confidence exceeds ``threshold``.
+
+    The threshold is applied inside the aggregate (``count_if``) rather than as
+    a filter: a filter on a parsed field would be pushed below the parsing
+    projections and re-split every line for each use of the field.  Keys with
+    no kept row are dropped afterwards, which gives the same rows.
+    """
+    kept = F.col("key_confidence").cast("double") > F.lit(float(threshold))
+    return (songs.groupBy("song_key").agg(F.count_if(kept).alias("n"))
+            .where(F.col("n") > 0))
 
 
 def popular_keys(songs: DataFrame, k: int = 5,
