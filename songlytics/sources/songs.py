@@ -74,11 +74,6 @@ def with_defaults_sql(name: str, value: str) -> str:
     return value
 
 
-def song_column_sql(name: str, fields: str = FIELDS_COLUMN) -> str:
-    """SQL for a song column parsed from the split fields, defaults applied."""
-    return with_defaults_sql(name, raw_song_column_sql(name, fields))
-
-
 def parse_song_lines(lines: DataFrame, extra_columns=()) -> DataFrame:
     """Typed song rows for the given lines, one per line, no filtering.
 
