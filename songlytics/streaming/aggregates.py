@@ -19,15 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songlytics.functions.text import STOP_WORDS, title_word_rows
-from songlytics.operators.joins import term_multiplicity
+from songlytics.operators.joins import artist_hotness_totals, genre_hotness_from_totals
 from songlytics.plans.catalog import KEY_CONFIDENCE_THRESHOLD
 from songlytics.sources.songs import read_song_info
 from songlytics.streaming.ingest import AVAILABLE_NOW
 from songlytics.streaming.sources import line_stream
 
-_SUM_TYPE = "decimal(38,18)"
-
-
 def catalog_value_updates(songs: DataFrame) -> DataFrame:
     """(count_name, value, n): rows so far per value each distinct count counts.
 
@@ -56,17 +53,14 @@ def key_count_updates(songs: DataFrame, threshold: float = KEY_CONFIDENCE_THRESH
             .groupBy("song_key").agg(F.count(F.lit(1)).alias("n")))
 
 
-def genre_hotness_updates(songs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, hotness_total, n_pairs) over (song row, term row) pairs so far.
+def artist_hotness_updates(songs: DataFrame) -> DataFrame:
+    """(artist_id, hotness_sum, n_rows): per-artist totals over all rows so far.
 
-    The term table is static; it is reduced to one row per (artist, term)
-    with the pair's multiplicity before the stream-static join.
+    Genre means are derived from these totals when read: the state holds one
+    row per artist, a prolific artist is combined map-side in every task, and
+    no streamed row is joined to the term table.
     """
-    multiplicity = term_multiplicity(terms)
-    joined = songs.select("artist_id", "artist_hotness").join(multiplicity, "artist_id")
-    weighted = (F.col("artist_hotness").cast("double") * F.col("n_term_rows")).cast(_SUM_TYPE)
-    return joined.groupBy("term").agg(F.sum(weighted).alias("hotness_total"),
-                                      F.sum("n_term_rows").alias("n_pairs"))
+    return artist_hotness_totals(songs)
 
 
 def title_word_updates(songs: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
@@ -207,15 +201,15 @@ def streaming_key_counts(spark: SparkSession, landing_dir: str, out_dir: str,
 def streaming_genre_hotness(spark: SparkSession, landing_dir: str, terms: DataFrame,
                             out_dir: str, checkpoint_dir: str,
                             snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
-    """Mean artist hotness and pair count per term, updated per landed file."""
-    keys = ["term"]
-    run_updates(genre_hotness_updates(_songs(spark, landing_dir), terms), out_dir,
+    """Mean artist hotness and pair count per term, updated per landed file.
+
+    The stream keeps per-artist totals; the current means join those totals
+    to the term table, exactly as the batch job does after its per-artist step.
+    """
+    keys = ["artist_id"]
+    run_updates(artist_hotness_updates(_songs(spark, landing_dir)), out_dir,
                 checkpoint_dir, keys, snapshot_every)
-    return read_current(spark, out_dir, keys).select(
-        "term",
-        (F.col("hotness_total").cast("double") / F.col("n_pairs").cast("double"))
-        .alias("avg_hotness"),
-        F.col("n_pairs").cast("long").alias("n_pairs"))
+    return genre_hotness_from_totals(read_current(spark, out_dir, keys), terms)
 
 
 def streaming_title_word_counts(spark: SparkSession, landing_dir: str, out_dir: str,
