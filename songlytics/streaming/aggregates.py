@@ -117,13 +117,19 @@ def latest_snapshot(spark: SparkSession, out_dir: str, upto: int | None = None)
 
 
 def read_current(spark: SparkSession, out_dir: str, keys: list[str],
-                 upto: int | None = None) -> DataFrame:
+                 upto: int | None = None, schema=None) -> DataFrame:
     """The current value of every key: its row from the most recent batch.
 
     Reads the newest snapshot plus the update batches written after it, so
-    the work stays bounded however long the stream has run.
+    the work stays bounded however long the stream has run.  Before any
+    batch has been written the result is empty, with ``schema`` (the
+    updates' schema) when given.
     """
     snapshot = latest_snapshot(spark, out_dir, upto)
+    if not _child_folders(spark, out_dir, "batch_id="):
+        if schema is None:
+            raise FileNotFoundError(f"no update batches under {out_dir}")
+        return spark.createDataFrame([], schema)
     updates = spark.read.parquet(out_dir)
     if upto is not None:
         updates = updates.where(F.col("batch_id") <= upto)
@@ -168,10 +174,11 @@ def _songs(spark: SparkSession, landing_dir: str, extra=()) -> DataFrame:
 
 
 def run_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str],
-                snapshot_every: int = SNAPSHOT_EVERY) -> None:
-    """Process every landed file and wait for the stream to stop."""
+                snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Process every landed file, wait for the stream to stop, return the current state."""
     start_update_sink(updates, out_dir, checkpoint_dir, keys,
                       snapshot_every=snapshot_every).awaitTermination()
+    return read_current(updates.sparkSession, out_dir, keys, schema=updates.schema)
 
 
 def streaming_catalog_counts(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -179,9 +186,8 @@ def streaming_catalog_counts(spark: SparkSession, landing_dir: str, out_dir: str
                              snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Catalog distinct counts, updated per landed file; returns the current row."""
     keys = ["count_name", "value"]
-    run_updates(catalog_value_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir,
-                keys, snapshot_every)
-    current = read_current(spark, out_dir, keys)
+    current = run_updates(catalog_value_updates(_songs(spark, landing_dir)), out_dir,
+                          checkpoint_dir, keys, snapshot_every)
     return current.agg(*[
         F.count_if(F.col("count_name") == c).cast("long").alias(c)
         for c in ("n_artists", "n_songs", "n_albums")])
@@ -192,9 +198,9 @@ def streaming_key_counts(spark: SparkSession, landing_dir: str, out_dir: str,
                          snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Rows per confidently detected key, updated per landed file."""
     keys = ["song_key"]
-    run_updates(key_count_updates(_songs(spark, landing_dir), threshold), out_dir,
-                checkpoint_dir, keys, snapshot_every)
-    return read_current(spark, out_dir, keys).select(
+    current = run_updates(key_count_updates(_songs(spark, landing_dir), threshold), out_dir,
+                          checkpoint_dir, keys, snapshot_every)
+    return current.select(
         "song_key", F.col("n").cast("long").alias("n"))
 
 
@@ -207,9 +213,9 @@ def streaming_genre_hotness(spark: SparkSession, landing_dir: str, terms: DataFr
     to the term table, exactly as the batch job does after its per-artist step.
     """
     keys = ["artist_id"]
-    run_updates(artist_hotness_updates(_songs(spark, landing_dir)), out_dir,
-                checkpoint_dir, keys, snapshot_every)
-    return genre_hotness_from_totals(read_current(spark, out_dir, keys), terms)
+    current = run_updates(artist_hotness_updates(_songs(spark, landing_dir)), out_dir,
+                          checkpoint_dir, keys, snapshot_every)
+    return genre_hotness_from_totals(current, terms)
 
 
 def streaming_title_word_counts(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -217,9 +223,9 @@ def streaming_title_word_counts(spark: SparkSession, landing_dir: str, out_dir:
                                 snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Title word occurrences, updated per landed file."""
     keys = ["word"]
-    run_updates(title_word_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir,
-                keys, snapshot_every)
-    return read_current(spark, out_dir, keys).select(
+    current = run_updates(title_word_updates(_songs(spark, landing_dir)), out_dir,
+                          checkpoint_dir, keys, snapshot_every)
+    return current.select(
         "word", F.col("n").cast("long").alias("n"))
 
 
@@ -228,9 +234,9 @@ def streaming_artist_row_counts(spark: SparkSession, landing_dir: str, out_dir:
                                 snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Song rows per (artist id, artist name), updated per landed file."""
     keys = ["artist_id", "artist_name"]
-    run_updates(artist_row_updates(_songs(spark, landing_dir)), out_dir, checkpoint_dir,
-                keys, snapshot_every)
-    return read_current(spark, out_dir, keys).select(
+    current = run_updates(artist_row_updates(_songs(spark, landing_dir)), out_dir,
+                          checkpoint_dir, keys, snapshot_every)
+    return current.select(
         "artist_id", "artist_name", F.col("n").cast("long").alias("n"))
 
 
@@ -238,8 +244,8 @@ def artist_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
                   snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Artist table merged file by file: new ids inserted, known ids updated."""
     keys = ["artist_id"]
-    run_updates(artist_latest_updates(_songs(spark, landing_dir, ("landed_at",))), out_dir,
-                checkpoint_dir, keys, snapshot_every)
-    return read_current(spark, out_dir, keys).select(
+    current = run_updates(artist_latest_updates(_songs(spark, landing_dir, ("landed_at",))),
+                          out_dir, checkpoint_dir, keys, snapshot_every)
+    return current.select(
         "artist_id", "latest.artist_name", "latest.artist_familiarity",
         "latest.artist_hotness", F.col("latest.landed_at").alias("last_landed_at"))
