@@ -21,14 +21,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from songlytics.llm.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: How byte-level vocabularies of this family split a text into words.
+WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Fragments a task remembers before it starts over; bounds a worker's memory.
 REMEMBERED_FRAGMENTS = 200_000
 #: Texts are handed to Spark in pieces of about this many tokens.
@@ -75,28 +77,39 @@ def split_fragments(data: bytes, cuts: np.ndarray) -> list[bytes]:
 
 
 class FragmentEncoder:
-    """Encodes texts fragment by fragment, remembering the fragments it has seen."""
+    """Encodes texts fragment by fragment, remembering the fragments it has seen.
+
+    The vocabulary's ids must follow the order of its merges, as they do in
+    byte-level vocabularies: an id is then also the merge's priority.
+    """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.cuts = forced_boundaries(token_bytes(tokenizer_json))
+        special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+        vocabulary = token_bytes(tokenizer_json)
+        ranks = {t: i for i, t in enumerate(vocabulary) if i not in special.values()}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
+                                          special_tokens=special)
+        self.special = [s.encode() for s in special]
+        self.cuts = forced_boundaries(vocabulary)
         self.seen: dict[bytes, bytes] = {}
 
+    def _ids(self, fragment: bytes) -> bytes:
+        text = fragment.decode()
+        if any(s in fragment for s in self.special):
+            ids = self.encoding.encode(text, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(text)
+        return np.array(ids, dtype=np.int32).tobytes()
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of one text; no text has none."""
         if not text:
             return np.zeros(0, dtype=np.int32)
         fragments = split_fragments(text.encode(), self.cuts)
-        new = list({f for f in fragments if f not in self.seen})
-        if len(self.seen) + len(new) > REMEMBERED_FRAGMENTS:
+        if len(self.seen) > REMEMBERED_FRAGMENTS:
             self.seen.clear()
-            new = list(set(fragments))
-        encoded = self.tokenizer.encode_batch_fast([f.decode() for f in new],
-                                                   add_special_tokens=False)
-        self.seen.update((f, np.array(e.ids, dtype=np.int32).tobytes())
-                         for f, e in zip(new, encoded))
+        for fragment in set(fragments).difference(self.seen):
+            self.seen[fragment] = self._ids(fragment)
         return np.frombuffer(b"".join(map(self.seen.__getitem__, fragments)), dtype=np.int32)
 
 
@@ -120,7 +133,6 @@ def encode_texts(df: DataFrame, tokenizer_json: str, text: str = "text",
     other column passes through; one already named like ``tokens`` is replaced.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         encoder = FragmentEncoder(tokenizer_json)
         for batch in batches:
             first, held, ids = 0, 0, []
