@@ -1,11 +1,11 @@
 """Quality rules for documents: fixed text measures and a target-likeness score.
 
-Two multinomials over hashed word n-grams are counted across the whole corpus:
-one from trusted documents, one from all of them.  A document's score is the
-mean, over its n-grams, of the log ratio of the two; text made of things that
-trusted documents hardly use scores far below zero.  Every document is held
-against the same threshold, so the decision depends on nothing but its text and
-the corpus.
+Two multinomials over hashed word n-grams are counted in one pass: one from
+trusted documents (a bounded sample of them), one from every document.  A
+document's score is the mean, over its n-grams, of the log ratio of the two; text
+made of things that trusted documents hardly use scores far below zero.  Every
+document is held against the same threshold, so the decision depends on nothing
+but its text and the corpus.
 
 The tables of the two multinomials have a fixed size, whatever the corpus holds.
 """
@@ -31,6 +31,9 @@ BUCKETS = 1 << 16
 SMOOTHING = 1.0
 #: Documents whose mean log ratio lies below this are unlike trusted text.
 MIN_LOG_RATIO = -0.5
+#: Trusted documents that the trusted multinomial is fitted on, at most; their
+#: ids (16 bytes each) are sent to every task, so that texts are not shuffled.
+MAX_TRUSTED = 100_000
 MIN_WORDS = 50
 #: Most words, in percent, that may lie in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
@@ -146,9 +149,10 @@ def judge_against_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels of a document count as good if one of them does; null ids match
     nothing.  Repeated documents are judged, and counted, row by row.
     """
-    good = (labels.where("quality = 1 AND doc_id IS NOT NULL")
-            .select("doc_id", F.lit(True).alias("is_trusted")).distinct())
-    rows = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    good = (good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
+            .select("doc_id", F.lit(True).alias("is_trusted")))
+    rows = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
     return judge_texts(docs, log_ratios(count_ngrams(rows, "text", "is_trusted")))
 
 
