@@ -125,6 +125,20 @@ def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
                            text, state["at"] + 1, F.length(text))))
 
 
+def redact_documents(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with every secret in ``text`` replaced by a mark.
+
+    A column ``n_chars`` is set to the new length; texts without secrets, null
+    ones too, stay as they are.
+    """
+    found = scan_with_ledger(docs, ledger, text)
+    clean = F.when(F.size("spans") > 0, redact(F.col(f"row.{text}"), F.col("spans"))).otherwise(F.col(f"row.{text}"))
+    columns = {text: clean} | ({"n_chars": F.length(clean).cast(docs.schema["n_chars"].dataType)}
+                               if "n_chars" in docs.columns else {})
+    return found.select(*(F.when(F.size("spans") > 0, columns[c]).otherwise(F.col(f"row.`{c}`")).alias(c)
+                          if c in columns else F.col(f"row.`{c}`") for c in docs.columns))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
