@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlytics.llm import byte_pairs, quality
+from songlytics.llm import byte_pairs, mixing, quality, secret_scan, simhash
 from songlytics.llm.tables import materialize, read_table
+from songlytics.session import scratch_path
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -15,6 +16,21 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return judged.where("kept").select("row.*")
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return simhash.keep_one_of_each(docs)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace secrets by a mark; the documents stay."""
+    return secret_scan.redact_documents(docs, scratch_path(spark, "secret-ledger"))
+
+
+def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Repeat or thin out each source's documents to meet its target, and shuffle them."""
+    return mixing.mix_sources(docs)
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The finished corpus: every document with its token ids."""
     encoded = byte_pairs.encode_texts(docs, byte_pairs.read_tokenizer())
@@ -24,6 +40,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 STAGES = [
     ("quality rules", drop_poor_text),
+    ("near duplicates", drop_near_duplicates),
+    ("secrets", redact_secrets),
+    ("source mix", mix),
     ("tokens", tokenize),
 ]
 
