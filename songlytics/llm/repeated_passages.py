@@ -40,7 +40,7 @@ PIECE_STARTS = 4096
 #: Different pieces of an anchor that one shard takes, about.
 PIECES_PER_SHARD = 2000
 #: Bytes that are sorted together, about.
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 #: Keys that one task merges, about.
 KEYS_AT_ONCE = 500_000
 
@@ -88,8 +88,8 @@ def cut_pieces(data: bytes, min_bytes: int = MIN_BYTES) -> list[tuple[int, int,
         anchors = least[first]
         for a, b, anchor, signed in zip(first.tolist(), np.append(first[1:], len(least)).tolist(),
                                         anchors, anchors.view(np.int64).tolist()):
-            pieces.append((at + a, b - a, signed, xxhash.xxh3_64_intdigest(part[a:b + min_bytes - 1]),
-                           np.count_nonzero(hashes[a:b + reach] == anchor) > 1))
+            pieces.append((at + a, b - a, signed, xxhash.xxh3_64_intdigest(part[a:b + min_bytes - 1]) - (1 << 63),
+                           int(np.count_nonzero(hashes[a:b + reach] == anchor)) > 1))
     return pieces
 
 
@@ -181,7 +181,7 @@ def search_shard(rows: pd.DataFrame, min_bytes: int = MIN_BYTES) -> pd.DataFrame
     Pieces that occur several times in the corpus are known to be repeated; they
     only lend their strings.
     """
-    piece, place, classes = equal_strings([zlib.decompress(b) for b in rows["body"]], min_bytes)
+    piece, place, classes = equal_strings(rows["body"].tolist(), min_bytes)
     single = rows["copies"].to_numpy()[piece] == 1
     again = np.bincount(classes)[classes] > 1
     found = []
@@ -198,7 +198,7 @@ def search_shard(rows: pd.DataFrame, min_bytes: int = MIN_BYTES) -> pd.DataFrame
     if len(spread):
         _, one = np.unique(classes[spread], return_index=True)
         one = spread[one]
-        bodies = {p: zlib.decompress(rows["body"].iloc[p]) for p in np.unique(piece[one])}
+        bodies = rows["body"].tolist()
         grams = [hashlib.blake2b(bodies[p][a:a + min_bytes], digest_size=16).digest()
                  for p, a in zip(piece[one].tolist(), place[one].tolist())]
         start = rows["start"].to_numpy()[piece[one]] + place[one]
@@ -223,18 +223,12 @@ def repeated_starts(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     ``texts`` has text_hash and the compressed ``body`` of every row.  Equal texts
     have equal hashes, and each of them is repeated throughout.
     """
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for text_hash, body in zip(frame["text_hash"], frame["body"]):
-                data = zlib.decompress(body)
-                if len(data) >= min_bytes:
-                    found = pd.DataFrame(cut_pieces(data, min_bytes),
-                                         columns=["start", "size", "anchor", "content", "inner"])
-                    found["content"] = found["content"].to_numpy(np.uint64).view(np.int64)
-                    yield found.assign(text_hash=text_hash)
+    def cut(text_hash: int, body: bytes) -> list[tuple]:
+        data = zlib.decompress(body)
+        return [(text_hash, *piece) for piece in cut_pieces(data, min_bytes)]
 
     schema = "text_hash long, start long, size int, anchor long, content long, inner boolean"
-    pieces = materialize(texts.mapInPandas(_in_batches(cut), schema), "passage-pieces")
+    pieces = materialize(texts.mapInPandas(_row_by_row(cut, ["text_hash", "body"], schema), schema), "passage-pieces")
     shared = (pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner"))
               .where("n > 1 OR inner").select("anchor"))
     pieces = materialize(pieces.join(shared, "anchor"), "passage-shared")
@@ -254,18 +248,16 @@ def repeated_starts(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     wanted = edges.groupBy("text_hash").agg(
         F.collect_list(F.struct("start", "size", "anchor", "shard", "shards", "copies")).alias("pieces"))
 
-    def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for text_hash, body, wanted_pieces in zip(frame["text_hash"], frame["body"], frame["pieces"]):
-                found, data = pd.DataFrame(list(map(dict, wanted_pieces))), zlib.decompress(body)
-                found["body"] = [zlib.compress(data[a:a + n + min_bytes - 1], 1)
-                                 for a, n in zip(found["start"], found["size"])]
-                yield found.assign(text_hash=text_hash)
+    def fetch(text_hash: int, body: bytes, wanted_pieces: list[dict]) -> list[tuple]:
+        data = zlib.decompress(body)
+        return [(text_hash, *p.values(), data[p["start"]:p["start"] + p["size"] + min_bytes - 1])
+                for p in wanted_pieces]
 
     one_each = texts.dropDuplicates(["text_hash"])
     schema = ("text_hash long, start long, size int, anchor long, shard int, shards int, copies long, "
               "body binary")
-    edges = one_each.join(wanted, "text_hash").mapInPandas(_in_batches(fetch), schema)
+    edges = one_each.join(wanted, "text_hash").mapInPandas(
+        _row_by_row(fetch, ["text_hash", "body", "pieces"], schema), schema)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -289,17 +281,20 @@ def repeated_starts(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return whole.unionByName(found.where("gram IS NULL").drop("gram")).unionByName(across)
 
 
-def _in_batches(rows, size: int = 20_000):
-    """Joins the small frames that ``rows`` yields into larger ones."""
+def _row_by_row(make, columns: list[str], schema: str, size: int = 50_000):
+    """For mapInPandas: calls ``make`` with each row's columns and joins the rows it returns."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for frame in rows(frames):
-            held.append(frame)
-            if len(held) == 1000 or sum(map(len, held[-1:])) > size:
-                yield pd.concat(held)
-                held = []
+        held: list[tuple] = []
+        for frame in frames:
+            for values in zip(*(frame[c] for c in columns)):
+                held += make(*values)
+                if len(held) >= size:
+                    yield pd.DataFrame(held, columns=names)
+                    held = []
         if held:
-            yield pd.concat(held)
+            yield pd.DataFrame(held, columns=names)
     return batches
 
 
