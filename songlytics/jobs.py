@@ -8,20 +8,23 @@ collect or write it.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from songlytics.plans import approx, catalog, delivery, genres, profiles, similar, text
 from songlytics.session import scratch_path
-from songlytics.sinks import report
+from songlytics.sinks import ingest, report
 from songlytics.sinks import text as sinks
 from songlytics.sources.lines import read_line_table
-from songlytics.sources.songs import read_song_info, song_line_issues
-from songlytics.sources.terms import (artist_term_line_issues, read_artist_terms,
+from songlytics.sources.songs import read_song_info
+from songlytics.sources.terms import (read_artist_terms,
                                       read_similar_artists)
 from songlytics.sources.terms import read_text_lines as _read_text_lines
 
+logger = logging.getLogger(__name__)
+
 SONG_LINES = "song_info_lines"
 TERM_LINES = "artist_term_lines"
 SIMILAR_LINES = "similar_artist_lines"
@@ -75,14 +78,19 @@ def read_text_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_lines(spark, tables_dir)
 
 
-def song_line_issues_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Song lines the reader skips or that have the wrong number of fields."""
-    return song_line_issues(line_table(spark, tables_dir, SONG_LINES))
+def song_line_issues_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write songs and, beside them, the lines the reader skips or finds malformed; return the latter."""
+    run = ingest.ingest_song_lines(line_table(spark, tables_dir, SONG_LINES),
+                                   out_dir or scratch_path(spark, "song_lines"))
+    return spark.read.parquet(f"{run}/quarantine")
 
 
-def artist_term_line_issues_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Term lines that give no term row or are malformed, with the reason."""
-    return artist_term_line_issues(line_table(spark, tables_dir, TERM_LINES))
+def artist_term_line_issues_job(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Write terms and, beside them, the lines that give none or are malformed; return the latter."""
+    run = ingest.ingest_artist_term_lines(line_table(spark, tables_dir, TERM_LINES),
+                                          out_dir or scratch_path(spark, "term_lines"))
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 # Catalog questions.
@@ -275,8 +283,10 @@ def lines_containing(spark: SparkSession, tables_dir: str,
 
 
 def readme_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the notes text containing 'a' and containing 'b'."""
-    return text.readme_line_counts(text_lines(spark, tables_dir))
+    """Lines of the notes text containing 'a' and containing 'b'; also logged as a sentence."""
+    counts = text.readme_line_counts(text_lines(spark, tables_dir))
+    logger.info(text.line_count_message(counts).first()["message"])
+    return counts
 
 
 # Similar artists.

@@ -47,9 +47,10 @@ def top_k_with_ties(df: DataFrame, metric: Column | str, order: Sequence[Column
     Ties at the cut are all kept, so the result can exceed ``k`` rows.
     """
     metric_col = F.col(metric) if isinstance(metric, str) else metric
-    window = Window.orderBy(metric_col.desc())
-    ranked = df.withColumn("_rank", F.rank().over(window))
-    return ranked.where(F.col("_rank") <= k).drop("_rank").orderBy(*_columns(order))
+    scored = df.withColumn("_metric", metric_col)
+    cut = top_k(scored.select("_metric"), [F.col("_metric").desc()], k).agg(F.min("_metric").alias("_cut"))
+    return (scored.join(F.broadcast(cut), F.col("_metric") >= F.col("_cut"))  # cut is a single row
+            .drop("_metric", "_cut").orderBy(*_columns(order)))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],

@@ -33,7 +33,12 @@ def approx_distinct(value: Column, lg_k: int = DISTINCT_LG_K) -> Column:
 
 def approx_heavy_hitters(df: DataFrame, item: str, k: int,
                          tracked: int = TRACKED_ITEMS) -> DataFrame:
-    """(item, n): the k most frequent values of a string column with estimated counts."""
+    """(item, n): the k most frequent values of a string column with estimated counts.
+
+    At least four times ``k`` items are tracked.  Spark tracks a million at most,
+    so ``k`` can't be larger than that.
+    """
+    tracked = min(max(tracked, 4 * k), 1_000_000)
     sketch = df.agg(F.expr(f"approx_top_k(`{item}`, {int(k)}, {int(tracked)})").alias("top"))
     return (sketch.select(F.explode("top").alias("t"))
             .select(F.col("t.item").alias(item), F.col("t.count").cast("long").alias("n")))

@@ -15,13 +15,18 @@ QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
 def approx_catalog_counts(songs: DataFrame) -> DataFrame:
-    """Estimated distinct artists, songs and albums (within 3%, exact for 0)."""
+    """Estimated distinct artists, songs and albums (within 3%, exact for 0).
+
+    Sketches leave out empty strings, so the empty song id is counted on its own.
+    """
     artist = F.when(F.col("artist_id") != "", F.col("artist_id"))
     # Fields never contain ";" (it separates them), so "artist;album" is one album.
     album = F.when((F.col("artist_id") != "") & (F.col("album") != ""),
                    F.concat_ws(";", "artist_id", "album"))
     return songs.agg(approx_distinct(artist).alias("n_artists"),
-                     approx_distinct(F.col("song_id")).alias("n_songs"),
+                     (approx_distinct(F.col("song_id"))
+                      + F.coalesce(F.max((F.col("song_id") == "").cast("long")), F.lit(0)))
+                     .alias("n_songs"),
                      approx_distinct(album).alias("n_albums"))
 
 

@@ -1,7 +1,7 @@
 """The catalog report: every catalog question answered from one parse.
 
 The song and term files are parsed once into compact Parquet tables in the
-run's own folder; every question then reads only the columns it needs from
+session's scratch folder; every question then reads only the columns it needs from
 them.  That replaces a cached RDD of parsed objects: it survives executor
 loss, cuts the lineage back to the raw lines, and scales with disk rather than
 memory.  Each question is written to ``question=<n>`` under the run folder.
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlytics.plans import catalog, genres
+from songlytics.session import scratch_path
 from songlytics.sinks.text import count_lines, new_run_folder, ranking_lines
 from songlytics.sources.lines import read_delivered_files
 from songlytics.sources.songs import read_song_info
@@ -45,8 +46,8 @@ def catalog_report(song_lines: DataFrame, term_lines: DataFrame, out_dir: str) -
     """
     spark = song_lines.sparkSession
     run = new_run_folder(out_dir)
-    songs_path = os.path.join(run, "_parsed", "songs")
-    terms_path = os.path.join(run, "_parsed", "terms")
+    parsed = scratch_path(spark, "catalog-report")
+    songs_path, terms_path = os.path.join(parsed, "songs"), os.path.join(parsed, "terms")
     read_song_info(song_lines).write.parquet(songs_path)
     read_artist_terms(term_lines).write.parquet(terms_path)
     songs = spark.read.parquet(songs_path)
