@@ -38,7 +38,7 @@ STARTS_AT_ONCE = 1 << 19
 PIECE_STARTS = 4096
 
 #: Different pieces of an anchor that one shard takes, about.
-PIECES_PER_SHARD = 2000
+PIECES_PER_SHARD = 8000
 #: Bytes that are sorted together, about.
 SHARD_BYTES = 1 << 20
 #: Keys that one task merges, about.
@@ -124,29 +124,33 @@ def suffix_array(codes: np.ndarray) -> np.ndarray:
     return order
 
 
-def common_prefixes(codes: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each place in the order, the bytes its suffix shares with the one before.
+def common_prefixes(codes: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """For each place in the order, the bytes its suffix shares with the one before, up to ``most``.
 
     Going through the text, this falls by one at most from a start to the next,
-    so each comparison begins where the last one ended.  Many stretches of the
-    text are gone through side by side.
+    so each comparison begins where the last one ended.  Many short stretches of
+    the text are gone through side by side, and eight bytes compared at a time.
     """
-    n = len(codes)
+    n, steps = len(codes), 64
     before = np.full(n, -1, dtype=np.int64)
     before[order[1:]] = order[:-1]
-    steps = max(1, int(np.sqrt(n) / 2))
+    padded = np.append(codes, np.zeros(8, dtype=np.uint8))
+    words = np.zeros(n + 1, dtype=np.uint64)
+    for i in range(8):
+        words |= padded[i:i + n + 1].astype(np.uint64) << np.uint64(8 * i)
     at = np.arange(0, n, steps)
-    padded = np.append(codes.astype(np.int16), -1)
     shared, length = np.zeros(n, dtype=np.int64), np.zeros(len(at), dtype=np.int64)
     for _ in range(steps):
         other = before[at]
         length = np.where(other < 0, 0, np.maximum(length - 1, 0))
-        active = np.flatnonzero(other >= 0)
+        room = np.minimum(n - np.maximum(at, other), most)
+        active = np.flatnonzero((other >= 0) & (length < room))
         while len(active):
-            left, right = at[active] + length[active], other[active] + length[active]
-            longer = (np.maximum(left, right) < n) & (padded[np.minimum(left, n)] == padded[np.minimum(right, n)])
-            active = active[longer]
-            length[active] += 1
+            differ = words[at[active] + length[active]] ^ words[other[active] + length[active]]
+            lowest = differ & (~differ + np.uint64(1))
+            equal = np.where(differ == 0, 8, np.bitwise_count(lowest - np.uint64(1)) // 8).astype(np.int64)
+            length[active] = np.minimum(length[active] + equal, room[active])
+            active = active[(equal == 8) & (length[active] < room[active])]
         shared[at] = length
         at = at[:np.count_nonzero(at + 1 < n)] + 1
         length = length[:len(at)]
@@ -161,7 +165,7 @@ def equal_strings(pieces: list[bytes], min_bytes: int = MIN_BYTES) -> tuple[np.n
     codes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     order = suffix_array(codes)
     classes = np.empty(len(codes), dtype=np.int64)
-    classes[order] = np.cumsum(common_prefixes(codes, order) < min_bytes)
+    classes[order] = np.cumsum(common_prefixes(codes, order, min_bytes) < min_bytes)
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     piece = np.repeat(np.arange(len(pieces)), sizes)
     place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
