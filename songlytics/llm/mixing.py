@@ -197,7 +197,7 @@ def assign_copies(docs: DataFrame, text: str = "text", source: str = "source",
         F.when(F.col("passes") >= 1, permuted), F.when(F.col("passes") >= 2, BLOCKS + permuted),
         F.when(once_more, F.col("passes").cast("long") * BLOCKS + F.col("block"))),
         lambda position: position.isNotNull())
-    return (rows.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
+    return (rows.alias("d").join(F.broadcast(plan.alias("p")), F.expr("d.source <=> p.source"))
             .select("row", "size", "source_size", "target", "key",
                     F.transform(passes, _shard_of).alias("shards")))
 
