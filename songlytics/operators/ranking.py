@@ -15,6 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Largest k for which Spark trims groups before it shuffles them.
+GROUP_LIMIT = 1000
+#: Parts that groups are split into for a larger k.
+GROUP_PARTS = 256
+
+
 def _columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -55,7 +61,18 @@ def top_k_with_ties(df: DataFrame, metric: Column | str, order: Sequence[Column
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                     k: int, rank_column: str = "rank") -> DataFrame:
-    """The first ``k`` rows of every group in the given order, numbered 1..k."""
-    window = Window.partitionBy(*group).orderBy(*_columns(order))
-    return (df.withColumn(rank_column, F.row_number().over(window))
-            .where(F.col(rank_column) <= k))
+    """The first ``k`` rows of every group in the given order, numbered 1..k.
+
+    For a ``k`` too large for Spark's group limit, groups are first split into
+    parts by their rows' contents and each part is cut to ``k`` rows, so that a
+    hot group is not ranked by one task as a whole.  The result is the same.
+    """
+    def ranked(rows: DataFrame, *keys: str) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*_columns(order))
+        return (rows.withColumn(rank_column, F.row_number().over(window))
+                .where(F.col(rank_column) <= k))
+
+    if k > GROUP_LIMIT:
+        part = F.pmod(F.xxhash64(*df.columns), F.lit(GROUP_PARTS))
+        df = ranked(df.withColumn("_part", part), *group, "_part").drop("_part", rank_column)
+    return ranked(df, *group)

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlytics.functions.parsing import field_count, is_blank
+from songlytics.session import materialize
 from songlytics.sources.lines import data_lines
 from songlytics.sources.songs import SONG_FIELD_COUNT, SONG_ROWS_SQL, read_song_info
 
 
+WEEK_SECONDS = 7 * 86_400
+#: Monday, 5 January 1970, in seconds of Unix time.
+FIRST_MONDAY = 4 * 86_400
+
+
 def repeated_song_lines(song_lines: DataFrame) -> DataFrame:
     """Data line texts that occur at least twice, with occurrences and files."""
     return (data_lines(song_lines)
@@ -36,9 +42,10 @@ def redelivered_song_lines(song_lines: DataFrame) -> DataFrame:
     earliest file holding the text.  Each line carries its file's rank, so
     the per-text aggregation is a hash aggregate over integers; only texts
     seen in two or more files are joined back.  The answer depends only on
-    the files' order, not on how they arrive.
+    the files' order, not on how they arrive.  The ranks are written first, so
+    that Spark knows their size and sends them to the lines, not the reverse.
     """
-    ranks = file_order(song_lines)
+    ranks = materialize(file_order(song_lines), "file-ranks")
     lines = (data_lines(song_lines).select("file_name", "line_no", "line")
              .join(ranks, "file_name"))
     spread = (lines.groupBy("line")
@@ -71,12 +78,13 @@ def file_arrival_counts(song_lines: DataFrame) -> DataFrame:
 def weekly_catalog_growth(song_lines: DataFrame) -> DataFrame:
     """Per landing week: delivered files, data rows and song ids seen for the first time.
 
-    A week starts on Monday (``date_trunc('week')``).  A song id is new in the
-    week of the earliest file holding it; the empty id counts like any other.
-    Every step is a hash aggregate, so a song id on many rows is combined
-    map-side before its first week is known.
+    A week starts on Monday at midnight UTC, whatever the session's time zone.
+    A song id is new in the week of the earliest file holding it; the empty id
+    counts like any other.  Every step is a hash aggregate, so a song id on many
+    rows is combined map-side before its first week is known.
     """
-    week = F.date_trunc("week", F.col("landed_at")).alias("week")
+    since_monday = F.pmod(F.unix_seconds("landed_at") - FIRST_MONDAY, F.lit(WEEK_SECONDS))
+    week = F.timestamp_seconds(F.unix_seconds("landed_at") - since_monday).alias("week")
     files = (song_lines.groupBy(week)
              .agg(F.count_distinct("file_name").alias("n_files")))
     songs = read_song_info(song_lines, ("landed_at",))

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Options the jobs rely on.  Adaptive execution re-plans joins from runtime
 # sizes (a broadcast only happens when the materialized side is small), merges
@@ -78,3 +78,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return os.path.join(root, "songlytics", purpose, new_run_id())
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared scratch folder and read it back.
+
+    Later steps start from files that every executor can read, so a lost executor
+    costs only the step that was running.  Spark also knows the size of the table
+    from then on, and sends it to a join's tasks if it is small enough.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

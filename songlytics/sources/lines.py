@@ -17,6 +17,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from songlytics.functions.parsing import is_blank
+from songlytics.session import materialize
 
 LINE_SCHEMA = StructType([
     StructField("line_id", LongType()),
@@ -41,10 +42,12 @@ def read_delivered_files(spark: SparkSession, path: str, with_path: bool = False
     tasks, so a line's number is not known inside its task.  Each task's rows
     keep file order, so the number is rebuilt from a tiny per-block table:
     the count of lines in earlier blocks of the same file plus the line's
-    position inside its block.  Lines never leave their tasks; only one row
-    per block is aggregated and joined back.  Compressed files are read whole
-    (one block each).  ``landed_at`` is the file's modification time.
-    ``with_path`` adds each line's full ``file_path``.
+    position inside its block.  That table is written first, so Spark knows
+    how small it is and sends it to the lines; they don't leave their tasks.
+    Reading fails if a file was cut into other blocks the second time, rather
+    than losing lines.  Compressed files are read whole (one block each).
+    ``landed_at`` is the file's modification time.  ``with_path`` adds each
+    line's full ``file_path``.
     """
     raw = (spark.read.text(path)
            .select(F.col("value").alias("line"),
@@ -57,15 +60,16 @@ def read_delivered_files(spark: SparkSession, path: str, with_path: bool = False
               .agg(F.min("position").alias("first_position"), F.count(F.lit(1)).alias("n")))
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
-    blocks = blocks.select(
+    blocks = materialize(blocks.select(
         "file_path", "block_start", "first_position",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"))
-    numbered = raw.join(blocks, ["file_path", "block_start"])
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before")), "line-blocks")
+    numbered = raw.join(blocks, ["file_path", "block_start"], "left")
+    line_no = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
     columns = [
         F.col("position").alias("line_id"),
         "file_name",
-        (F.col("lines_before") + F.col("position") - F.col("first_position") + 1)
-        .cast("int").alias("line_no"),
+        F.coalesce(line_no.cast("int"), F.raise_error(F.lit("a file changed while its lines were numbered"))
+                   .cast("int")).alias("line_no"),
         "line",
         "landed_at",
     ]
