@@ -33,7 +33,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The finished corpus: every document with its token ids."""
-    encoded = byte_pairs.encode_texts(docs, byte_pairs.read_tokenizer())
+    docs = docs.select("doc_id", "source", "lang", "text")
+    encoded = byte_pairs.encode_texts(docs, byte_pairs.read_tokenizer(), keep_text=False)
     return encoded.select("doc_id", "source", "lang", "tokens",
                           F.size("tokens").alias("n_tokens"))
 

@@ -113,8 +113,9 @@ class FragmentEncoder:
         return np.frombuffer(b"".join(map(self.seen.__getitem__, fragments)), dtype=np.int32)
 
 
-def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    kept = [i for i, n in enumerate(batch.schema.names) if n.lower() != name.lower()]
+def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array, *without: str) -> pa.RecordBatch:
+    gone = {n.lower() for n in (name, *without)}
+    kept = [i for i, n in enumerate(batch.schema.names) if n.lower() not in gone]
     return pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), values],
                                       names=[*(batch.schema.names[i] for i in kept), name])
 
@@ -125,13 +126,16 @@ def _schema_with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
 
 
 def encode_texts(df: DataFrame, tokenizer_json: str, text: str = "text",
-                 tokens: str = "tokens") -> DataFrame:
+                 tokens: str = "tokens", keep_text: bool = True) -> DataFrame:
     """Add the token ids of each row's text as an array<int> column.
 
     Ids equal those of the tokenizer applied to the whole text, special tokens
     written out in a text included.  A null or empty text has no ids.  Every
     other column passes through; one already named like ``tokens`` is replaced.
+    Without ``keep_text`` the text is left out, which spares the memory to send it back.
     """
+    dropped = () if keep_text else (text,)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = FragmentEncoder(tokenizer_json)
         for batch in batches:
@@ -144,10 +148,10 @@ def encode_texts(df: DataFrame, tokenizer_json: str, text: str = "text",
                     offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                     lists = pa.ListArray.from_arrays(pa.array(offsets),
                                                      pa.array(np.concatenate(ids)))
-                    yield _with_column(batch.slice(first, len(ids)), tokens, lists)
+                    yield _with_column(batch.slice(first, len(ids)), tokens, lists, *dropped)
                     first, held, ids = row + 1, 0, []
 
-    return df.mapInArrow(encode, _schema_with(df, tokens, T.ArrayType(T.IntegerType())))
+    return df.mapInArrow(encode, _schema_with(df.drop(*dropped), tokens, T.ArrayType(T.IntegerType())))
 
 
 def decode_tokens(df: DataFrame, tokenizer_json: str, tokens: str = "tokens",
@@ -183,7 +187,7 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tokenizer_json = read_tokenizer()
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(documents, tokenizer_json).select("doc_id", "tokens")
+    encoded = encode_texts(documents, tokenizer_json, keep_text=False)
     decoded = decode_tokens(encoded, tokenizer_json)
     return decoded.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),

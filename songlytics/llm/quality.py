@@ -118,27 +118,26 @@ def judge_texts(docs: DataFrame, ratios: np.ndarray, text: str = "text",
     """Add the measures, the score and the verdict to every row, in one pass.
 
     A null text counts as empty and fails, as it has too few words.  Columns of
-    ``docs`` come back unchanged inside the struct column ``row``.
+    ``docs`` come back unchanged inside the struct column ``row``; only texts
+    are handed to Python.
     """
     table = ratios.astype(np.float32)
 
-    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            measured = pd.DataFrame([text_measures(body) for body in frame["body"]],
-                                    columns=list(MEASURES), dtype="int64")
-            scores = [float(table[b].mean(dtype=np.float64)) if len(b) else 0.0
-                      for b in map(ngram_buckets, frame["body"])]
-            yield pd.concat([frame.drop(columns="body").reset_index(drop=True), measured,
-                             pd.Series(scores, name="log_ratio", dtype="float64")], axis=1)
-
-    rows = docs.select(F.struct(*docs.columns).alias("row"),
-                       F.coalesce(text, F.lit("")).alias("body"))
-    schema = T.StructType([rows.schema["row"],
-                           *(T.StructField(name, T.LongType()) for name in MEASURES),
-                           T.StructField("log_ratio", T.DoubleType())])
+    @F.pandas_udf(T.StructType([*(T.StructField(name, T.LongType()) for name in MEASURES),
+                                T.StructField("log_ratio", T.DoubleType())]))
+    def judge(bodies: pd.Series) -> pd.DataFrame:
+        measured = pd.DataFrame([text_measures(body) for body in bodies],
+                                columns=list(MEASURES), dtype="int64")
+        scores = [float(table[b].mean(dtype=np.float64)) if len(b) else 0.0
+                  for b in map(ngram_buckets, bodies)]
+        return measured.assign(log_ratio=np.array(scores, dtype=np.float64))
+
+    # Spark would judge a text once more for every filter on its verdict, if it were free to.
+    judged = judge.asNondeterministic()(F.coalesce(text, F.lit("")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), judged.alias("judged"))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    return (rows.mapInPandas(judge, schema).withColumn("base_failed", failed)
+    return (rows.select("row", "judged.*").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio)))
 
 
