@@ -3,8 +3,8 @@
 A vocabulary leaves many byte pairs out: no token contains a letter followed by
 a space, for example.  A merge can never join the two bytes of such a pair, so a
 text can be cut there and the fragments encoded on their own; their ids in order
-are the ids of the whole text.  Most fragments are ordinary words that recur all
-over a corpus, so each task encodes a fragment once and reuses its ids.
+are the ids of the whole text.  However long a text is, only a few words of it are
+merged at a time.
 
 The tokenizer also splits a text into words by a pattern before it merges bytes.
 The pattern looks across some borders, such as the end of a run of spaces, so
@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from songlytics.llm.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies of this family split a text into words.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Fragments a task remembers before it starts over; bounds a worker's memory.
-REMEMBERED_FRAGMENTS = 200_000
+#: Of the possible cuts, one in each stretch of so many bytes is made.
+FRAGMENT_BYTES = 256
 #: Texts are handed to Spark in pieces of about this many tokens.
 TOKENS_PER_BATCH = 2_000_000
 
@@ -69,15 +69,16 @@ def forced_boundaries(vocabulary: Iterable[bytes]) -> np.ndarray:
     return usable & ~joined
 
 
-def split_fragments(data: bytes, cuts: np.ndarray) -> list[bytes]:
-    """The fragments of a text between its forced boundaries."""
+def split_fragments(data: bytes, cuts: np.ndarray, stretch: int = FRAGMENT_BYTES) -> list[bytes]:
+    """The fragments of a text between forced boundaries: the first of every ``stretch`` bytes."""
     codes = np.frombuffer(data, dtype=np.uint8)
-    at = (np.flatnonzero(cuts[codes[:-1], codes[1:]]) + 1).tolist()
+    at = np.flatnonzero(cuts[codes[:-1], codes[1:]]) + 1
+    at = at[np.diff(at // stretch, prepend=-1) > 0].tolist()
     return [data[a:b] for a, b in zip([0, *at], [*at, len(data)])]
 
 
 class FragmentEncoder:
-    """Encodes texts fragment by fragment, remembering the fragments it has seen.
+    """Encodes texts fragment by fragment.
 
     The vocabulary's ids must follow the order of its merges, as they do in
     byte-level vocabularies: an id is then also the merge's priority.
@@ -89,28 +90,19 @@ class FragmentEncoder:
         ranks = {t: i for i, t in enumerate(vocabulary) if i not in special.values()}
         self.encoding = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
                                           special_tokens=special)
-        self.special = [s.encode() for s in special]
+        self.special = list(special)
         self.cuts = forced_boundaries(vocabulary)
-        self.seen: dict[bytes, bytes] = {}
-
-    def _ids(self, fragment: bytes) -> bytes:
-        text = fragment.decode()
-        if any(s in fragment for s in self.special):
-            ids = self.encoding.encode(text, allowed_special="all")
-        else:
-            ids = self.encoding.encode_ordinary(text)
-        return np.array(ids, dtype=np.int32).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of one text; no text has none."""
         if not text:
             return np.zeros(0, dtype=np.int32)
+        if any(s in text for s in self.special):
+            encode = partial(self.encoding.encode, allowed_special="all")
+        else:
+            encode = self.encoding.encode_ordinary
         fragments = split_fragments(text.encode(), self.cuts)
-        if len(self.seen) > REMEMBERED_FRAGMENTS:
-            self.seen.clear()
-        for fragment in set(fragments).difference(self.seen):
-            self.seen[fragment] = self._ids(fragment)
-        return np.frombuffer(b"".join(map(self.seen.__getitem__, fragments)), dtype=np.int32)
+        return np.concatenate([np.array(encode(f.decode()), dtype=np.int32) for f in fragments])
 
 
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array, *without: str) -> pa.RecordBatch:
@@ -154,6 +146,10 @@ def encode_texts(df: DataFrame, tokenizer_json: str, text: str = "text",
     return df.mapInArrow(encode, _schema_with(df.drop(*dropped), tokens, T.ArrayType(T.IntegerType())))
 
 
+def _ids_of(tokens: pa.ListScalar) -> list[int]:
+    return tokens.values.drop_null().to_numpy().tolist() if tokens.is_valid else []
+
+
 def decode_tokens(df: DataFrame, tokenizer_json: str, tokens: str = "tokens",
                   text: str = "text") -> DataFrame:
     """Add the text that each row's token ids stand for; null ids give an empty text.
@@ -165,7 +161,7 @@ def decode_tokens(df: DataFrame, tokenizer_json: str, tokens: str = "tokens",
         table = token_bytes(tokenizer_json)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(tokens))
-            texts = [b"".join(map(table.__getitem__, column[row].as_py() or ()))
+            texts = [b"".join(map(table.__getitem__, _ids_of(column[row])))
                      .decode("utf-8", "replace") for row in range(batch.num_rows)]
             yield _with_column(batch, text, pa.array(texts, pa.string()))
 
