@@ -13,6 +13,7 @@ State lives in the state store; use the RocksDB provider for large key sets.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,15 @@ from songlytics.streaming.ingest import AVAILABLE_NOW
 from songlytics.streaming.sources import line_stream
 
 def catalog_value_updates(songs: DataFrame) -> DataFrame:
-    """(count_name, value, n): rows so far per value each distinct count counts.
+    """(count_name, value, first_seen, last_seen) for each value that a distinct count counts.
 
     Every row contributes the values it could add to each count: its
     non-empty artist id, its song id and its (artist, album) pair.  The
-    stateful count per value is partially aggregated in every task before
+    stateful aggregate per value is partially aggregated in every task before
     the shuffle, so a hot value costs one row per task, and the state holds
-    one entry per distinct value, as any exact distinct count must.  Fields
+    one entry per distinct value, as any exact distinct count must.  In a stream
+    the current time is that of the micro-batch, replayed ones included: a value
+    is new in a batch if it was first and last seen at the same time.  Fields
     never contain ``;``, so ``artist;album`` identifies an album exactly.
     """
     values = F.array(
@@ -43,8 +46,9 @@ def catalog_value_updates(songs: DataFrame) -> DataFrame:
                F.struct(F.lit("n_albums").alias("count_name"),
                         F.concat_ws(";", "artist_id", "album").alias("value"))))
     return (songs.select(F.explode(values).alias("v")).where(F.col("v").isNotNull())
-            .select("v.count_name", "v.value")
-            .groupBy("count_name", "value").agg(F.count(F.lit(1)).alias("n")))
+            .select("v.count_name", "v.value", F.current_timestamp().alias("seen"))
+            .groupBy("count_name", "value")
+            .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")))
 
 
 def key_count_updates(songs: DataFrame, threshold: float = KEY_CONFIDENCE_THRESHOLD) -> DataFrame:
@@ -56,7 +60,7 @@ def key_count_updates(songs: DataFrame, threshold: float = KEY_CONFIDENCE_THRESH
 def artist_hotness_updates(songs: DataFrame) -> DataFrame:
     """(artist_id, hotness_sum, n_rows): per-artist totals over all rows so far.
 
-    Genre means are derived from these totals when read: the state holds one
+    Genre means are derived from these totals after each file: the state holds one
     row per artist, a prolific artist is combined map-side in every task, and
     no streamed row is joined to the term table.
     """
@@ -86,8 +90,13 @@ def artist_latest_updates(songs: DataFrame) -> DataFrame:
     return songs.where(F.col("artist_id") != "").groupBy("artist_id").agg(latest)
 
 
+CATALOG_COUNTS = ("n_artists", "n_songs", "n_albums")
+
 SNAPSHOT_FOLDER = "_snapshots"
 
+# Answers derived from the full current state, one folder per batch.
+ANSWER_FOLDER = "_answers"
+
 # Batches between snapshots of the full current state.
 SNAPSHOT_EVERY = 50
 
@@ -102,6 +111,12 @@ def _child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
             if st.isDirectory() and st.getPath().getName().startswith(prefix)]
 
 
+def _latest_batch(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that the newest batch wrote under ``path``, or None."""
+    ids = [int(name.split("=", 1)[1]) for name in _child_folders(spark, path, "batch_id=")]
+    return spark.read.parquet(os.path.join(path, f"batch_id={max(ids)}")) if ids else None
+
+
 def latest_snapshot(spark: SparkSession, out_dir: str, upto: int | None = None) -> int | None:
     """The highest batch id with a complete snapshot (at most ``upto``), or None."""
     ids = []
@@ -145,12 +160,14 @@ def read_current(spark: SparkSession, out_dir: str, keys: list[str],
 
 def start_update_sink(updates: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str],
                       trigger: dict | None = None,
-                      snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+                      snapshot_every: int = SNAPSHOT_EVERY,
+                      answer: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Write each micro-batch's updated rows to ``out_dir/batch_id=<n>``.
 
     Every ``snapshot_every`` batches the full current state is also written
-    to ``out_dir/_snapshots/upto=<n>``.  A replayed batch rewrites only the
-    folders of its own batch id.
+    to ``out_dir/_snapshots/upto=<n>``.  With ``answer``, what it makes of the
+    current state is written to ``out_dir/_answers/batch_id=<n>`` after every
+    batch.  A replayed batch rewrites only the folders of its own batch id.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite")
@@ -159,6 +176,10 @@ def start_update_sink(updates: DataFrame, out_dir: str, checkpoint_dir: str, key
             current = read_current(batch.sparkSession, out_dir, keys, upto=batch_id)
             (current.write.mode("overwrite")
              .parquet(os.path.join(out_dir, SNAPSHOT_FOLDER, f"upto={batch_id}")))
+        if answer:
+            current = read_current(batch.sparkSession, out_dir, keys, upto=batch_id)
+            (answer(current).write.mode("overwrite")
+             .parquet(os.path.join(out_dir, ANSWER_FOLDER, f"batch_id={batch_id}")))
 
     return (updates.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
@@ -182,15 +203,29 @@ def run_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str, keys: lis
 
 
 def streaming_catalog_counts(spark: SparkSession, landing_dir: str, out_dir: str,
-                             checkpoint_dir: str,
-                             snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
-    """Catalog distinct counts, updated per landed file; returns the current row."""
-    keys = ["count_name", "value"]
-    current = run_updates(catalog_value_updates(_songs(spark, landing_dir)), out_dir,
-                          checkpoint_dir, keys, snapshot_every)
-    return current.agg(*[
-        F.count_if(F.col("count_name") == c).cast("long").alias(c)
-        for c in ("n_artists", "n_songs", "n_albums")])
+                             checkpoint_dir: str) -> DataFrame:
+    """Catalog distinct counts, updated per landed file; returns the current row.
+
+    After each file the three totals are written to ``out_dir/batch_id=<n>``: those
+    of the batch before plus the values that this one saw for the first time.
+    """
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        is_new = F.col("first_seen") == F.col("last_seen")
+        totals = batch.agg(*[F.count_if(is_new & (F.col("count_name") == c)).alias(c)
+                             for c in CATALOG_COUNTS])
+        if batch_id > 0:
+            before = batch.sparkSession.read.parquet(
+                os.path.join(out_dir, f"batch_id={batch_id - 1}"))
+            totals = totals.unionByName(before).agg(*[F.sum(c).alias(c) for c in CATALOG_COUNTS])
+        totals.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+
+    (catalog_value_updates(_songs(spark, landing_dir)).writeStream.outputMode("update")
+     .option("checkpointLocation", checkpoint_dir).trigger(**AVAILABLE_NOW)
+     .foreachBatch(write_totals).start().awaitTermination())
+    current = _latest_batch(spark, out_dir)
+    if current is None:
+        return spark.range(1).select(*[F.lit(0).cast("long").alias(c) for c in CATALOG_COUNTS])
+    return current
 
 
 def streaming_key_counts(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -209,13 +244,18 @@ def streaming_genre_hotness(spark: SparkSession, landing_dir: str, terms: DataFr
                             snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Mean artist hotness and pair count per term, updated per landed file.
 
-    The stream keeps per-artist totals; the current means join those totals
-    to the term table, exactly as the batch job does after its per-artist step.
+    The stream keeps per-artist totals.  After each file the means are made from
+    them and the term table, as in the batch job, and written to
+    ``out_dir/_answers/batch_id=<n>``.
     """
-    keys = ["artist_id"]
-    current = run_updates(artist_hotness_updates(_songs(spark, landing_dir)), out_dir,
-                          checkpoint_dir, keys, snapshot_every)
-    return genre_hotness_from_totals(current, terms)
+    def means(totals: DataFrame) -> DataFrame:
+        return genre_hotness_from_totals(totals, terms)
+
+    updates = artist_hotness_updates(_songs(spark, landing_dir))
+    start_update_sink(updates, out_dir, checkpoint_dir, ["artist_id"],
+                      snapshot_every=snapshot_every, answer=means).awaitTermination()
+    current = _latest_batch(spark, os.path.join(out_dir, ANSWER_FOLDER))
+    return means(spark.createDataFrame([], updates.schema)) if current is None else current
 
 
 def streaming_title_word_counts(spark: SparkSession, landing_dir: str, out_dir: str,

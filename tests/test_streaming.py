@@ -45,3 +45,24 @@ def test_key_counts_follow_landed_files_across_restarts(spark, tmp_path):
                                    song_line("S4", "7", "1.0")], 2)
     second = streaming.streaming_key_counts(spark, landing + "/*", out, ckpt, snapshot_every=1)
     assert sorted(tuple(r) for r in second.collect()) == [(0, 1), (7, 2)]
+
+
+def test_stored_answers_are_right_after_every_file(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    # Invented files: the second repeats an id of the first, the third adds nothing new.
+    files = [["S1", "S2"], ["S2", "S3", "S4"], ["S1"]]
+    for day, ids in enumerate(files, start=1):
+        land(spark, landing, f"{day}.csv", [HEADER, *(song_line(i, "7", "0.9") for i in ids)], day)
+    counts_dir, means_dir = str(tmp_path / "counts"), str(tmp_path / "means")
+    counts = streaming.streaming_catalog_counts(spark, landing + "/*", counts_dir,
+                                                str(tmp_path / "ckpt-counts"))
+    terms = spark.createDataFrame([("x", "rock"), ("y", "pop")], "artist_id string, term string")
+    means = streaming.streaming_genre_hotness(spark, landing + "/*", terms, means_dir,
+                                              str(tmp_path / "ckpt-means"))
+    assert [tuple(r) for r in counts.collect()] == [(1, 4, 1)]
+    assert [tuple(r) for r in means.collect()] == [("rock", 0.0, 6)]
+
+    stored = spark.read.parquet(counts_dir).orderBy("batch_id").collect()
+    assert [tuple(r)[:3] for r in stored] == [(1, 2, 1), (1, 4, 1), (1, 4, 1)]
+    stored = spark.read.parquet(means_dir + "/_answers/batch_id=*").orderBy("n_pairs").collect()
+    assert [(r["term"], r["n_pairs"]) for r in stored] == [("rock", 2), ("rock", 5), ("rock", 6)]
