@@ -1,38 +1,43 @@
 """Quality rules for documents: fixed text measures and a target-likeness score.
 
-Two multinomials over hashed word n-grams are counted in one pass: one from
-trusted documents (a bounded sample of them), one from every document.  A
+Words and word pairs are counted twice: over trusted documents and over all.  A
 document's score is the mean, over its n-grams, of the log ratio of the two; text
 made of things that trusted documents hardly use scores far below zero.  Every
 document is held against the same threshold, so the decision depends on nothing
 but its text and the corpus.
 
-The tables of the two multinomials have a fixed size, whatever the corpus holds.
+Every n-gram of the corpus has counts of its own, so the table grows with the
+corpus and is never in one place.  Documents are dealt into chunks.  A chunk lists
+its different n-grams once, cut into slices by their hash; each slice adds up what
+all chunks sent and answers each with the log ratios of its n-grams, in the same
+order.  A very common word is thus one entry per chunk, not one per document.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songlytics.llm.tables import read_table
 
-#: Hash buckets of the n-gram tables.
-BUCKETS = 1 << 16
-#: Added to every bucket's count, so that unseen n-grams keep a finite ratio.
-SMOOTHING = 1.0
+#: Bits of an n-gram's hash.  Of a billion n-grams, a few in a million share theirs.
+HASH_BITS = 48
+#: Occurrences, at the corpus's own share of trusted ones, added to every n-gram's
+#: counts.  With two, n-grams that stand only once in the corpus can't fail a text.
+SMOOTHING = 2.0
+#: Characters of text in a chunk, about.
+CHUNK_CHARS = 16_000_000
 #: Documents whose mean log ratio lies below this are unlike trusted text.
 MIN_LOG_RATIO = -0.5
-#: Trusted documents that the trusted multinomial is fitted on, at most; their
-#: ids (16 bytes each) are sent to every task, so that texts are not shuffled.
+#: Trusted documents that are counted as such, at most.
 MAX_TRUSTED = 100_000
 MIN_WORDS = 50
 #: Most words, in percent, that may lie in repeated three-word windows.
@@ -66,97 +71,132 @@ def text_measures(text: str) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
-def ngram_buckets(text: str) -> np.ndarray:
-    """Hash buckets of a text's tokens and token pairs.
+def ngram_hashes(text: str) -> np.ndarray:
+    """Hashes of a text's tokens and token pairs.
 
     Tokens are runs of letters and digits, or runs of other visible characters.
     """
     tokens = TOKEN.findall(text.lower().encode())
-    hashes = np.fromiter(map(zlib.crc32, tokens), np.uint64, len(tokens))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
     pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    return np.concatenate([hashes & np.uint64(BUCKETS - 1), pairs >> np.uint64(48)]).astype(np.int64)
+    return np.concatenate([hashes, pairs]) >> np.uint64(64 - HASH_BITS)
 
 
-def count_ngrams(docs: DataFrame, text: str, trusted: str) -> DataFrame:
-    """Bucket counts over all rows: (bucket, n_trusted, n_all).
-
-    Each task adds up its own documents first and sends one row per bucket.
-    """
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, BUCKETS), dtype=np.int64)
-        for frame in frames:
-            for body, is_trusted in zip(frame["body"], frame["is_trusted"]):
-                np.add.at(totals[int(is_trusted)], ngram_buckets(body), 1)
-        n_all = totals.sum(axis=0)
-        used = np.flatnonzero(n_all)
-        yield pd.DataFrame({"bucket": used.astype(np.int32), "n_trusted": totals[1][used],
-                            "n_all": n_all[used]})
-
-    rows = docs.select(F.coalesce(text, F.lit("")).alias("body"),
-                       F.coalesce(F.col(trusted), F.lit(False)).alias("is_trusted"))
-    return (rows.mapInPandas(count, "bucket int, n_trusted long, n_all long")
-            .groupBy("bucket").agg(F.sum("n_trusted").alias("n_trusted"),
-                                   F.sum("n_all").alias("n_all")))
-
-
-def log_ratios(counts: DataFrame) -> np.ndarray:
-    """Log of the trusted over the whole corpus's probability, for every bucket.
+def log_ratios(n_trusted: np.ndarray, n_all: np.ndarray, share: float) -> np.ndarray:
+    """Log of an n-gram's share of trusted occurrences over the whole corpus's share.
 
     Zero everywhere when no trusted document has any text.
     """
-    totals = np.zeros((2, BUCKETS))
-    for row in counts.collect():  # one row per bucket at most
-        totals[:, row["bucket"]] = row["n_trusted"], row["n_all"]
-    if not totals[0].any():
-        return np.zeros(BUCKETS)
-    totals += SMOOTHING
-    return np.log(totals[0] / totals[0].sum()) - np.log(totals[1] / totals[1].sum())
-
-
-def judge_texts(docs: DataFrame, ratios: np.ndarray, text: str = "text",
-                min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """Add the measures, the score and the verdict to every row, in one pass.
-
-    A null text counts as empty and fails, as it has too few words.  Columns of
-    ``docs`` come back unchanged inside the struct column ``row``; only texts
-    are handed to Python.
-    """
-    table = ratios.astype(np.float32)
-
-    @F.pandas_udf(T.StructType([*(T.StructField(name, T.LongType()) for name in MEASURES),
-                                T.StructField("log_ratio", T.DoubleType())]))
-    def judge(bodies: pd.Series) -> pd.DataFrame:
-        measured = pd.DataFrame([text_measures(body) for body in bodies],
-                                columns=list(MEASURES), dtype="int64")
-        scores = [float(table[b].mean(dtype=np.float64)) if len(b) else 0.0
-                  for b in map(ngram_buckets, bodies)]
-        return measured.assign(log_ratio=np.array(scores, dtype=np.float64))
-
-    # Spark would judge a text once more for every filter on its verdict, if it were free to.
-    judged = judge.asNondeterministic()(F.coalesce(text, F.lit("")))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), judged.alias("judged"))
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    return (rows.select("row", "judged.*").withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio)))
+    if not share:
+        return np.zeros(len(n_all))
+    return np.log((n_trusted + SMOOTHING * share) / (n_all + SMOOTHING) / share)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: the high ones are mostly zero and compress."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
 
+def _unpack(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
 
-def judge_against_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``judge_texts`` with the documents labelled as good quality as trusted text.
 
-    ``docs`` needs doc_id and text, ``labels`` doc_id and quality.  Repeated
-    labels of a document count as good if one of them does; null ids match
-    nothing.  Repeated documents are judged, and counted, row by row.
+def _chunk_ngrams(docs: pa.Table) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's texts, how many n-grams each has, the different ones, and each one's place there."""
+    texts = [text or "" for text in pc.struct_field(docs["row"], "text").to_pylist()]
+    hashes = [ngram_hashes(text) for text in texts]
+    different, places = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
+    return texts, np.array([len(h) for h in hashes], dtype=np.int64), different, places
+
+
+def ngram_log_ratios(rows: DataFrame, trusted: DataFrame, chunks: int) -> DataFrame:
+    """For every chunk and slice, the log ratios of the chunk's n-grams: (chunk, slice, ratios).
+
+    ``rows`` has row, id and chunk, ``trusted`` the ids of trusted documents and
+    their chunks.  There are as many slices as chunks.
     """
+    def count(docs: pa.Table, good: pa.Table) -> pa.Table:
+        _, lengths, different, places = _chunk_ngrams(docs)
+        is_trusted = pc.is_in(docs["id"], value_set=good["id"].combine_chunks()).to_numpy()
+        of_trusted = places[np.repeat(is_trusted.astype(bool), lengths)]
+        n_trusted, n_all = (np.bincount(p, minlength=len(different)).astype(np.uint32)
+                            for p in (of_trusted, places))
+        ends = [(i << HASH_BITS) // chunks for i in range(1, chunks)]
+        cuts = [0, *np.searchsorted(different, np.array(ends, dtype=np.uint64)), len(different)]
+        parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])] if docs.num_rows else []
+        chunk = docs["chunk"][0].as_py() if parts else 0
+        return pa.table({
+            "chunk": pa.array([chunk] * len(parts), pa.int32()),
+            "slice": pa.array(range(len(parts)), pa.int32()),
+            "hashes": pa.array([_pack(np.diff(different[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+            "n_trusted": pa.array([_pack(n_trusted[p]) for p in parts], pa.binary()),
+            "n_all": pa.array([_pack(n_all[p]) for p in parts], pa.binary()),
+            # Every slice hears of every chunk, and so knows the corpus's totals.
+            "all_trusted": pa.array([len(of_trusted)] * len(parts), pa.int64()),
+            "all_ngrams": pa.array([len(places)] * len(parts), pa.int64())})
+
+    def compare(sent: pa.Table) -> pa.Table:
+        hashes = [np.cumsum(_unpack(h, np.uint64), dtype=np.uint64) for h in sent["hashes"].to_pylist()]
+        different, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        n_trusted, n_all = (
+            np.bincount(places, np.concatenate([_unpack(n, np.uint32) for n in sent[name].to_pylist()]),
+                        len(different)) for name in ("n_trusted", "n_all"))
+        share = pc.sum(sent["all_trusted"]).as_py() / max(1, pc.sum(sent["all_ngrams"]).as_py())
+        ratios = log_ratios(n_trusted, n_all, share).astype(np.float32)[places]
+        answers = np.split(ratios, np.cumsum([len(h) for h in hashes])[:-1])
+        return pa.table({"chunk": sent["chunk"], "slice": sent["slice"],
+                         "ratios": pa.array([_pack(a) for a in answers], pa.binary())})
+
+    counts = rows.groupBy("chunk").cogroup(trusted.groupBy("chunk")).applyInArrow(
+        count, "chunk int, slice int, hashes binary, n_trusted binary, n_all binary, "
+               "all_trusted long, all_ngrams long")
+    return counts.groupBy("slice").applyInArrow(compare, "chunk int, slice int, ratios binary")
+
+
+def judge_against_labels(docs: DataFrame, labels: DataFrame, min_log_ratio: float = MIN_LOG_RATIO,
+                         chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """Add the measures, the score and the verdict to every row.
+
+    Documents labelled as good quality are the trusted ones.  ``docs`` needs
+    doc_id and text, ``labels`` doc_id and quality.  Repeated labels of a document
+    count as good if one of them does; null ids match nothing.  Repeated documents
+    are judged, and counted, row by row.  A null text counts as empty and fails, as
+    it has too few words.  Columns of ``docs`` come back unchanged inside the struct
+    column ``row``.
+    """
+    chunks = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // chunk_chars
+
+    def dealt(key: Column) -> Column:
+        return F.pmod(key, F.lit(chunks)).cast("int").alias("chunk")
+
+    hashed = F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("doc_id").cast("string")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), hashed.alias("id"),
+                       dealt(F.coalesce(hashed, F.xxhash64("text"))))
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    good = (good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
-            .select("doc_id", F.lit(True).alias("is_trusted")))
-    rows = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
-    return judge_texts(docs, log_ratios(count_ngrams(rows, "text", "is_trusted")))
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
+    good = good.select(hashed.alias("id"), dealt(hashed))
+
+    def judge(part: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, lengths, _, places = _chunk_ngrams(part)
+        ratios = [_unpack(r, np.float32) for r in answers.sort_by("slice")["ratios"].to_pylist()]
+        found = np.concatenate([np.zeros(0, np.float32), *ratios])[places]
+        sums = np.bincount(np.repeat(np.arange(len(texts)), lengths), found, len(texts))
+        measured = np.array([text_measures(text) for text in texts], np.int64).reshape(-1, len(MEASURES))
+        return pa.table({"row": part["row"]} | dict(zip(MEASURES, measured.T.copy()))
+                        | {"log_ratio": sums / np.maximum(lengths, 1)})
+
+    judged = rows.groupBy("chunk").cogroup(ngram_log_ratios(rows, good, chunks).groupBy("chunk")).applyInArrow(
+        judge, T.StructType([rows.schema["row"], *(T.StructField(name, T.LongType()) for name in MEASURES),
+                             T.StructField("log_ratio", T.DoubleType())]))
+    failed = ((F.col("n_words") < MIN_WORDS)
+              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+    return (judged.withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio)))
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict for every document: ``kept`` is what a corpus should keep."""
-    judged = judge_against_labels(read_table(spark, tables_dir, "documents"),
+    judged = judge_against_labels(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
                                   read_table(spark, tables_dir, "labels"))
     return judged.select("row.doc_id", *MEASURES, "base_failed", "kept", "log_ratio")

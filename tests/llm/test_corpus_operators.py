@@ -154,6 +154,22 @@ def test_text_measures_and_verdicts(spark, docs):
         assert len(rows) == 11 and all(r["kept"] <= (r["n_words"] >= 50) for r in rows)
 
 
+def test_likeness_counts_every_ngram_on_its_own(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.2, 400) % 10 ** 9) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, quality int")
+    grams = [(words := t.split()) + list(zip(words, words[1:])) for t in texts]
+    whole, good = (Counter(g for part in parts for g in part) for parts in (grams, grams[::3]))
+    share = good.total() / whole.total()
+    want = [np.mean([np.log((good[g] + 2 * share) / (whole[g] + 2) / share) for g in part]) for part in grams]
+    assert len(whole) > 65_536
+    for chunk_chars in (10 ** 9, 100_000):  # one chunk, and several
+        rows = quality.judge_against_labels(docs, labels, chunk_chars=chunk_chars).collect()
+        got = {r["row"]["doc_id"]: r["log_ratio"] for r in rows}
+        assert np.allclose([got[i] for i in range(300)], want, atol=1e-5)
+
+
 def test_mix_meets_its_targets(spark):
     assert mixing.capped_targets([10, 100], [5, 1], 110) == [20, 90]
     dealt = mixing.split_blocks(np.array([7, 0, 30]), 5)
