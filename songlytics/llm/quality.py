@@ -37,8 +37,6 @@ SMOOTHING = 2.0
 CHUNK_CHARS = 16_000_000
 #: Documents whose mean log ratio lies below this are unlike trusted text.
 MIN_LOG_RATIO = -0.5
-#: Trusted documents that are counted as such, at most.
-MAX_TRUSTED = 100_000
 MIN_WORDS = 50
 #: Most words, in percent, that may lie in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
@@ -173,9 +171,7 @@ def judge_against_labels(docs: DataFrame, labels: DataFrame, min_log_ratio: floa
     hashed = F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("doc_id").cast("string")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), hashed.alias("id"),
                        dealt(F.coalesce(hashed, F.xxhash64("text"))))
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
-    good = good.select(hashed.alias("id"), dealt(hashed))
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(hashed.alias("id"), dealt(hashed)).distinct()
 
     def judge(part: pa.Table, answers: pa.Table) -> pa.Table:
         texts, lengths, _, places = _chunk_ngrams(part)

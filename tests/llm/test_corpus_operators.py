@@ -170,6 +170,15 @@ def test_likeness_counts_every_ngram_on_its_own(spark):
         assert np.allclose([got[i] for i in range(300)], want, atol=1e-5)
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 110000) AS quality")
+    judged = quality.judge_against_labels(docs, labels).groupBy(F.expr("row.doc_id < 110000").alias("good"))
+    scores = {r["good"]: (r["low"], r["high"]) for r in
+              judged.agg(F.min("log_ratio").alias("low"), F.max("log_ratio").alias("high")).collect()}
+    assert scores[True][0] == scores[True][1] > scores[False][1]
+
+
 def test_mix_meets_its_targets(spark):
     assert mixing.capped_targets([10, 100], [5, 1], 110) == [20, 90]
     dealt = mixing.split_blocks(np.array([7, 0, 30]), 5)
