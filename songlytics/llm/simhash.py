@@ -178,16 +178,9 @@ def group_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE) -> D
             .select(F.col("node").alias("fingerprint"), F.coalesce("joined", "component").alias("group")))
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                          shingle_words: int = SHINGLE_WORDS,
-                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row.
-
-    ``component_id`` is the smallest id that links lead to, the row's own
-    included.  Texts without words, null ones too, have the fingerprint zero and
-    are linked like any other.  Repeated ids are rows of their own; a null id is
-    never the smallest, unless a group has no other.
-    """
+def _grouped_rows(docs: DataFrame, doc_id: str, text: str = "text", shingle_words: int = SHINGLE_WORDS,
+                  max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """(doc_id, fingerprint, group, component_id) for every row; groups are fingerprints."""
     rows = materialize(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                                          shingle_words=shingle_words).select("doc_id", "fingerprint"),
                        "simhash-fingerprints")
@@ -196,14 +189,27 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     points = points.join(groups, "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("group", "fingerprint").alias("group"))
     least = points.groupBy("group").agg(F.min("least").alias("component_id"))
-    named = points.join(least, "group").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = points.join(least, "group").select("fingerprint", "group", "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "group", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every row.
+
+    ``component_id`` is the smallest id that links lead to, the row's own
+    included.  Texts without words, null ones too, have the fingerprint zero and
+    are linked like any other.  Repeated ids are rows of their own; a null id is
+    never the smallest, unless a group has no other.
+    """
+    return _grouped_rows(docs, doc_id, **options).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` with one of each group of near-duplicates: that with the smallest id."""
-    groups = near_duplicate_groups(docs, doc_id, **options)
-    first = groups.groupBy("component_id").agg(
+    """The rows of ``docs`` with one of each group of near-duplicates: that with the smallest id.
+
+    Unrelated texts all stay, also if their ids are null or the same.
+    """
+    first = _grouped_rows(docs, doc_id, **options).groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")).alias("first"))
     first = first.select(F.col("first.doc_id").alias("first_id"), F.col("first.fingerprint").alias("first_print"))
     rows = with_fingerprints(docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"),

@@ -97,6 +97,14 @@ def test_near_duplicate_groups_match_brute_force(docs):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(least.values())
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    texts = [prose(seed, 200) for seed in range(20, 26)]
+    ids = [None, None, None, 7, 7, 8]
+    docs = spark.createDataFrame([*zip(ids, texts), (None, texts[0]), (9, texts[5])], "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted(zip(ids, texts), key=str)
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 16))
