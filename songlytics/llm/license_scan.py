@@ -11,6 +11,7 @@ Everything runs as built-in expressions in one pass, without a shuffle.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,20 +94,26 @@ def normalized(sentence: Column) -> Column:
 def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
     """Identifiers of the known sentences in a text, in their order.
 
-    Lines may be wrapped anywhere.  Where a sentence as a whole is unknown, its
-    last and its first line are looked up too, so that a notice on a line of its
-    own is found next to lines without an end mark.
+    Lines may be wrapped anywhere.  Where a sentence as a whole is unknown, known
+    ones are looked for that fill one or more of its lines, so that notices are
+    found between lines without an end mark.
     """
     known = F.create_map(*(part for name, sentence in sentences.items()
                            for part in (normalized(F.lit(sentence)), F.lit(name))))
 
-    def identify(sentence: Column) -> Column:
-        lines = F.when(F.contains(sentence, F.lit("\n")), F.coalesce(
-            F.try_element_at(known, normalized(F.substring_index(sentence, "\n", -1))),
-            F.try_element_at(known, normalized(F.substring_index(sentence, "\n", 1)))))
-        return F.coalesce(F.try_element_at(known, normalized(sentence)), lines)
+    # Of two known sentences that start at the same line, the longer one is meant.
+    words = sorted((re.findall("[a-z0-9]+", s.lower()) for s in sentences.values()), key=len, reverse=True)
+    whole_lines = "(?m)^(?:" + "|".join(r"[ \n]+".join(w) for w in words) + ")$"
 
-    return F.array_compact(F.transform(F.split(text, SENTENCE_END), identify))
+    def identify(sentence: Column) -> Column:
+        whole = F.try_element_at(known, normalized(sentence))
+        lines = F.regexp_replace(F.regexp_replace(F.lower(sentence), r"[^a-z0-9\n]+", " "), "(?m)^ | $", "")
+        found = F.transform(F.regexp_extract_all(lines, F.lit(whole_lines), F.lit(0)),
+                            lambda match: F.try_element_at(known, normalized(match)))
+        return (F.when(whole.isNotNull(), F.array(whole))
+                .when(F.contains(sentence, F.lit("\n")), found))
+
+    return F.flatten(F.array_compact(F.transform(F.split(text, SENTENCE_END), identify)))
 
 
 def matching_licenses(ids: Column, rules=RULES) -> Column:

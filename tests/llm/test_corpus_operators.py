@@ -154,6 +154,17 @@ def test_license_rules_follow_the_order_of_sentences(spark):
     assert got == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 2: [], 3: ["MIT"], 4: [], 5: []}
 
 
+def test_license_notices_between_other_lines(spark):
+    texts = {"# Copyright 2020 X\n# Licensed under the MIT License\n# Author Y": ["mit-short-2"],
+             "Title\n * Released under\n *\n * the MIT License\nAuthor": ["mit-short"],
+             "Licensed under CC BY-NC 4.0\nsome words\nAll rights reserved": ["cc-by-nc-4", "all-rights"],
+             "x\nLicensed under the Apache License, Version 2.0\n(the \"License\");": ["apache-grant"],
+             "x\nnot Released under the MIT License\ny": []}
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = {r["row"]["doc_id"]: r["sentence_ids"] for r in license_scan.scan_licenses(frame).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_text_measures_and_verdicts(spark, docs):
     assert quality.text_measures("a b c a b c\n#x\n#x\n \n") == (8, 10, 2, 1, 6)
     good = spark.createDataFrame([(0, 1), (0, 0), (None, 1)], "doc_id long, quality int")
