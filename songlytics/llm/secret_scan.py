@@ -32,18 +32,27 @@ class SecretRule:
     min_length: int = 1
 
 
+PEM_LABEL = r"[A-Z ]{0,40}PRIVATE KEY-----"
+#: What may stand between a key's lines: white space, escaped line ends, and marks of quotes and comments.
+PEM_GAP = r"""(?:[\s>#*|"',]|\\[nr])"""
+#: From the first line of a key to its last.  Where that is missing, to the end of the
+#: lines in Base64, of which the last may be short.
+PEM_KEY = (rf"-----BEGIN {PEM_LABEL}(?:(?:[^-]|-(?!----))*+-----END {PEM_LABEL}"
+           rf"|(?:{PEM_GAP}*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{PEM_GAP}*+[A-Za-z0-9+/=]{{16,}}+)++"
+           rf"(?:{PEM_GAP}++(?:[A-Za-z0-9+/=]{{4}}){{1,3}}+(?=[\s\\\"']|\z))?+|)")
+
 #: In the order in which spans with the same start are listed.
 RULES = (
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*"""
                          r"""["']?([A-Za-z0-9+/_.=-]+)""", group=2, min_length=6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    SecretRule("private_key", PEM_KEY),
 )
 #: Counted and digested on their own in the documents' report.
 BASE_KINDS = ("assign", "access", "hex")
 #: Raise with any change of the rules: every blob is then scanned again.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 LEDGER_SCHEMA = f"blob string, rules_version int, spans {SPANS}"

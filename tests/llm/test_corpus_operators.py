@@ -135,6 +135,20 @@ def test_secret_places_match_a_plain_search_and_the_ledger_is_reused(docs, tmp_p
     assert clean.columns == docs.columns and clean.where("text LIKE '%hunter2%'").count() == 0
 
 
+def test_private_keys_go_as_a_whole(spark, tmp_path):
+    # Made-up keys: letters in the shape of Base64 lines.
+    begin, end, lines = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["Qm9n" * 16] * 30 + ["Zz09"]
+    key = "\n".join([begin, *lines])
+    texts = {f"a\n{key}\n{end}\nb c": "a\n[SECRET]\nb c", f"a\n{key}\nb c": "a\n[SECRET]\nb c",
+             f'"{key}\n{end}"'.replace("\n", "\\n"): '"[SECRET]"', f"see {begin} in files": "see [SECRET] in files",
+             f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{lines[0]}": "[SECRET]",
+             f"{key}\n{end}\nand\n{key}\n{end}": "[SECRET]\nand\n[SECRET]",
+             f"{begin} " + "long prose - and more. " * 20_000: "[SECRET] " + "long prose - and more. " * 20_000}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact_documents(docs, str(tmp_path / "keys")).collect()}
+    assert [clean[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://a.example.net/en/1", "https://example.net/de/2", "http://m.example.org/fr/3", "ftp://X.ORG/en/4?q#z",
             None, "", "no scheme", "http://notexample.com/de/5", "http://example.com/de/6"]
