@@ -9,14 +9,16 @@ but its text and the corpus.
 Every n-gram of the corpus has counts of its own, so the table grows with the
 corpus and is never in one place.  Documents are dealt into chunks.  A chunk lists
 its different n-grams once, cut into slices by their hash; each slice adds up what
-all chunks sent and answers each with the log ratios of its n-grams, in the same
-order.  A very common word is thus one entry per chunk, not one per document.
+all chunks sent and answers each with the corpus's counts of its n-grams, in the
+same order.  A very common word is thus one entry per chunk, not one per document.
+Texts and counts travel compressed.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,9 @@ from pyspark.sql import types as T
 
 from songlytics.llm.tables import read_table
 
-#: Bits of an n-gram's hash.  Of a billion n-grams, a few in a million share theirs.
-HASH_BITS = 48
+#: Bits of an n-gram's hash, at least.  There are always 256 hashes or more for every
+#: character of the corpus, so that hardly any two n-grams share one.
+HASH_BITS = 40
 #: Occurrences, at the corpus's own share of trusted ones, added to every n-gram's
 #: counts.  With two, n-grams that stand only once in the corpus can't fail a text.
 SMOOTHING = 2.0
@@ -69,15 +72,15 @@ def text_measures(text: str) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
-def ngram_hashes(text: str) -> np.ndarray:
-    """Hashes of a text's tokens and token pairs.
+def ngram_hashes(text: str, bits: int) -> np.ndarray:
+    """Hashes, of so many bits, of a text's tokens and token pairs.
 
     Tokens are runs of letters and digits, or runs of other visible characters.
     """
     tokens = TOKEN.findall(text.lower().encode())
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
     pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    return np.concatenate([hashes, pairs]) >> np.uint64(64 - HASH_BITS)
+    return np.concatenate([hashes, pairs]) >> np.uint64(64 - bits)
 
 
 def log_ratios(n_trusted: np.ndarray, n_all: np.ndarray, share: float) -> np.ndarray:
@@ -91,65 +94,88 @@ def log_ratios(n_trusted: np.ndarray, n_all: np.ndarray, share: float) -> np.nda
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on: the high ones are mostly zero and compress."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Numbers compressed with all first bytes together, then all second ones and so on."""
+    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, dtype: type) -> np.ndarray:
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
     planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
 
 
-def _chunk_ngrams(docs: pa.Table) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each chunk as one compressed table: (chunk, docs)."""
+    for batch in batches:
+        chunks, packed = pc.unique(batch["chunk"]), []
+        for chunk in chunks:
+            with pa.BufferOutputStream() as out:
+                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as table:
+                    table.write_batch(batch.filter(pc.equal(batch["chunk"], chunk)))
+                packed.append(out.getvalue().to_pybytes())
+        yield pa.record_batch({"chunk": chunks, "docs": pa.array(packed, pa.binary())})
+
+
+def _unpack_rows(part: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(table).read_all() for table in part["docs"].to_pylist())
+
+
+def _chunk_ngrams(docs: pa.Table, bits: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's texts, how many n-grams each has, the different ones, and each one's place there."""
     texts = [text or "" for text in pc.struct_field(docs["row"], "text").to_pylist()]
-    hashes = [ngram_hashes(text) for text in texts]
+    hashes = [ngram_hashes(text, bits) for text in texts]
     different, places = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
     return texts, np.array([len(h) for h in hashes], dtype=np.int64), different, places
 
 
-def ngram_log_ratios(rows: DataFrame, trusted: DataFrame, chunks: int) -> DataFrame:
-    """For every chunk and slice, the log ratios of the chunk's n-grams: (chunk, slice, ratios).
+def count_ngrams(rows: DataFrame, trusted: DataFrame, chunks: int, bits: int) -> DataFrame:
+    """For every chunk and slice, the whole corpus's counts of the chunk's n-grams, and its totals.
 
-    ``rows`` has row, id and chunk, ``trusted`` the ids of trusted documents and
-    their chunks.  There are as many slices as chunks.
+    ``rows`` has packed documents with row and id, ``trusted`` the ids of trusted
+    documents and their chunks.  There are as many slices as chunks.
     """
-    def count(docs: pa.Table, good: pa.Table) -> pa.Table:
-        _, lengths, different, places = _chunk_ngrams(docs)
+    columns = "chunk int, slice int, n_trusted binary, n_all binary, all_trusted long, all_ngrams long"
+
+    def count(part: pa.Table, good: pa.Table) -> pa.Table:
+        if not part.num_rows:  # labels of documents that aren't there
+            return pa.table({name: pa.array([], kind) for name, kind in (
+                ("chunk", pa.int32()), ("slice", pa.int32()), ("n_trusted", pa.binary()), ("n_all", pa.binary()),
+                ("all_trusted", pa.int64()), ("all_ngrams", pa.int64()), ("hashes", pa.binary()))})
+        docs = _unpack_rows(part)
+        _, lengths, different, places = _chunk_ngrams(docs, bits)
         is_trusted = pc.is_in(docs["id"], value_set=good["id"].combine_chunks()).to_numpy()
         of_trusted = places[np.repeat(is_trusted.astype(bool), lengths)]
         n_trusted, n_all = (np.bincount(p, minlength=len(different)).astype(np.uint32)
                             for p in (of_trusted, places))
-        ends = [(i << HASH_BITS) // chunks for i in range(1, chunks)]
+        ends = [(i << bits) // chunks for i in range(1, chunks)]
         cuts = [0, *np.searchsorted(different, np.array(ends, dtype=np.uint64)), len(different)]
-        parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])] if docs.num_rows else []
-        chunk = docs["chunk"][0].as_py() if parts else 0
+        parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
         return pa.table({
-            "chunk": pa.array([chunk] * len(parts), pa.int32()),
+            "chunk": pa.array([part["chunk"][0].as_py()] * len(parts), pa.int32()),
             "slice": pa.array(range(len(parts)), pa.int32()),
-            "hashes": pa.array([_pack(np.diff(different[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
             "n_trusted": pa.array([_pack(n_trusted[p]) for p in parts], pa.binary()),
             "n_all": pa.array([_pack(n_all[p]) for p in parts], pa.binary()),
             # Every slice hears of every chunk, and so knows the corpus's totals.
             "all_trusted": pa.array([len(of_trusted)] * len(parts), pa.int64()),
-            "all_ngrams": pa.array([len(places)] * len(parts), pa.int64())})
+            "all_ngrams": pa.array([len(places)] * len(parts), pa.int64()),
+            "hashes": pa.array([_pack(np.diff(different[p], prepend=np.uint64(0))) for p in parts], pa.binary())})
 
-    def compare(sent: pa.Table) -> pa.Table:
+    def add_up(sent: pa.Table) -> pa.Table:
         hashes = [np.cumsum(_unpack(h, np.uint64), dtype=np.uint64) for h in sent["hashes"].to_pylist()]
         different, places = np.unique(np.concatenate(hashes), return_inverse=True)
-        n_trusted, n_all = (
-            np.bincount(places, np.concatenate([_unpack(n, np.uint32) for n in sent[name].to_pylist()]),
-                        len(different)) for name in ("n_trusted", "n_all"))
-        share = pc.sum(sent["all_trusted"]).as_py() / max(1, pc.sum(sent["all_ngrams"]).as_py())
-        ratios = log_ratios(n_trusted, n_all, share).astype(np.float32)[places]
-        answers = np.split(ratios, np.cumsum([len(h) for h in hashes])[:-1])
-        return pa.table({"chunk": sent["chunk"], "slice": sent["slice"],
-                         "ratios": pa.array([_pack(a) for a in answers], pa.binary())})
+        ends, answers = np.cumsum([len(h) for h in hashes])[:-1], {}
+        for name in ("n_trusted", "n_all"):
+            counts = np.concatenate([_unpack(n, np.uint32) for n in sent[name].to_pylist()])
+            sums = np.bincount(places, counts, len(different)).astype(np.uint64)[places]
+            answers[name] = pa.array([_pack(part) for part in np.split(sums, ends)], pa.binary())
+        totals = {name: pa.array([pc.sum(sent[name]).as_py()] * sent.num_rows, pa.int64())
+                  for name in ("all_trusted", "all_ngrams")}
+        return pa.table({"chunk": sent["chunk"], "slice": sent["slice"]} | answers | totals)
 
     counts = rows.groupBy("chunk").cogroup(trusted.groupBy("chunk")).applyInArrow(
-        count, "chunk int, slice int, hashes binary, n_trusted binary, n_all binary, "
-               "all_trusted long, all_ngrams long")
-    return counts.groupBy("slice").applyInArrow(compare, "chunk int, slice int, ratios binary")
+        count, f"{columns}, hashes binary")
+    return counts.groupBy("slice").applyInArrow(add_up, columns)
 
 
 def judge_against_labels(docs: DataFrame, labels: DataFrame, min_log_ratio: float = MIN_LOG_RATIO,
@@ -163,7 +189,8 @@ def judge_against_labels(docs: DataFrame, labels: DataFrame, min_log_ratio: floa
     it has too few words.  Columns of ``docs`` come back unchanged inside the struct
     column ``row``.
     """
-    chunks = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // chunk_chars
+    n_chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    chunks, bits = 1 + n_chars // chunk_chars, max(HASH_BITS, n_chars.bit_length() + 8)
 
     def dealt(key: Column) -> Column:
         return F.pmod(key, F.lit(chunks)).cast("int").alias("chunk")
@@ -171,18 +198,23 @@ def judge_against_labels(docs: DataFrame, labels: DataFrame, min_log_ratio: floa
     hashed = F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("doc_id").cast("string")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), hashed.alias("id"),
                        dealt(F.coalesce(hashed, F.xxhash64("text"))))
+    packed = rows.mapInArrow(_pack_rows, "chunk int, docs binary")
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(hashed.alias("id"), dealt(hashed)).distinct()
 
     def judge(part: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, lengths, _, places = _chunk_ngrams(part)
-        ratios = [_unpack(r, np.float32) for r in answers.sort_by("slice")["ratios"].to_pylist()]
-        found = np.concatenate([np.zeros(0, np.float32), *ratios])[places]
+        docs, answers = _unpack_rows(part), answers.sort_by("slice")
+        texts, lengths, _, places = _chunk_ngrams(docs, bits)
+        n_trusted, n_all = (np.concatenate([_unpack(n, np.uint64) for n in answers[name].to_pylist()])
+                            for name in ("n_trusted", "n_all"))
+        share = answers["all_trusted"][0].as_py() / max(1, answers["all_ngrams"][0].as_py())
+        found = log_ratios(n_trusted, n_all, share)[places]
         sums = np.bincount(np.repeat(np.arange(len(texts)), lengths), found, len(texts))
         measured = np.array([text_measures(text) for text in texts], np.int64).reshape(-1, len(MEASURES))
-        return pa.table({"row": part["row"]} | dict(zip(MEASURES, measured.T.copy()))
+        return pa.table({"row": docs["row"]} | dict(zip(MEASURES, measured.T.copy()))
                         | {"log_ratio": sums / np.maximum(lengths, 1)})
 
-    judged = rows.groupBy("chunk").cogroup(ngram_log_ratios(rows, good, chunks).groupBy("chunk")).applyInArrow(
+    counts = count_ngrams(packed, good, chunks, bits)
+    judged = packed.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
         judge, T.StructType([rows.schema["row"], *(T.StructField(name, T.LongType()) for name in MEASURES),
                              T.StructField("log_ratio", T.DoubleType())]))
     failed = ((F.col("n_words") < MIN_WORDS)
