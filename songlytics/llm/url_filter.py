@@ -27,12 +27,13 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 #: Characters of the longest n-gram: the judged one and those before it.
-ORDER = 3
+ORDER = 5
 #: Weight of the shorter context's chance, in characters seen.
 SMOOTHING = 2.0
-#: Visible ASCII characters, one for all others, and the two ends of a URL.  The
-#: models have at most ALPHABET ** ORDER rows (under a million), whatever the input.
+#: Visible ASCII characters, one for all others, and the two ends of a URL.
 ALPHABET = 97
+#: Tables of n-grams with more rows are joined by key instead of being sent to every task.
+SENT_ROWS = 1_000_000
 OTHER, FIRST, LAST = "\u007f", "\u0001", "\u0002"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -70,6 +71,11 @@ def _ngrams(url: Column) -> Column:
                        lambda i: F.substring(padded, i, F.lit(ORDER)))
 
 
+def _to_join(table: DataFrame) -> DataFrame:
+    """A written table, marked to be sent to every task if it is small enough for that."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
 def train_models(urls: DataFrame) -> list[DataFrame]:
     """Log ratios of the accepted over the rejected model, for n-grams of 1 .. ORDER characters.
 
@@ -86,31 +92,33 @@ def train_models(urls: DataFrame) -> list[DataFrame]:
         context = F.substring("gram", 1, length - 1).alias("context")
         totals = grams.groupBy(context).agg(F.sum("allow").alias("all_allow"),
                                             F.sum("block").alias("all_block"))
-        grams = grams.withColumn("context", context).join(F.broadcast(totals), "context")
+        grams = grams.withColumn("context", context).join(totals, "context")
         if models:
             shorter = models[-1].select(F.col("gram").alias("shorter"), F.col("p_allow").alias("q_allow"),
                                         F.col("p_block").alias("q_block"))
             grams = (grams.withColumn("shorter", F.substring("gram", 2, length - 1))
-                     .join(F.broadcast(shorter), "shorter"))
+                     .join(_to_join(shorter), "shorter"))
         else:
             grams = grams.withColumns({f"q_{v}": F.lit(1.0 / ALPHABET) for v in ("allow", "block")})
         chance = {v: (F.col(v) + SMOOTHING * F.col(f"q_{v}")) / (F.col(f"all_{v}") + SMOOTHING)
                   for v in ("allow", "block")}
-        models.append(grams.select("gram", chance["allow"].alias("p_allow"),
-                                   chance["block"].alias("p_block"),
-                                   F.log(chance["allow"] / chance["block"]).alias(f"ratio_{length}")))
+        models.append(materialize(grams.select(
+            "gram", chance["allow"].alias("p_allow"), chance["block"].alias("p_block"),
+            F.log(chance["allow"] / chance["block"]).alias(f"ratio_{length}")), "url-model"))
     return models
 
 
 def score_urls(urls: DataFrame, models: list[DataFrame]) -> DataFrame:
     """(url, score): the mean log ratio over a URL's characters, each by its longest known n-gram."""
     grams = urls.select("url", F.explode(_ngrams(F.col("url"))).alias("whole"))
+    different = grams.select("whole").distinct()
     for length, model in enumerate(models, start=1):
         known = model.select(F.col("gram").alias(f"gram_{length}"), f"ratio_{length}")
-        grams = (grams.withColumn(f"gram_{length}", F.substring("whole", ORDER + 1 - length, length))
-                 .join(F.broadcast(known), f"gram_{length}", "left"))
+        different = (different.withColumn(f"gram_{length}", F.substring("whole", ORDER + 1 - length, length))
+                     .join(_to_join(known), f"gram_{length}", "left"))
     ratio = F.coalesce(*(F.col(f"ratio_{n}") for n in range(ORDER, 0, -1)), F.lit(0.0))
-    return grams.groupBy("url").agg(F.avg(ratio).alias("score"))
+    judged = materialize(different.select("whole", ratio.alias("ratio")), "url-ngram-ratios")
+    return grams.join(_to_join(judged), "whole").groupBy("url").agg(F.avg("ratio").alias("score"))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:

@@ -160,6 +160,17 @@ def test_url_rules_and_model(spark):
     assert {(r["host"], r["path"]) for r in rows if r["row"]["url"] == urls[3]} == {("x.org", "/en/4")}
 
 
+def test_url_model_knows_long_contexts(spark, monkeypatch):
+    # Both endings consist of the same three-letter pieces.
+    good, bad = "--xabcy--zabcw--", "--xabcw--zabcy--"
+    urls = [f"http://example.net/en/{good}", f"http://example.net/de/{bad}", f"http://h.info/{good}", f"http://h.info/{bad}"]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    sent = {r["row"]["url"]: r["score"] for r in url_filter.filter_urls(frame).collect()}
+    assert sent[urls[2]] > sent[urls[3]] + 0.01
+    monkeypatch.setattr(url_filter, "SENT_ROWS", 0)
+    assert {r["row"]["url"]: r["score"] for r in url_filter.filter_urls(frame).collect()} == pytest.approx(sent)
+
+
 def test_license_rules_follow_the_order_of_sentences(spark):
     bsd = [license_scan.SENTENCES[k] for k in ("bsd-allowed", "bsd-source", "bsd-binary", "bsd-endorse")]
     texts = ["\n".join(bsd), " ".join(bsd[:3]), " ".join(reversed(bsd)), "Title\nReleased under the MIT License.", None, ""]
