@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlytics.llm import byte_pairs, mixing, quality, secret_scan, simhash
-from songlytics.llm.tables import materialize, read_table
-from songlytics.session import scratch_path
+from songlytics.llm.tables import read_table
+from songlytics.session import materialize, scratch_path
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
