@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlytics.llm.tables import read_table
+from songlytics.llm.tables import read_table, whole_row
 
 #: Sentences of licence notices and texts, by identifier.
 SENTENCES = {
@@ -132,7 +132,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``row`` holds the input's columns.  A null or empty text has neither.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"),
+    rows = docs.select(whole_row(docs),
                        sentence_ids(F.coalesce(F.col(text), F.lit(""))).alias("sentence_ids"))
     return rows.withColumn("licenses", F.when(F.size("sentence_ids") == 0, F.array().cast("array<string>"))
                            .otherwise(matching_licenses(F.col("sentence_ids"))))

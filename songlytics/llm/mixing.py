@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from songlytics.llm.tables import fresh_name, read_table, word_count
+from songlytics.llm.tables import fresh_name, read_table, word_count, whole_row
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: The mix's size over that of all documents.
@@ -89,7 +89,7 @@ def split_blocks(quotas: np.ndarray, shards: int, seed: int = SEED) -> np.ndarra
 def _dealt(docs: DataFrame, text: str, source: str, seed: int) -> DataFrame:
     """Every row as a struct, with its source, size, block and key within the block."""
     content = F.xxhash64(F.lit(seed), *(F.col(c) for c in ("doc_id", text) if c in docs.columns))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"),
+    rows = docs.select(whole_row(docs), F.col(source).alias("source"),
                        word_count(F.col(text)).alias("size"), content.alias("key"))
     return rows.withColumn("block", F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(BLOCKS)).cast("int"))
 

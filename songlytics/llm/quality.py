@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from songlytics.llm.tables import read_table
+from songlytics.llm.tables import read_table, whole_row
 
 #: Bits of an n-gram's hash, at least.  There are always 256 hashes or more for every
 #: character of the corpus, so that hardly any two n-grams share one.
@@ -196,7 +196,7 @@ def judge_against_labels(docs: DataFrame, labels: DataFrame, min_log_ratio: floa
         return F.pmod(key, F.lit(chunks)).cast("int").alias("chunk")
 
     hashed = F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("doc_id").cast("string")))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), hashed.alias("id"),
+    rows = docs.select(whole_row(docs), hashed.alias("id"),
                        dealt(F.coalesce(hashed, F.xxhash64("text"))))
     packed = rows.mapInArrow(_pack_rows, "chunk int, docs binary")
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(hashed.alias("id"), dealt(hashed)).distinct()

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlytics.llm.tables import read_table
+from songlytics.llm.tables import read_table, whole_row
 from songlytics.session import scratch_path
 
 
@@ -114,7 +114,7 @@ def scan_with_ledger(docs: DataFrame, ledger: str, text: str = "text",
     found = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
              .where((F.col("rules_version") == rules_version) & (F.size("spans") > 0))
              .select("blob", "spans").dropDuplicates(["blob"]))
-    rows = docs.select(F.struct(*(carry or docs.columns)).alias("row"), F.sha2(body, 256).alias("blob"))
+    rows = docs.select(whole_row(docs, carry), F.sha2(body, 256).alias("blob"))
     return (rows.join(found, "blob", "left")
             .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))))
 

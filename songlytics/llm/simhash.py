@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from songlytics.llm.tables import materialize, read_table
+from songlytics.llm.tables import read_table, whole_row
 from songlytics.operators.graph import connected_components
+from songlytics.session import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -212,7 +213,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", **options) -> Data
     first = _grouped_rows(docs, doc_id, **options).groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")).alias("first"))
     first = first.select(F.col("first.doc_id").alias("first_id"), F.col("first.fingerprint").alias("first_print"))
-    rows = with_fingerprints(docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"),
+    rows = with_fingerprints(docs.select(whole_row(docs), F.col(doc_id).alias("id"),
                                          F.col(options.get("text", "text")).alias("text")))
     return (rows.select("row", "id", "fingerprint")
             .join(first, F.expr("id <=> first_id AND fingerprint = first_print"), "left_semi")

@@ -7,9 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlytics.session import scratch_path
-
-#: A word is a run of anything but the six ASCII white-space characters.
+#: The six ASCII white-space characters; a word is a run of anything else.
+SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -23,15 +22,9 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the cluster's shared scratch folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs only the step that was running.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def whole_row(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """All columns of a table, or those named, as the struct ``row``; any names will do."""
+    return F.struct(*("`" + name.replace("`", "``") + "`" for name in columns or df.columns)).alias("row")
 
 
 def fresh_name(taken: list[str], stem: str) -> str:

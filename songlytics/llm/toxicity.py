@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from songlytics.llm.tables import read_table
+from songlytics.llm.tables import read_table, whole_row
 
 #: Labelled documents that voters' words are taken from and the classifier is fitted on, at most.
 MAX_TRAINING_DOCUMENTS = 10_000
@@ -220,7 +220,7 @@ def score_texts(docs: DataFrame, weights: dict[str, float], offset: float, text:
         sums = bodies.map(lambda body: sum(weights[t] for t in sorted(terms_of(body, known))))
         return 1 / (1 + np.exp(-(sums.astype("float64") + offset).clip(-30, 30)))
 
-    return (docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    return (docs.select(whole_row(docs), F.coalesce(F.col(text), F.lit("")).alias("body"))
             .select("row", score("body").alias("score")))
 
 

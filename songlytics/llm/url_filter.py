@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlytics.llm.tables import materialize, read_table
+from songlytics.llm.tables import read_table, whole_row
+from songlytics.session import materialize
 
 #: (host, path, verdict); a rule fits its host, all subdomains, and paths that start like its own.
 RULES = (
@@ -151,7 +152,7 @@ def filter_urls(pages: DataFrame, url: str = "url", carry: list[str] | None = No
     models = train_models(distinct.where("verdict IS NOT NULL"))
     scored = materialize(distinct.join(score_urls(distinct, models), "url"), "url-scores")
     threshold = calibrated_threshold(scored)
-    rows = (pages.select(F.struct(*(carry or pages.columns)).alias("row"), body.alias("url"))
+    rows = (pages.select(whole_row(pages, carry), body.alias("url"))
             .join(scored.select("url", "score"), "url", "left")
             .withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
             .withColumn("fitting", rule))
