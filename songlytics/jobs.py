@@ -13,10 +13,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songlytics.plans import approx, catalog, delivery, genres, profiles, similar, text
+from songlytics.plans import approx, catalog, delivery, genres, profiles, similar, sound, text, tracks
 from songlytics.session import scratch_path
 from songlytics.sinks import ingest, report
 from songlytics.sinks import text as sinks
+from songlytics.sinks.runs import replace_table
 from songlytics.sources.lines import read_line_table
 from songlytics.sources.songs import read_song_info
 from songlytics.sources.terms import (read_artist_terms,
@@ -225,6 +226,29 @@ def terms_without_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genres.terms_without_songs(songs(spark, tables_dir), terms(spark, tables_dir))
 
 
+def artist_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per artist: its song rows and its terms, which are its weight in the genre ranking."""
+    return genres.artist_genre_profile(songs(spark, tables_dir), terms(spark, tables_dir))
+
+
+# Tracks and sound.
+
+def latest_tracks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the song table with one row per track, from its latest delivery, and return it."""
+    return replace_table(tracks.latest_tracks(line_table(spark, tables_dir, SONG_LINES)),
+                         out_dir or scratch_path(spark, "latest_tracks"))
+
+
+def missing_song_hotness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated hotness of the songs delivered without a usable value."""
+    return tracks.missing_song_hotness(line_table(spark, tables_dir, SONG_LINES))
+
+
+def song_sound_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """All songs in ``k`` clusters by length, loudness and tempo."""
+    return sound.song_sound_clusters(songs(spark, tables_dir), k)
+
+
 # Profiles.
 
 def artist_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,6 +325,16 @@ def similar_artist_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.similar_artist_groups(similar_artists(spark, tables_dir))
 
 
+def similar_artist_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence score of every artist in the similar-artist graph."""
+    return similar.similar_artist_influence(similar_artists(spark, tables_dir))
+
+
+def similar_artist_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per artist: the artists most often listed by those it lists, which its list lacks."""
+    return similar.similar_artist_suggestions(similar_artists(spark, tables_dir), k)
+
+
 def similar_artist_genre_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per similar-artist pair: genre terms of each side and how many they share."""
     return similar.similar_artist_genre_overlap(similar_artists(spark, tables_dir),

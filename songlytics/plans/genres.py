@@ -90,6 +90,21 @@ def terms_without_songs(songs: DataFrame, terms: DataFrame) -> DataFrame:
     return n_terms.join(songs.select("artist_id").distinct(), "artist_id", "left_anti")
 
 
+def artist_genre_profile(songs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per artist id of either table: its song rows and its terms, the most repeated first.
+
+    Both sides are reduced to one row per artist, or per artist and term, before
+    they meet.
+    """
+    tags = joins.term_multiplicity(terms).groupBy("artist_id").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("n_term_rows")).alias("order"), "term"))).alias("tags"))
+    profile = count_by(songs, "artist_id", alias="n").join(tags, "artist_id", "full_outer")
+    ranked = F.transform("tags", lambda tag: F.struct(tag["term"].alias("term"), (-tag["order"]).alias("n_rows")))
+    none = F.array().cast("array<struct<term: string, n_rows: bigint>>")
+    return profile.select("artist_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_song_rows"),
+                          F.coalesce(ranked, none).alias("terms"))
+
+
 _BOTH = f"WITH songs AS ({SONG_ROWS_SQL}), terms AS ({ARTIST_TERMS_SQL}) "
 
 GENRE_HOTNESS_SQL = _BOTH + (
@@ -117,3 +132,9 @@ TERM_CASE_VARIANTS_SQL = f"WITH terms AS ({ARTIST_TERMS_SQL}) " + (
     "list_sort(list(DISTINCT term)) AS spellings, count(*) AS n_rows, "
     "count(DISTINCT artist_id) AS n_artists FROM terms GROUP BY 1 "
     "HAVING count(DISTINCT term) >= 2")
+ARTIST_GENRE_PROFILE_SQL = _BOTH + (
+    ", n_songs AS (SELECT artist_id, count(*) AS n FROM songs GROUP BY 1), tags AS ("
+    "SELECT artist_id, list({'term': term, 'n_rows': n} ORDER BY n DESC, term) AS terms FROM ("
+    "SELECT artist_id, term, count(*) AS n FROM terms GROUP BY 1, 2) GROUP BY 1) "
+    "SELECT artist_id, coalesce(n, 0) AS n_song_rows, coalesce(terms, []) AS terms "
+    "FROM n_songs FULL OUTER JOIN tags USING (artist_id)")

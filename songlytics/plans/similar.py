@@ -1,11 +1,14 @@
-"""Similar-artist graph questions: degrees and connected groups."""
+"""Similar-artist graph questions: degrees, groups, influence and suggestions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlytics.operators.graph import connected_components
+from songlytics.operators.graph import connected_components, influence_scores
+from songlytics.operators.ranking import top_k_per_group
+from songlytics.operators.skew import MIN_ROWS, spread_join
+from songlytics.session import materialize
 from songlytics.sources.terms import ARTIST_TERMS_SQL, SIMILAR_ARTISTS_SQL
 
 
@@ -67,6 +70,29 @@ def similar_artist_genre_overlap(similar: DataFrame, terms: DataFrame) -> DataFr
                     F.coalesce("n_shared_terms", F.lit(0)).cast("long").alias("n_shared_terms")))
 
 
+def similar_artist_influence(similar: DataFrame) -> DataFrame:
+    """Score of every paired id: being listed by influential artists counts for more."""
+    scores = influence_scores(similar_pairs(similar), "artist_id", "similar_artist_id")
+    return scores.select(F.col("node").alias("artist_id"), "score")
+
+
+def similar_artist_suggestions(similar: DataFrame, k: int = 5, min_rows: int = MIN_ROWS) -> DataFrame:
+    """For each artist, the ``k`` ids most often listed by the artists it lists, without its own list.
+
+    An artist that very many list would have all paths through it in one task; its
+    rows are split (``min_rows`` is the least number of rows for that).
+    """
+    pairs = materialize(similar_pairs(similar), "similar-pairs")
+    listed = pairs.select("artist_id", F.col("similar_artist_id").alias("via"))
+    further = pairs.select(F.col("artist_id").alias("via"), F.col("similar_artist_id").alias("suggested_artist_id"))
+    candidates = (spread_join(listed, further, "via", min_rows).where("artist_id != suggested_artist_id")
+                  .groupBy("artist_id", "suggested_artist_id").agg(F.count(F.lit(1)).alias("n_via")))
+    known = pairs.withColumnRenamed("similar_artist_id", "suggested_artist_id")
+    unknown = candidates.join(known, ["artist_id", "suggested_artist_id"], "left_anti")
+    ranked = top_k_per_group(unknown, ["artist_id"], [F.desc("n_via"), "suggested_artist_id"], k)
+    return ranked.select("artist_id", F.col("rank").cast("int").alias("rank"), "suggested_artist_id", "n_via")
+
+
 _PAIR_VIEWS = (f"similar_rows AS ({SIMILAR_ARTISTS_SQL}), pairs AS (SELECT DISTINCT artist_id, "
           "similar_artist_id FROM similar_rows WHERE artist_id <> '' AND similar_artist_id <> '' "
           "AND artist_id <> similar_artist_id) ")
@@ -92,3 +118,10 @@ SIMILAR_ARTIST_GENRE_OVERLAP_SQL = (
     "(SELECT count(*) FROM tags t WHERE t.artist_id = p.similar_artist_id) AS n_similar_terms, "
     "(SELECT count(*) FROM tags a JOIN tags b USING (term) WHERE a.artist_id = p.artist_id "
     "AND b.artist_id = p.similar_artist_id) AS n_shared_terms FROM pairs p")
+SIMILAR_ARTIST_SUGGESTIONS_SQL = "WITH " + _PAIR_VIEWS + (
+    "SELECT artist_id, CAST(rank AS INTEGER) AS rank, suggested_artist_id, n_via FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY n_via DESC, suggested_artist_id) AS rank FROM ("
+    "SELECT a.artist_id, b.similar_artist_id AS suggested_artist_id, count(*) AS n_via "
+    "FROM pairs a JOIN pairs b ON b.artist_id = a.similar_artist_id "
+    "WHERE a.artist_id <> b.similar_artist_id AND NOT EXISTS (SELECT 1 FROM pairs p WHERE "
+    "p.artist_id = a.artist_id AND p.similar_artist_id = b.similar_artist_id) GROUP BY 1, 2)) WHERE rank <= 5")

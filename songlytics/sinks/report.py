@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from songlytics.plans import catalog, genres
 from songlytics.session import scratch_path
-from songlytics.sinks.text import count_lines, new_run_folder, ranking_lines
+from songlytics.sinks.runs import replace_output
+from songlytics.sinks.text import count_lines, ranking_lines
 from songlytics.sources.lines import read_delivered_files
 from songlytics.sources.songs import read_song_info
 from songlytics.sources.terms import read_artist_terms
@@ -40,12 +41,11 @@ def catalog_report(song_lines: DataFrame, term_lines: DataFrame, out_dir: str) -
     """Answer the eleven catalog questions and write one output per question.
 
     All eleven outputs are written by one job, each question's lines by one
-    task into its own ``question=<n>`` folder.  Returns every written line as
+    task into its own ``question=<n>`` folder, in place of an earlier report.  Returns every written line as
     (question, line_no, line), read back from the new run folder under
     ``out_dir``.
     """
     spark = song_lines.sparkSession
-    run = new_run_folder(out_dir)
     parsed = scratch_path(spark, "catalog-report")
     songs_path, terms_path = os.path.join(parsed, "songs"), os.path.join(parsed, "terms")
     read_song_info(song_lines).write.parquet(songs_path)
@@ -59,10 +59,9 @@ def catalog_report(song_lines: DataFrame, term_lines: DataFrame, out_dir: str) -
     lines = outputs[0]
     for part in outputs[1:]:
         lines = lines.unionByName(part)
-    (lines.repartition(len(outputs), "question")
-     .sortWithinPartitions("question", "line_no")
-     .select("question", "line")
-     .write.mode("append").partitionBy("question").text(run))
+    lines = (lines.repartition(len(outputs), "question").sortWithinPartitions("question", "line_no")
+             .select("question", "line"))
+    run = replace_output(spark, out_dir, lambda path: lines.write.partitionBy("question").text(path))
     return read_report(spark, run)
 
 

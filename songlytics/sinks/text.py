@@ -1,27 +1,19 @@
 """Text outputs: rankings as comma-separated lines, counts as ``label: value``.
 
-Outputs are versioned instead of overwritten: each run writes a new
-``run=<id>`` folder under the output folder (ids sort by start time), and
-readers take the latest run.  A new run therefore replaces what readers see
-without deleting earlier output, and a run that dies half-way never leaves a
-mix of old and new files behind.
+A new run replaces the output of earlier ones (``sinks.runs``).
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from songlytics.functions.formatting import quoted, with_formatted_columns
 from songlytics.functions.text import NON_LABEL_PATTERN
-from songlytics.session import new_run_id
+from songlytics.sinks.runs import replace_output
 from songlytics.sources.lines import read_delivered_files
 
-RUN_PREFIX = "run="
-
 
 def ranking_lines(ranking: DataFrame) -> DataFrame:
     """(line_no, line) for a ranking: the column names, then one line per row.
@@ -72,32 +64,11 @@ def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_delivered_files(spark, path).select("line_no", "line")
 
 
-def new_run_folder(out_dir: str) -> str:
-    """A fresh run folder under ``out_dir``."""
-    return os.path.join(out_dir, RUN_PREFIX + new_run_id())
-
-
-def latest_run_folder(spark: SparkSession, out_dir: str) -> str | None:
-    """The newest ``run=<id>`` folder under ``out_dir``, or None."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    runs = sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path)
-                  if s.isDirectory() and s.getPath().getName().startswith(RUN_PREFIX))
-    return os.path.join(out_dir, runs[-1]) if runs else None
-
-
 def write_ranking(ranking: DataFrame, out_dir: str) -> str:
-    """Write a sorted ranking as a new run under ``out_dir``; returns the run folder."""
-    run = new_run_folder(out_dir)
-    write_lines(ranking_lines(ranking), run)
-    return run
+    """Write a sorted ranking to ``out_dir`` in place of an earlier one; returns the run folder."""
+    return replace_output(ranking.sparkSession, out_dir, lambda path: write_lines(ranking_lines(ranking), path))
 
 
 def write_counts(counts: DataFrame, out_dir: str) -> str:
-    """Write a one-row count table as ``name: value`` lines; returns the run folder."""
-    run = new_run_folder(out_dir)
-    write_lines(count_lines(counts), run)
-    return run
+    """Write a one-row count table as ``name: value`` lines, likewise; returns the run folder."""
+    return replace_output(counts.sparkSession, out_dir, lambda path: write_lines(count_lines(counts), path))

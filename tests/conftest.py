@@ -59,6 +59,8 @@ def duck(tables_dir: str):
 def _norm(value):
     if isinstance(value, float):
         return value
+    if isinstance(value, dict):  # how DuckDB returns a struct
+        value = tuple(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value

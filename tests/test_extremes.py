@@ -25,6 +25,17 @@ def test_genre_means_hold_over_the_whole_range_of_floats(spark):
         assert abs(means[term] - mean) <= 1e-9 * abs(mean), (term, means[term])
 
 
+def test_genre_means_hold_for_very_many_artists(spark):
+    # Invented artists, many to a term, at the ends of the range.
+    artists = spark.range(101_000).selectExpr(
+        "concat('A', id) AS artist_id", "IF(id < 100000, 0.0009D, 9e33D) AS artist_hotness", "IF(id < 100000, 'low', 'high') AS term")
+    twin = artists.withColumn("term", F.concat("term", F.lit("-twin"))).repartition(7)
+    terms = artists.unionByName(twin).select("artist_id", "term")
+    means = {r["term"]: r["avg_hotness"] for r in genre_hotness(artists, terms).collect()}
+    assert abs(means["low"] / 0.0009 - 1) < 1e-9 and abs(means["high"] / 9e33 - 1) < 1e-9
+    assert means["low"] == means["low-twin"] and means["high"] == means["high-twin"]
+
+
 def test_the_empty_song_id_counts_in_the_estimate(spark):
     songs = spark.createDataFrame([("a", "", "x"), ("b", "", "y")], "artist_id string, song_id string, album string")
     assert approx_catalog_counts(songs).first()["n_songs"] == 1

@@ -3,7 +3,7 @@
 import pytest
 
 from songlytics import jobs
-from songlytics.plans import catalog, delivery, genres, profiles, similar, text
+from songlytics.plans import catalog, delivery, genres, profiles, similar, text, tracks
 from songlytics.sources.songs import SONG_ROWS_SQL
 from songlytics.sources.terms import ARTIST_TERMS_SQL, SIMILAR_ARTISTS_SQL
 from tests.conftest import assert_rows_match, duck
@@ -61,6 +61,10 @@ CASES = {
     "similar_artist_groups": (jobs.similar_artist_groups, similar.SIMILAR_ARTIST_GROUPS_SQL, False),
     "similar_artist_genre_overlap": (jobs.similar_artist_genre_overlap,
                                      similar.SIMILAR_ARTIST_GENRE_OVERLAP_SQL, False),
+    "similar_artist_suggestions": (jobs.similar_artist_suggestions, similar.SIMILAR_ARTIST_SUGGESTIONS_SQL,
+                                   False),
+    "artist_genre_profile": (jobs.artist_genre_profile, genres.ARTIST_GENRE_PROFILE_SQL, False),
+    "latest_tracks": (jobs.latest_tracks, tracks.LATEST_TRACKS_SQL, False),
 }
 
 

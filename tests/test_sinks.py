@@ -12,6 +12,7 @@ from songlytics.functions.formatting import with_formatted_columns
 from songlytics.functions.text import sanitize_label
 from songlytics.plans import catalog
 from songlytics.sinks import text as sinks
+from songlytics.sinks.runs import latest_run_folder
 from songlytics.sinks.report import catalog_report
 
 
@@ -48,7 +49,7 @@ def test_ranking_round_trip_and_run_versions(spark, sf0001, tmp_path):
     out = str(tmp_path / "loudest")
     first = sinks.write_ranking(ranking, out)
     second = sinks.write_ranking(ranking, out)
-    assert first != second and sinks.latest_run_folder(spark, out) == second
+    assert first != second and latest_run_folder(spark, out) == second
     lines = sinks.read_written_lines(spark, second).orderBy("line_no").collect()
     assert lines[0]["line"] == "title,song_id,loudness"
     assert [r["line_no"] for r in lines] == list(range(1, len(expected) + 2))
