@@ -13,15 +13,15 @@ State lives in the state store; use the RocksDB provider for large key sets.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songlytics.functions.text import STOP_WORDS, title_word_rows
-from songlytics.operators.joins import artist_hotness_totals, genre_hotness_from_totals
+from songlytics.operators.joins import genre_band_sums, genre_means
 from songlytics.plans.catalog import KEY_CONFIDENCE_THRESHOLD
+from songlytics.session import materialize
 from songlytics.sources.songs import read_song_info
 from songlytics.streaming.ingest import AVAILABLE_NOW
 from songlytics.streaming.sources import line_stream
@@ -57,14 +57,15 @@ def key_count_updates(songs: DataFrame, threshold: float = KEY_CONFIDENCE_THRESH
             .groupBy("song_key").agg(F.count(F.lit(1)).alias("n")))
 
 
-def artist_hotness_updates(songs: DataFrame) -> DataFrame:
-    """(artist_id, hotness_sum, n_rows): per-artist totals over all rows so far.
+def genre_sum_updates(songs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, band, scaled, n_pairs): sums that genre means are made of.
 
-    Genre means are derived from these totals after each file: the state holds one
-    row per artist, a prolific artist is combined map-side in every task, and
-    no streamed row is joined to the term table.
+    A song row counts as an artist's total of one row.  The state holds a row per
+    term, so a file changes the terms of its own artists and no others.
     """
-    return artist_hotness_totals(songs)
+    rows = songs.select("artist_id", F.col("artist_hotness").cast("double").alias("hotness_sum"),
+                        F.lit(1).cast("long").alias("n_rows"))
+    return genre_band_sums(rows, terms)
 
 
 def title_word_updates(songs: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
@@ -94,9 +95,6 @@ CATALOG_COUNTS = ("n_artists", "n_songs", "n_albums")
 
 SNAPSHOT_FOLDER = "_snapshots"
 
-# Answers derived from the full current state, one folder per batch.
-ANSWER_FOLDER = "_answers"
-
 # Batches between snapshots of the full current state.
 SNAPSHOT_EVERY = 50
 
@@ -160,14 +158,12 @@ def read_current(spark: SparkSession, out_dir: str, keys: list[str],
 
 def start_update_sink(updates: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str],
                       trigger: dict | None = None,
-                      snapshot_every: int = SNAPSHOT_EVERY,
-                      answer: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                      snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Write each micro-batch's updated rows to ``out_dir/batch_id=<n>``.
 
     Every ``snapshot_every`` batches the full current state is also written
-    to ``out_dir/_snapshots/upto=<n>``.  With ``answer``, what it makes of the
-    current state is written to ``out_dir/_answers/batch_id=<n>`` after every
-    batch.  A replayed batch rewrites only the folders of its own batch id.
+    to ``out_dir/_snapshots/upto=<n>``.  A replayed batch rewrites only the
+    folders of its own batch id.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite")
@@ -176,10 +172,6 @@ def start_update_sink(updates: DataFrame, out_dir: str, checkpoint_dir: str, key
             current = read_current(batch.sparkSession, out_dir, keys, upto=batch_id)
             (current.write.mode("overwrite")
              .parquet(os.path.join(out_dir, SNAPSHOT_FOLDER, f"upto={batch_id}")))
-        if answer:
-            current = read_current(batch.sparkSession, out_dir, keys, upto=batch_id)
-            (answer(current).write.mode("overwrite")
-             .parquet(os.path.join(out_dir, ANSWER_FOLDER, f"batch_id={batch_id}")))
 
     return (updates.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
@@ -244,18 +236,14 @@ def streaming_genre_hotness(spark: SparkSession, landing_dir: str, terms: DataFr
                             snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Mean artist hotness and pair count per term, updated per landed file.
 
-    The stream keeps per-artist totals.  After each file the means are made from
-    them and the term table, as in the batch job, and written to
-    ``out_dir/_answers/batch_id=<n>``.
+    After each file the new sums of the terms that it touched are written, as with the
+    other aggregates; a term's mean is made from its current ones.  ``terms`` is read
+    once, when the stream starts.
     """
-    def means(totals: DataFrame) -> DataFrame:
-        return genre_hotness_from_totals(totals, terms)
-
-    updates = artist_hotness_updates(_songs(spark, landing_dir))
-    start_update_sink(updates, out_dir, checkpoint_dir, ["artist_id"],
-                      snapshot_every=snapshot_every, answer=means).awaitTermination()
-    current = _latest_batch(spark, os.path.join(out_dir, ANSWER_FOLDER))
-    return means(spark.createDataFrame([], updates.schema)) if current is None else current
+    tags = materialize(terms.select("artist_id", "term"), "stream-terms")
+    current = run_updates(genre_sum_updates(_songs(spark, landing_dir), tags), out_dir, checkpoint_dir,
+                          ["term", "band"], snapshot_every)
+    return genre_means(current)
 
 
 def streaming_title_word_counts(spark: SparkSession, landing_dir: str, out_dir: str,

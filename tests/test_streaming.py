@@ -3,7 +3,10 @@
 import datetime
 import os
 
+import pytest
+
 from songlytics import streaming
+from songlytics.operators.joins import genre_means
 from songlytics.sources.lines import LINE_SCHEMA
 
 HEADER = ";".join(f"h{i}" for i in range(26))
@@ -64,5 +67,24 @@ def test_stored_answers_are_right_after_every_file(spark, tmp_path):
 
     stored = spark.read.parquet(counts_dir).orderBy("batch_id").collect()
     assert [tuple(r)[:3] for r in stored] == [(1, 2, 1), (1, 4, 1), (1, 4, 1)]
-    stored = spark.read.parquet(means_dir + "/_answers/batch_id=*").orderBy("n_pairs").collect()
-    assert [(r["term"], r["n_pairs"]) for r in stored] == [("rock", 2), ("rock", 5), ("rock", 6)]
+    after = [genre_means(streaming.read_current(spark, means_dir, ["term", "band"], upto=b)) for b in range(3)]
+    assert [[tuple(r) for r in means.collect()] for means in after] == [
+        [("rock", 0.0, 2)], [("rock", 0.0, 5)], [("rock", 0.0, 6)]]
+
+
+def test_a_file_updates_only_the_genres_of_its_own_artists(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "means")
+
+    def line(artist: str, hotness: str) -> str:  # an invented song line
+        fields = ["x"] * 26
+        fields[16], fields[20] = artist, hotness
+        return ";".join(fields)
+
+    land(spark, landing, "1.csv", [HEADER, line("a", "0.5"), line("a", "1"), line("b", "2"), line("a", "9e33")], 1)
+    land(spark, landing, "2.csv", [HEADER, line("b", "4"), line("c", "1")], 2)
+    terms = spark.createDataFrame([("a", "rock"), ("a", "rock"), ("b", "pop"), ("a", "pop")],
+                                  "artist_id string, term string")
+    means = streaming.streaming_genre_hotness(spark, landing + "/*", terms, out, str(tmp_path / "ckpt"))
+    got = {r["term"]: (r["avg_hotness"], r["n_pairs"]) for r in means.collect()}
+    assert got == {"rock": (pytest.approx(3e33), 6), "pop": (pytest.approx(1.8e33), 5)}
+    assert {r["term"] for r in spark.read.parquet(out + "/batch_id=1").collect()} == {"pop"}
