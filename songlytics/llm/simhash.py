@@ -8,9 +8,12 @@ exactly four bits away, at most five.  Two segments that differ in one bit then
 always share a codeword: the one that either of them decodes to.
 
 Four differing bits over three segments leave one segment equal, or two segments
-with exactly one differing bit each.  So the keys of a fingerprint are its three
-segments as they are, and codewords of two segments together.  Fingerprints that
-share a key are compared.
+with exactly one differing bit each.  So a fingerprint is looked up by each of its
+segments as it is, and by codewords of two segments together.  That alone would bring
+many unrelated fingerprints together, so some of the other bits join the key: up to
+four differing bits leave one of five blocks equal, and the two that are left for the
+third segment in the second case leave one of three.  Fingerprints that share a key
+are compared.
 
 A group of copies can fill a key.  Equal fingerprints are therefore merged first,
 and each key's members are compared with one of them, its leader; only members
@@ -98,21 +101,33 @@ def near_codewords(segments: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     return np.where(errors < 0, -1, (segments[:, None] ^ errors) >> 11)
 
 
+def _bits(values: np.ndarray, at: int, width: int) -> np.ndarray:
+    return (values.astype(np.uint64) >> np.uint64(at) & np.uint64((1 << width) - 1)).astype(np.int64)
+
+
 def search_keys(prints: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, key) pairs: fingerprints within ``MAX_DISTANCE`` bits always share a key."""
-    parts = [(prints >> np.uint64(at) & np.uint64((1 << width) - 1)).astype(np.int64)
-             for at, width in SEGMENTS]
+    parts = [_bits(prints, at, width) for at, width in SEGMENTS]
     rows, keys = [], []
+
+    def add(table: int, which: np.ndarray, found: np.ndarray, others: np.ndarray, width: int, blocks: int) -> None:
+        """Each key once for every block of the other bits, which are ``width`` wide."""
+        edges = [width * i // blocks for i in range(blocks + 1)]
+        for block, (low, high) in enumerate(zip(edges, edges[1:])):
+            rows.append(which)
+            keys.append((8 * table + block << 40) + (found << 10) + _bits(others, low, high - low))
+
+    widths = [width for _, width in SEGMENTS]
     for table, part in enumerate(parts):
-        rows.append(np.arange(len(prints)))
-        keys.append((table << 32) + part)
+        a, b = (i for i in range(3) if i != table)
+        add(table, np.arange(len(prints)), part, parts[a] + (parts[b] << widths[a]), widths[a] + widths[b], 5)
     words = [near_codewords(part, patterns) for part in parts]
     for table, (a, b) in enumerate(combinations(range(3), 2), start=3):
+        third = 3 - a - b
         # One segment's own codeword with each near one of the other covers both directions.
         for i, j in [(0, j) for j in range(6)] + [(i, 0) for i in range(1, 6)]:
             both = np.flatnonzero((words[a][:, i] >= 0) & (words[b][:, j] >= 0))
-            rows.append(both)
-            keys.append((table << 32) + (words[a][both, i] << 12) + words[b][both, j])
+            add(table, both, (words[a][both, i] << 12) + words[b][both, j], parts[third][both], widths[third], 3)
     return np.concatenate(rows), np.concatenate(keys)
 
 
