@@ -38,10 +38,12 @@ STARTS_AT_ONCE = 1 << 19
 #: Starts in a piece, at most.
 PIECE_STARTS = 4096
 
-#: Different pieces of an anchor that one shard takes, about.
-PIECES_PER_SHARD = 8000
-#: Bytes that are sorted together, about.
+#: Bytes of an anchor's different pieces that one shard takes, about.
+ANCHOR_SHARD_BYTES = 5 << 19
+#: Bytes that are sorted together, about, unless one anchor has more.
 SHARD_BYTES = 1 << 20
+#: Rows, and bytes in them, that are handed on together.
+ROWS_AT_ONCE, ROW_BYTES_AT_ONCE = 50_000, 1 << 22
 #: Keys that one task merges, about.
 KEYS_AT_ONCE = 500_000
 
@@ -245,18 +247,19 @@ def repeated_starts(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
              .select("text_hash", F.col("start").alias("low"), F.expr("start + size - 1").alias("high")).distinct())
 
     mixed = (contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"),
+                                            F.sum(F.col("at.size") + min_bytes - 1).alias("n_bytes"),
                                             F.max(F.col("inner") & (F.col("copies") == 1)).alias("inner"))
-             .where("contents > 1 OR inner").select("anchor", "contents"))
-    shards = F.ceil(F.col("contents") / PIECES_PER_SHARD).cast("int")
+             .where("contents > 1 OR inner").select("anchor", "n_bytes"))
+    shards = F.ceil(F.col("n_bytes") / ANCHOR_SHARD_BYTES).cast("int")
     edges = (contents.join(mixed, "anchor").withColumn("shards", shards)
              .select("anchor", "at.*", "copies", "shards", F.pmod("content", "shards").alias("shard")))
     wanted = edges.groupBy("text_hash").agg(
         F.collect_list(F.struct("start", "size", "anchor", "shard", "shards", "copies")).alias("pieces"))
 
-    def fetch(text_hash: int, body: bytes, wanted_pieces: list[dict]) -> list[tuple]:
+    def fetch(text_hash: int, body: bytes, wanted_pieces: list[dict]) -> Iterator[tuple]:
         data = zlib.decompress(body)
-        return [(text_hash, *p.values(), data[p["start"]:p["start"] + p["size"] + min_bytes - 1])
-                for p in wanted_pieces]
+        return ((text_hash, *p.values(), data[p["start"]:p["start"] + p["size"] + min_bytes - 1])
+                for p in wanted_pieces)
 
     one_each = texts.dropDuplicates(["text_hash"])
     schema = ("text_hash long, start long, size int, anchor long, shard int, shards int, copies long, "
@@ -268,12 +271,14 @@ def repeated_starts(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         held = None
         for frame in frames:
             held = frame if held is None else pd.concat([held, frame], ignore_index=True)
-            if len(held) * min_bytes < SHARD_BYTES:
-                continue
-            last = (held["anchor"] == held["anchor"].iloc[-1]) & (held["shard"] == held["shard"].iloc[-1])
-            if not last.all():  # the last anchor may go on in the next batch
-                yield search_shard(held[~last].reset_index(drop=True), min_bytes)
-                held = held[last].reset_index(drop=True)
+            # Cut behind the anchor with which a batch is full; the last one may go on in the next frame.
+            ends = np.flatnonzero((held[["anchor", "shard"]].diff().iloc[1:] != 0).any(axis=1)) + 1
+            sizes, at = np.cumsum(held["body"].map(len).to_numpy()), 0
+            for end in ends:
+                if sizes[end - 1] - (sizes[at - 1] if at else 0) >= SHARD_BYTES:
+                    yield search_shard(held.iloc[at:end].reset_index(drop=True), min_bytes)
+                    at = end
+            held = held.iloc[at:].reset_index(drop=True)
         if held is not None and len(held):
             yield search_shard(held, min_bytes)
 
@@ -286,18 +291,21 @@ def repeated_starts(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return whole.unionByName(found.where("gram IS NULL").drop("gram")).unionByName(across)
 
 
-def _row_by_row(make, columns: list[str], schema: str, size: int = 50_000):
+def _row_by_row(make, columns: list[str], schema: str):
     """For mapInPandas: calls ``make`` with each row's columns and joins the rows it returns."""
     names = [field.split()[0] for field in schema.split(", ")]
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
+        n_bytes = 0
         for frame in frames:
             for values in zip(*(frame[c] for c in columns)):
-                held += make(*values)
-                if len(held) >= size:
-                    yield pd.DataFrame(held, columns=names)
-                    held = []
+                for row in make(*values):
+                    held.append(row)
+                    n_bytes += len(row[-1]) if isinstance(row[-1], bytes) else 0
+                    if len(held) >= ROWS_AT_ONCE or n_bytes >= ROW_BYTES_AT_ONCE:
+                        yield pd.DataFrame(held, columns=names)
+                        held, n_bytes = [], 0
         if held:
             yield pd.DataFrame(held, columns=names)
     return batches

@@ -48,7 +48,7 @@ def test_decoding_gives_the_text_back(docs):
 
 
 def test_repeated_passages_match_brute_force(docs, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "PIECES_PER_SHARD", 2)  # so that shards have to be merged
+    monkeypatch.setattr(repeated_passages, "ANCHOR_SHARD_BYTES", 500)  # so that shards have to be merged
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     counts = Counter(b[i:i + 200] for _, b in rows for i in range(len(b) - 199))
     want = []
