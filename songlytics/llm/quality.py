@@ -121,12 +121,11 @@ def _unpack_rows(part: pa.Table) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(table).read_all() for table in part["docs"].to_pylist())
 
 
-def _chunk_ngrams(docs: pa.Table, bits: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's texts, how many n-grams each has, the different ones, and each one's place there."""
+def _chunk_ngrams(docs: pa.Table, bits: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """A chunk's texts, how many n-grams each has, and the hashes of all of them in a row."""
     texts = [text or "" for text in pc.struct_field(docs["row"], "text").to_pylist()]
     hashes = [ngram_hashes(text, bits) for text in texts]
-    different, places = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
-    return texts, np.array([len(h) for h in hashes], dtype=np.int64), different, places
+    return texts, np.array([len(h) for h in hashes], dtype=np.int64), np.concatenate([np.zeros(0, np.uint64), *hashes])
 
 
 def count_ngrams(rows: DataFrame, trusted: DataFrame, chunks: int, bits: int) -> DataFrame:
@@ -143,11 +142,12 @@ def count_ngrams(rows: DataFrame, trusted: DataFrame, chunks: int, bits: int) ->
                 ("chunk", pa.int32()), ("slice", pa.int32()), ("n_trusted", pa.binary()), ("n_all", pa.binary()),
                 ("all_trusted", pa.int64()), ("all_ngrams", pa.int64()), ("hashes", pa.binary()))})
         docs = _unpack_rows(part)
-        _, lengths, different, places = _chunk_ngrams(docs, bits)
+        _, lengths, hashes = _chunk_ngrams(docs, bits)
         is_trusted = pc.is_in(docs["id"], value_set=good["id"].combine_chunks()).to_numpy()
-        of_trusted = places[np.repeat(is_trusted.astype(bool), lengths)]
-        n_trusted, n_all = (np.bincount(p, minlength=len(different)).astype(np.uint32)
-                            for p in (of_trusted, places))
+        of_trusted, trusted_counts = np.unique(hashes[np.repeat(is_trusted.astype(bool), lengths)], return_counts=True)
+        different, n_all = np.unique(hashes, return_counts=True)
+        n_trusted, n_all = np.zeros(len(different), np.uint32), n_all.astype(np.uint32)
+        n_trusted[np.searchsorted(different, of_trusted)] = trusted_counts
         ends = [(i << bits) // chunks for i in range(1, chunks)]
         cuts = [0, *np.searchsorted(different, np.array(ends, dtype=np.uint64)), len(different)]
         parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
@@ -157,18 +157,20 @@ def count_ngrams(rows: DataFrame, trusted: DataFrame, chunks: int, bits: int) ->
             "n_trusted": pa.array([_pack(n_trusted[p]) for p in parts], pa.binary()),
             "n_all": pa.array([_pack(n_all[p]) for p in parts], pa.binary()),
             # Every slice hears of every chunk, and so knows the corpus's totals.
-            "all_trusted": pa.array([len(of_trusted)] * len(parts), pa.int64()),
-            "all_ngrams": pa.array([len(places)] * len(parts), pa.int64()),
+            "all_trusted": pa.array([int(trusted_counts.sum())] * len(parts), pa.int64()),
+            "all_ngrams": pa.array([len(hashes)] * len(parts), pa.int64()),
             "hashes": pa.array([_pack(np.diff(different[p], prepend=np.uint64(0))) for p in parts], pa.binary())})
 
     def add_up(sent: pa.Table) -> pa.Table:
-        hashes = [np.cumsum(_unpack(h, np.uint64), dtype=np.uint64) for h in sent["hashes"].to_pylist()]
-        different, places = np.unique(np.concatenate(hashes), return_inverse=True)
-        ends, answers = np.cumsum([len(h) for h in hashes])[:-1], {}
+        def hashes() -> Iterator[np.ndarray]:  # a chunk's at a time; unpacking them twice is cheap
+            return (np.cumsum(_unpack(h.as_py(), np.uint64), dtype=np.uint64) for h in sent["hashes"])
+
+        different, answers = np.unique(np.concatenate(list(hashes()))), {}
         for name in ("n_trusted", "n_all"):
-            counts = np.concatenate([_unpack(n, np.uint32) for n in sent[name].to_pylist()])
-            sums = np.bincount(places, counts, len(different)).astype(np.uint64)[places]
-            answers[name] = pa.array([_pack(part) for part in np.split(sums, ends)], pa.binary())
+            sums = np.zeros(len(different), np.uint64)
+            for part, counts in zip(hashes(), sent[name]):
+                sums[np.searchsorted(different, part)] += _unpack(counts.as_py(), np.uint32)
+            answers[name] = pa.array([_pack(sums[np.searchsorted(different, part)]) for part in hashes()], pa.binary())
         totals = {name: pa.array([pc.sum(sent[name]).as_py()] * sent.num_rows, pa.int64())
                   for name in ("all_trusted", "all_ngrams")}
         return pa.table({"chunk": sent["chunk"], "slice": sent["slice"]} | answers | totals)
@@ -203,12 +205,13 @@ def judge_against_labels(docs: DataFrame, labels: DataFrame, min_log_ratio: floa
 
     def judge(part: pa.Table, answers: pa.Table) -> pa.Table:
         docs, answers = _unpack_rows(part), answers.sort_by("slice")
-        texts, lengths, _, places = _chunk_ngrams(docs, bits)
+        texts, lengths, hashes = _chunk_ngrams(docs, bits)
         n_trusted, n_all = (np.concatenate([_unpack(n, np.uint64) for n in answers[name].to_pylist()])
                             for name in ("n_trusted", "n_all"))
         share = answers["all_trusted"][0].as_py() / max(1, answers["all_ngrams"][0].as_py())
-        found = log_ratios(n_trusted, n_all, share)[places]
-        sums = np.bincount(np.repeat(np.arange(len(texts)), lengths), found, len(texts))
+        different, found = np.unique(hashes), log_ratios(n_trusted, n_all, share)
+        sums = np.array([found[np.searchsorted(different, part)].sum()
+                         for part in np.split(hashes, np.cumsum(lengths)[:-1])][:len(texts)])
         measured = np.array([text_measures(text) for text in texts], np.int64).reshape(-1, len(MEASURES))
         return pa.table({"row": docs["row"]} | dict(zip(MEASURES, measured.T.copy()))
                         | {"log_ratio": sums / np.maximum(lengths, 1)})
