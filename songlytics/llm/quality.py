@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from songlytics.llm.tables import read_table, whole_row
+from songlytics.llm.tables import give_back_memory, read_table, whole_row
 
 #: Bits of an n-gram's hash, at least.  There are always 256 hashes or more for every
 #: character of the corpus, so that hardly any two n-grams share one.
@@ -121,11 +121,15 @@ def _unpack_rows(part: pa.Table) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(table).read_all() for table in part["docs"].to_pylist())
 
 
-def _chunk_ngrams(docs: pa.Table, bits: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """A chunk's texts, how many n-grams each has, and the hashes of all of them in a row."""
-    texts = [text or "" for text in pc.struct_field(docs["row"], "text").to_pylist()]
-    hashes = [ngram_hashes(text, bits) for text in texts]
-    return texts, np.array([len(h) for h in hashes], dtype=np.int64), np.concatenate([np.zeros(0, np.uint64), *hashes])
+def _texts(docs: pa.Table) -> Iterator[str]:
+    """A chunk's texts, one at a time."""
+    return (text.as_py() or "" for text in pc.struct_field(docs["row"], "text"))
+
+
+def _chunk_ngrams(docs: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many n-grams each text of a chunk has, and the hashes of all of them in a row."""
+    hashes = [ngram_hashes(text, bits) for text in _texts(docs)]
+    return np.array([len(h) for h in hashes], dtype=np.int64), np.concatenate([np.zeros(0, np.uint64), *hashes])
 
 
 def count_ngrams(rows: DataFrame, trusted: DataFrame, chunks: int, bits: int) -> DataFrame:
@@ -142,7 +146,7 @@ def count_ngrams(rows: DataFrame, trusted: DataFrame, chunks: int, bits: int) ->
                 ("chunk", pa.int32()), ("slice", pa.int32()), ("n_trusted", pa.binary()), ("n_all", pa.binary()),
                 ("all_trusted", pa.int64()), ("all_ngrams", pa.int64()), ("hashes", pa.binary()))})
         docs = _unpack_rows(part)
-        _, lengths, hashes = _chunk_ngrams(docs, bits)
+        lengths, hashes = _chunk_ngrams(docs, bits)
         is_trusted = pc.is_in(docs["id"], value_set=good["id"].combine_chunks()).to_numpy()
         of_trusted, trusted_counts = np.unique(hashes[np.repeat(is_trusted.astype(bool), lengths)], return_counts=True)
         different, n_all = np.unique(hashes, return_counts=True)
@@ -205,14 +209,16 @@ def judge_against_labels(docs: DataFrame, labels: DataFrame, min_log_ratio: floa
 
     def judge(part: pa.Table, answers: pa.Table) -> pa.Table:
         docs, answers = _unpack_rows(part), answers.sort_by("slice")
-        texts, lengths, hashes = _chunk_ngrams(docs, bits)
+        lengths, hashes = _chunk_ngrams(docs, bits)
         n_trusted, n_all = (np.concatenate([_unpack(n, np.uint64) for n in answers[name].to_pylist()])
                             for name in ("n_trusted", "n_all"))
         share = answers["all_trusted"][0].as_py() / max(1, answers["all_ngrams"][0].as_py())
         different, found = np.unique(hashes), log_ratios(n_trusted, n_all, share)
         sums = np.array([found[np.searchsorted(different, part)].sum()
-                         for part in np.split(hashes, np.cumsum(lengths)[:-1])][:len(texts)])
-        measured = np.array([text_measures(text) for text in texts], np.int64).reshape(-1, len(MEASURES))
+                         for part in np.split(hashes, np.cumsum(lengths)[:-1])][:len(lengths)])
+        del hashes, different, found, n_trusted, n_all
+        measured = np.array([text_measures(text) for text in _texts(docs)], np.int64).reshape(-1, len(MEASURES))
+        give_back_memory()
         return pa.table({"row": docs["row"]} | dict(zip(MEASURES, measured.T.copy()))
                         | {"log_ratio": sums / np.maximum(lengths, 1)})
 

@@ -27,12 +27,13 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from songlytics.llm.tables import read_table, whole_row
+from songlytics.llm.tables import give_back_memory, read_table, whole_row
 from songlytics.operators.graph import connected_components
 from songlytics.session import materialize
 
@@ -41,6 +42,8 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 #: Shingles hashed at a time, so that a very long text needs little memory.
 SHINGLES_AT_ONCE = 200_000
+#: Fingerprints whose keys, some hundred each, are made at a time.
+PRINTS_AT_ONCE = 1000
 
 #: First bit and width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -137,10 +140,11 @@ def with_fingerprints(docs: DataFrame, text: str = "text",
     kept = [c for c in docs.columns if c.lower() != "fingerprint"]
     rows = docs.select(*kept, F.coalesce(F.col(text), F.lit("")).alias("_body"))
 
-    @F.pandas_udf("long")
-    def prints(bodies: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(b, shingle_words) for b in bodies],
-                                  dtype=np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def prints(bodies: pa.Array) -> pa.Array:
+        found = np.fromiter((fingerprint(b.as_py(), shingle_words) for b in bodies), np.uint64, len(bodies))
+        give_back_memory()
+        return pa.array(found.view(np.int64))
 
     return rows.select(*kept, prints("_body").alias("fingerprint"))
 
@@ -152,7 +156,7 @@ def _near(a: str, b: str, max_distance: int) -> Column:
 def group_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(fingerprint, group) for every fingerprint that has a near one; the group is its smallest.
 
-    ``points`` has distinct fingerprints and ``n``, how many rows have each.
+    ``points`` has distinct fingerprints.
     """
     if max_distance > MAX_DISTANCE:
         raise ValueError(f"the keys find pairs of up to {MAX_DISTANCE} differing bits")
@@ -160,15 +164,16 @@ def group_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         patterns = _error_patterns()
         for frame in frames:
-            rows, found = search_keys(frame["fingerprint"].to_numpy().view(np.uint64), patterns)
-            yield pd.DataFrame({"key": found, "fingerprint": frame["fingerprint"].to_numpy()[rows],
-                                "n": frame["n"].to_numpy()[rows]})
+            prints = frame["fingerprint"].to_numpy()
+            for at in range(0, len(prints), PRINTS_AT_ONCE):
+                part = prints[at:at + PRINTS_AT_ONCE]
+                rows, found = search_keys(part.view(np.uint64), patterns)
+                yield pd.DataFrame({"key": found, "fingerprint": part[rows]})
 
-    keyed = points.select("fingerprint", "n").mapInPandas(keys, "key long, fingerprint long, n long")
-    leaders = (keyed.groupBy("key")
-               .agg(F.max(F.struct("n", "fingerprint")).alias("leader"), F.count(F.lit(1)).alias("size"))
-               .where("size > 1").select("key", F.col("leader.fingerprint").alias("leader")))
-    members = materialize(keyed.select("key", "fingerprint").join(leaders, "key"), "simhash-keys")
+    keyed = points.select("fingerprint").mapInPandas(keys, "key long, fingerprint long")
+    leaders = (keyed.groupBy("key").agg(F.min("fingerprint").alias("leader"), F.count(F.lit(1)).alias("size"))
+               .where("size > 1").select("key", "leader"))
+    members = materialize(keyed.join(leaders, "key"), "simhash-keys")
 
     stars = members.where((F.col("fingerprint") != F.col("leader"))
                           & _near("fingerprint", "leader", max_distance))
@@ -200,7 +205,7 @@ def _grouped_rows(docs: DataFrame, doc_id: str, text: str = "text", shingle_word
     rows = materialize(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                                          shingle_words=shingle_words).select("doc_id", "fingerprint"),
                        "simhash-fingerprints")
-    points = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    points = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     groups = materialize(group_fingerprints(points, max_distance), "simhash-components")
     points = points.join(groups, "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("group", "fingerprint").alias("group"))

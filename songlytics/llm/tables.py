@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,11 @@ def fresh_name(taken: list[str], stem: str) -> str:
     """A column name that no column of ``taken`` has, whatever its case."""
     lower = {name.lower() for name in taken}
     return stem if stem.lower() not in lower else f"{stem}_{uuid.uuid4().hex}"
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, where the C library can; the next step may run in the same process."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
