@@ -10,9 +10,15 @@ from songlytics.llm.tables import read_table
 from songlytics.session import materialize, scratch_path
 
 
+#: Characters that the quality rules take at a time.  Rows carry all their columns here, so it is less
+#: than when texts are judged alone; the verdicts are the same.
+QUALITY_CHUNK_CHARS = 8_000_000
+
+
 def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    judged = quality.judge_against_labels(docs, read_table(spark, tables_dir, "labels"))
+    judged = quality.judge_against_labels(docs, read_table(spark, tables_dir, "labels"),
+                                          chunk_chars=QUALITY_CHUNK_CHARS)
     return judged.where("kept").select("row.*")
 
 
