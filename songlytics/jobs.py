@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songlytics.plans import approx, catalog, delivery, genres, profiles, similar, sound, text, tracks
 from songlytics.session import scratch_path
+from songlytics.sinks import catalog as catalog_sink
 from songlytics.sinks import ingest, report
 from songlytics.sinks import text as sinks
 from songlytics.sinks.runs import replace_table
@@ -231,6 +232,17 @@ def artist_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genres.artist_genre_profile(songs(spark, tables_dir), terms(spark, tables_dir))
 
 
+def related_genres(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per term: the terms most alike in who carries them."""
+    return genres.related_genres(terms(spark, tables_dir), k)
+
+
+def missing_artist_terms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Terms for artists that have songs but none, from the artists they list as similar."""
+    return genres.missing_artist_terms(songs(spark, tables_dir), terms(spark, tables_dir),
+                                       similar_artists(spark, tables_dir), k)
+
+
 # Tracks and sound.
 
 def latest_tracks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -239,6 +251,12 @@ def latest_tracks(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                          out_dir or scratch_path(spark, "latest_tracks"))
 
 
+def same_recordings(spark: SparkSession, tables_dir: str, max_gap: float = 1.0) -> DataFrame:
+    """Per track: the recording that it shares with tracks of the same artist, title and length."""
+    columns = ("artist_id", "title", "duration")
+    return tracks.same_recordings(tracks.latest_tracks(line_table(spark, tables_dir, SONG_LINES), columns), max_gap)
+
+
 def missing_song_hotness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated hotness of the songs delivered without a usable value."""
     return tracks.missing_song_hotness(line_table(spark, tables_dir, SONG_LINES))
@@ -380,6 +398,14 @@ def write_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return sinks.read_written_lines(spark, run)
 
 
+def catalog_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write tracks, artists, albums, terms and similar artists as clean tables; return their sizes."""
+    run = catalog_sink.write_catalog_tables(
+        *[line_table(spark, tables_dir, name) for name in (SONG_LINES, TERM_LINES, SIMILAR_LINES)],
+        out_dir or scratch_path(spark, "catalog_tables"))
+    return catalog_sink.table_sizes(spark, run)
+
+
 def catalog_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer all catalog questions, write them, and return every written line."""
     out_dir = out_dir or scratch_path(spark, "catalog_report")

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from songlytics.operators import joins
 from songlytics.operators.aggregates import count_by
 from songlytics.operators.ranking import top_k, top_k_per_group
+from songlytics.operators.skew import MIN_ROWS, spread_join
+from songlytics.plans.similar import similar_pairs
+from songlytics.session import materialize
 from songlytics.sources.songs import SONG_ROWS_SQL
-from songlytics.sources.terms import ARTIST_TERMS_SQL
+from songlytics.sources.terms import ARTIST_TERMS_SQL, SIMILAR_ARTISTS_SQL
 
 
 def genre_hotness(songs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -105,6 +108,63 @@ def artist_genre_profile(songs: DataFrame, terms: DataFrame) -> DataFrame:
                           F.coalesce(ranked, none).alias("terms"))
 
 
+def related_genres(terms: DataFrame, k: int = 5, min_rows: int = MIN_ROWS) -> DataFrame:
+    """For every term, the ``k`` terms most alike in who carries them.
+
+    ``overlap`` is the share of artists with either term that have both.  Terms with
+    exactly the same artists form a family and are compared as one, so an artist with
+    a great many terms of its own adds one member to compare, not a pair for every
+    two of them.  A term's list comes from its family's ``k + 1`` nearest families, its
+    own included, and from their ``k + 1`` first terms: one more than needed, as the
+    term itself may be among them.
+    """
+    tags = materialize(terms.where("artist_id != ''").select("artist_id", "term").distinct(), "genre-tags")
+    # Two 64-bit hashes of the set of artists, whatever their order.
+    carriers = [F.bit_xor(F.xxhash64(F.lit(seed), "artist_id")).alias(f"carriers_{seed}") for seed in (1, 2)]
+    by_term = tags.groupBy("term").agg(F.count(F.lit(1)).alias("n"), *carriers)
+    same = ["n", "carriers_1", "carriers_2"]
+    members = materialize(by_term.join(by_term.groupBy(*same).agg(F.min("term").alias("family")), same)
+                          .select("term", "family", "n"), "genre-families")
+
+    held = materialize(tags.join(members.where("term = family"), "term").select("artist_id", "family", "n"),
+                       "genre-holders")
+    others = held.select("artist_id", F.col("family").alias("other"), F.col("n").alias("other_n"))
+    shared = (spread_join(held, others, "artist_id", min_rows).where("family < other")
+              .groupBy("family", "other").agg(F.count(F.lit(1)).alias("n_shared"),
+                                              (F.first("n") + F.first("other_n")).alias("n_both")))
+    links = shared.selectExpr("inline(array(struct(family, other), struct(other AS family, family AS other)))",
+                              "n_shared", "n_shared / (n_both - n_shared) AS overlap")
+    within = (members.groupBy("family").agg(F.first("n").alias("n_shared"), F.count(F.lit(1)).alias("size"))
+              .where("size > 1").selectExpr("family", "family AS other", "n_shared", "1D AS overlap"))
+    nearest = top_k_per_group(links.unionByName(within), ["family"], [F.desc("overlap"), "other"], k + 1)
+    first = top_k_per_group(members, ["family"], ["term"], k + 1).select(
+        F.col("family").alias("other"), F.col("term").alias("related_term"))
+    candidates = top_k_per_group(nearest.drop("rank").join(first, "other"), ["family"],
+                                 [F.desc("overlap"), "related_term"], k + 1)
+    lists = candidates.groupBy("family").agg(F.sort_array(F.collect_list(
+        F.struct("rank", "related_term", "n_shared", "overlap"))).alias("related"))
+    return (members.join(lists, "family")
+            .selectExpr("term", f"posexplode(slice(filter(related, r -> r.related_term != term), 1, {int(k)}))")
+            .selectExpr("term", "pos + 1 AS rank", "col.related_term", "col.n_shared", "col.overlap"))
+
+
+def missing_artist_terms(songs: DataFrame, terms: DataFrame, similar: DataFrame, k: int = 5,
+                         min_rows: int = MIN_ROWS) -> DataFrame:
+    """For artists with songs but no term, the ``k`` terms that most of the artists they list carry.
+
+    Only the lists of such artists meet the terms; an artist that very many of them
+    list has its rows split (``min_rows`` is the least number of rows for that).
+    """
+    untagged = artists_without_terms(songs, terms).select("artist_id")
+    listed = materialize(similar_pairs(similar).join(untagged, "artist_id", "left_semi")
+                         .withColumnRenamed("similar_artist_id", "via"), "untagged-lists")
+    tags = terms.select(F.col("artist_id").alias("via"), "term").distinct()
+    votes = (spread_join(listed, tags, "via", min_rows)
+             .groupBy("artist_id", "term").agg(F.count(F.lit(1)).alias("n_via")))
+    ranked = top_k_per_group(votes, ["artist_id"], [F.desc("n_via"), "term"], k)
+    return ranked.select("artist_id", F.col("rank").cast("int").alias("rank"), "term", "n_via")
+
+
 _BOTH = f"WITH songs AS ({SONG_ROWS_SQL}), terms AS ({ARTIST_TERMS_SQL}) "
 
 GENRE_HOTNESS_SQL = _BOTH + (
@@ -138,3 +198,21 @@ ARTIST_GENRE_PROFILE_SQL = _BOTH + (
     "SELECT artist_id, term, count(*) AS n FROM terms GROUP BY 1, 2) GROUP BY 1) "
     "SELECT artist_id, coalesce(n, 0) AS n_song_rows, coalesce(terms, []) AS terms "
     "FROM n_songs FULL OUTER JOIN tags USING (artist_id)")
+RELATED_GENRES_SQL = _BOTH + (
+    ", tags AS (SELECT DISTINCT artist_id, term FROM terms WHERE artist_id <> ''), "
+    "sizes AS (SELECT term, count(*) AS n FROM tags GROUP BY 1), "
+    "shared AS (SELECT a.term, b.term AS related_term, count(*) AS n_shared FROM tags a JOIN tags b "
+    "USING (artist_id) WHERE a.term <> b.term GROUP BY 1, 2), "
+    "compared AS (SELECT s.*, n_shared / (x.n + y.n - n_shared) AS overlap FROM shared s "
+    "JOIN sizes x ON x.term = s.term JOIN sizes y ON y.term = s.related_term) "
+    "SELECT term, CAST(rank AS INTEGER) AS rank, related_term, n_shared, overlap FROM (SELECT *, row_number() "
+    "OVER (PARTITION BY term ORDER BY overlap DESC, related_term) AS rank FROM compared) WHERE rank <= 5")
+MISSING_ARTIST_TERMS_SQL = _BOTH + (
+    f", similar_rows AS ({SIMILAR_ARTISTS_SQL}), "
+    "untagged AS (SELECT DISTINCT artist_id FROM songs WHERE artist_id <> '' "
+    "AND artist_id NOT IN (SELECT artist_id FROM terms)), "
+    "votes AS (SELECT artist_id, t.term, count(DISTINCT similar_artist_id) AS n_via FROM untagged "
+    "JOIN similar_rows USING (artist_id) JOIN terms t ON t.artist_id = similar_artist_id "
+    "WHERE similar_artist_id <> '' GROUP BY 1, 2) "
+    "SELECT artist_id, CAST(rank AS INTEGER) AS rank, term, n_via FROM (SELECT *, row_number() "
+    "OVER (PARTITION BY artist_id ORDER BY n_via DESC, term) AS rank FROM votes) WHERE rank <= 5")

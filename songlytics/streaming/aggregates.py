@@ -91,6 +91,13 @@ def artist_latest_updates(songs: DataFrame) -> DataFrame:
     return songs.where(F.col("artist_id") != "").groupBy("artist_id").agg(latest)
 
 
+def artist_rows(latest: DataFrame) -> DataFrame:
+    """The artist table made from each artist's newest song row."""
+    return latest.select(
+        "artist_id", "latest.artist_name", "latest.artist_familiarity",
+        "latest.artist_hotness", F.col("latest.landed_at").alias("last_landed_at"))
+
+
 CATALOG_COUNTS = ("n_artists", "n_songs", "n_albums")
 
 SNAPSHOT_FOLDER = "_snapshots"
@@ -274,6 +281,4 @@ def artist_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     keys = ["artist_id"]
     current = run_updates(artist_latest_updates(_songs(spark, landing_dir, ("landed_at",))),
                           out_dir, checkpoint_dir, keys, snapshot_every)
-    return current.select(
-        "artist_id", "latest.artist_name", "latest.artist_familiarity",
-        "latest.artist_hotness", F.col("latest.landed_at").alias("last_landed_at"))
+    return artist_rows(current)

@@ -65,6 +65,9 @@ CASES = {
                                    False),
     "artist_genre_profile": (jobs.artist_genre_profile, genres.ARTIST_GENRE_PROFILE_SQL, False),
     "latest_tracks": (jobs.latest_tracks, tracks.LATEST_TRACKS_SQL, False),
+    "same_recordings": (jobs.same_recordings, tracks.SAME_RECORDINGS_SQL, False),
+    "related_genres": (jobs.related_genres, genres.RELATED_GENRES_SQL, False),
+    "missing_artist_terms": (jobs.missing_artist_terms, genres.MISSING_ARTIST_TERMS_SQL, False),
 }
 
 
