@@ -15,6 +15,8 @@ centrally; documents get their shards in one pass without being shuffled for it.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +34,9 @@ MAX_REPEATS = 2.0
 BLOCKS = 4096
 #: The end of a quota is settled document by document among at least so many.
 SETTLED_ROWS = 256
+#: Output shards, at least, and the characters of text that one holds, about.
 SHARDS = 16
+SHARD_CHARS = 256_000_000
 SEED = 20_240_601
 
 PLAN_SCHEMA = T.StructType([
@@ -202,18 +206,21 @@ def assign_copies(docs: DataFrame, text: str = "text", source: str = "source",
                     F.transform(passes, _shard_of).alias("shards")))
 
 
-def mix_sources(docs: DataFrame, text: str = "text", source: str = "source",
-                shards: int = SHARDS, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", mix_size: float = MIX_SIZE,
+                shard_chars: int = SHARD_CHARS, **options) -> DataFrame:
     """The mixed corpus: rows of ``docs``, repeated as planned, each shard shuffled.
 
-    Writing the result gives one shuffled run of rows per shard.
+    There are as many shards as keep each near ``shard_chars`` characters, and each is a
+    partition of its own: writing the result gives one shuffled file per shard.
     """
+    n_chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    shards = max(SHARDS, math.ceil(mix_size * n_chars / shard_chars))
     shard, order = (fresh_name(docs.columns, stem) for stem in ("mix_shard", "mix_order"))
-    copies = (assign_copies(docs, text, source, shards, **options)
+    copies = (assign_copies(docs, text, source, shards, mix_size, **options)
               .select("row", "key", F.posexplode("shards").alias("copy", "shard")))
     return (copies.select("row.*", F.col("shard").alias(shard),
                           F.xxhash64("key", "copy").alias(order))
-            .repartition(shards, shard).sortWithinPartitions(shard, order).drop(shard, order))
+            .repartitionById(shards, F.col(shard)).sortWithinPartitions(order).drop(shard, order))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -237,6 +237,18 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(taken[s] - t) <= 0.01 * t for s, t in target.items())
 
 
+def test_a_larger_mix_has_more_shards_each_a_partition(spark):
+    rows = [(i, prose(i, 20 + i % 50), f"s{i % 3}") for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    n_shards = -(-15 * sum(len(text) for _, text, _ in rows) // 10 // 8000)
+    assert n_shards > mixing.SHARDS
+    planned = Counter((shard, r["row"]["doc_id"]) for r in mixing.assign_copies(frame, shards=n_shards).collect()
+                      for shard in r["shards"])
+    mixed = mixing.mix_sources(frame, shard_chars=8000).select("*", F.spark_partition_id().alias("part"))
+    assert Counter((r["part"], r["doc_id"]) for r in mixed.collect()) == planned
+    assert {shard for shard, _ in planned} == set(range(n_shards))
+
+
 def test_toxic_words_are_learnt_and_labels_held_out(spark):
     # An invented insult that no lexicon holds.
     rows = [(i, prose(i, 60) + (" grumblewort" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(600)]
