@@ -267,6 +267,11 @@ def song_sound_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     return sound.song_sound_clusters(songs(spark, tables_dir), k)
 
 
+def similar_sounding_songs(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per track: the ``k`` other tracks that sound most like it."""
+    return sound.similar_sounding_songs(tracks.latest_tracks(line_table(spark, tables_dir, SONG_LINES), sound.SOUND), k)
+
+
 # Profiles.
 
 def artist_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
