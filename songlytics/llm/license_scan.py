@@ -42,6 +42,22 @@ SENTENCES = {
     "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License "
                   "as published by the Free Software Foundation, either version 3 of the License, or (at your "
                   "option) any later version.",
+    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                  "as published by the Free Software Foundation;",
+    "gpl2-version": "either version 2 of the License, or (at your option) any later version.",
+    "gpl2-only": "version 2 of the License.",
+    "lgpl-free": "This library is free software:",
+    "lgpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                   "License as published by the Free Software Foundation, either version 3 of the License, or "
+                   "(at your option) any later version.",
+    "lgpl21-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                    "License as published by the Free Software Foundation;",
+    "lgpl21-version": "either version 2.1 of the License, or (at your option) any later version.",
+    "agpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+                   "License as published by the Free Software Foundation, either version 3 of the License, or "
+                   "(at your option) any later version.",
+    "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
     "bsd-allowed": "Redistribution and use in source and binary forms, with or without modification, are "
                    "permitted provided that the following conditions are met:",
@@ -60,11 +76,36 @@ SENTENCES = {
     "cc-by-nc-4-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
                        "International License.",
     "cc-by-4-long": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-4": "Licensed under CC BY 4.0.",
+    "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
+    "cc-by-sa-4-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                       "License.",
     "all-rights": "All rights reserved.",
 }
 
+#: Licences by the identifiers that a file's SPDX line may give for them.
+SPDX_IDS = {
+    "MIT": ("MIT",),
+    "Apache-2.0": ("Apache-2.0",),
+    "GPL-3.0": ("GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "BSD-3-Clause": ("BSD-3-Clause",),
+    "BSD-2-Clause": ("BSD-2-Clause",),
+    "ISC": ("ISC",),
+    "CC-BY-NC-4.0": ("CC-BY-NC-4.0",),
+    "CC-BY-4.0": ("CC-BY-4.0",),
+    "CC-BY-SA-4.0": ("CC-BY-SA-4.0",),
+    "GPL-2.0": ("GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"),
+    "LGPL-2.1": ("LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later"),
+    "LGPL-3.0": ("LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"),
+    "AGPL-3.0": ("AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"),
+    "MPL-2.0": ("MPL-2.0",),
+    "Unlicense": ("Unlicense",),
+}
+SENTENCES |= {f"spdx-{i}": f"SPDX-License-Identifier: {i}" for ids in SPDX_IDS.values() for i in ids}
+
 #: (licence, sentence identifiers in order, licences tried before that rule it out).
 RULES = (
+    *((name, (f"spdx-{i}",), ()) for name, ids in SPDX_IDS.items() for i in ids),
     ("MIT", ("mit-grant", "mit-notice", "mit-warranty"), ()),
     ("MIT", ("mit-short",), ()),
     ("MIT", ("mit-short-2",), ()),
@@ -78,12 +119,24 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-4",), ()),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-long",), ()),
     ("CC-BY-4.0", ("cc-by-4-long",), ()),
+    ("CC-BY-4.0", ("cc-by-4",), ()),
+    ("CC-BY-SA-4.0", ("cc-by-sa-4",), ()),
+    ("CC-BY-SA-4.0", ("cc-by-sa-4-long",), ()),
+    ("GPL-2.0", ("gpl2-terms", "gpl2-version"), ()),
+    ("GPL-2.0", ("gpl2-terms", "gpl2-only"), ()),
+    ("LGPL-2.1", ("lgpl21-terms", "lgpl21-version"), ()),
+    ("LGPL-3.0", ("lgpl3-terms",), ()),
+    ("AGPL-3.0", ("agpl3-terms",), ()),
+    ("MPL-2.0", ("mpl2-terms",), ()),
+    ("Unlicense", ("unlicense",), ()),
     ("all-rights-reserved", ("all-rights",),
-     ("MIT", "Apache-2.0", "GPL-3.0", "BSD-3-Clause", "BSD-2-Clause", "ISC")),
+     ("MIT", "Apache-2.0", "GPL-3.0", "BSD-3-Clause", "BSD-2-Clause", "ISC", "GPL-2.0", "LGPL-2.1", "LGPL-3.0",
+      "AGPL-3.0", "MPL-2.0", "Unlicense")),
 )
 
-#: A sentence ends at white space after one of these marks, or at an empty line.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+#: A sentence ends at white space after one of these marks, or at an empty line.  The marks
+#: in "License, v. 2.0" and before an SPDX identifier don't end one.
+SENTENCE_END = r"(?<=[.!?:;])(?<!License, v\.|SPDX-License-Identifier:)\s+|\n\s*\n"
 
 
 def normalized(sentence: Column) -> Column:

@@ -179,6 +179,26 @@ def test_license_rules_follow_the_order_of_sentences(spark):
     assert got == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 2: [], 3: ["MIT"], 4: [], 5: []}
 
 
+def test_common_license_notices(spark):
+    free = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU "
+    texts = {
+        f"{free}General Public License as published by\nthe Free Software Foundation; either version 2 of the "
+        "License, or\n(at your option) any later version.": ["GPL-2.0"],
+        f"{free.replace(';', ':')}Lesser General Public License as published by\nthe Free Software Foundation, "
+        "either version 3 of the License, or\n(at your option) any later version.": ["LGPL-3.0"],
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of "
+        "the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */":
+            ["MPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.":
+            ["CC-BY-SA-4.0"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free": ["Unlicense"],
+        "// SPDX-License-Identifier: MIT\nint main() {}\n": ["MIT"],
+        "# All rights reserved.\n# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "We met at MIT.\nMIT\nversion 2 of the License.": []}
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["row"]["text"]: r["licenses"] for r in license_scan.scan_licenses(frame).collect()} == texts
+
+
 def test_license_notices_between_other_lines(spark):
     texts = {"# Copyright 2020 X\n# Licensed under the MIT License\n# Author Y": ["mit-short-2"],
              "Title\n * Released under\n *\n * the MIT License\nAuthor": ["mit-short"],
