@@ -9,7 +9,8 @@ differ in at most one bit somewhere.  Pairs with close codes are then ranked by
 cosine of the original vectors.
 
 Equal vectors with the same label are merged first, so thousands of copies cost no
-more than one vector.
+more than one vector.  All tables grow with the vectors, so they are joined by sorting;
+a broadcast would bring them to the driver.
 """
 
 from __future__ import annotations
@@ -74,8 +75,9 @@ def binary_codes(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray)
 def _codes_of(points: DataFrame) -> DataFrame:
     """Add every vector's code, from a rotation learnt on a bounded sample."""
     share = min(1.0, MAX_TRAINING_VECTORS / max(1, points.count()))
+    # Arrow brings the vectors to the driver as they are, not as a Python object for every number.
     sample = (points.select("embedding").sample(fraction=share, seed=SEED)
-              .limit(MAX_TRAINING_VECTORS).toPandas()["embedding"])
+              .limit(MAX_TRAINING_VECTORS).toArrow().to_pandas()["embedding"])
     models = {length: learn_rotation(unit_vectors(group))
               for length, group in sample.groupby(sample.map(len))}
 
@@ -109,7 +111,7 @@ def close_codes(coded: DataFrame) -> DataFrame:
     earlier = " AND ".join(
         f"(table <= {t} OR bit_count(shiftrightunsigned(code ^ other_code, {width * t}) & {2 ** width - 1}) > 1)"
         for t in range(SUBSTRINGS - 1))
-    return (stored.join(sought, ["class", "table", "key"])
+    return (stored.hint("merge").join(sought, ["class", "table", "key"])
             .where(f"point < other AND bit_count(code ^ other_code) <= {MAX_CODE_DISTANCE} AND {earlier}")
             .select(F.col("point").alias("a"), F.col("other").alias("b")))
 
@@ -149,22 +151,22 @@ def link_embeddings(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
         "embedding-codes")
     sides = [points.select(F.col("point").alias(x), F.col("embedding").alias(f"{x}_vector"),
                            F.col("copies").alias(f"{x}_copies")) for x in "ab"]
-    links = materialize(close_codes(coded).join(sides[0], "a").join(sides[1], "b")
+    links = materialize(close_codes(coded).join(sides[0].hint("merge"), "a").join(sides[1].hint("merge"), "b")
                         .where(cosine("a_vector", "b_vector") >= min_cosine)
                         .select("a", "b", "a_copies", "b_copies"), "embedding-links")
     linked = (links.select(F.col("a").alias("point"), F.col("b_copies").alias("n"))
               .unionByName(links.select(F.col("b").alias("point"), F.col("a_copies").alias("n")))
               .groupBy("point").agg(F.sum("n").alias("linked")))
     groups = connected_components(links, "a", "b").select(F.col("node").alias("point"), "component")
-    points = (points.join(linked, "point", "left").join(groups, "point", "left")
+    points = (points.join(linked.hint("merge"), "point", "left").join(groups.hint("merge"), "point", "left")
               .withColumn("component", F.coalesce("component", "point")))
     least = points.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = points.join(least, "component").select(
+    named = points.join(least.hint("merge"), "component").select(
         "label", "embedding", "component_id",
         (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     alone = rows.where("NOT usable").select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                             F.col("vec_id").alias("component_id"))
-    return (rows.where("usable").join(named, ["label", "embedding"])
+    return (rows.where("usable").join(named.hint("merge"), ["label", "embedding"])
             .select("vec_id", "n_links", "component_id").unionByName(alone))
 
 

@@ -5,8 +5,9 @@ Components in MapReduce and Beyond", SoCC 2014) rewires edges toward the
 smallest node id of each component and converges in O(log^2 n) rounds.  Each
 round is a few hash aggregates and equi-joins against a one-row-per-node
 table, so a node with a huge degree never has to fit in one task: its edges
-are joined against a single small row (split by adaptive skew handling, or
-broadcast when the node table is small).  The edge set is checkpointed to the
+are joined against a single small row, split by adaptive skew handling.  The node
+table grows with the graph, so it is joined by sorting and never passes through the
+driver, as a broadcast does.  The edge set is checkpointed to the
 session's shared checkpoint folder every round so lineage stays short and a
 lost executor only recomputes the current round.
 """
@@ -41,7 +42,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     smallest = both.groupBy("node").agg(F.min("other").alias("m"))
     smallest = smallest.select("node", F.least("node", "m").alias("m"))
     larger = both.where(F.col("other") > F.col("node"))
-    rewired = larger.join(smallest, "node").select(
+    rewired = larger.join(smallest.hint("merge"), "node").select(
         F.col("other").alias("hi"), F.col("m").alias("lo"))
     return _oriented(rewired)
 
@@ -49,7 +50,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    rewired = edges.join(smallest, "hi").select(
+    rewired = edges.join(smallest.hint("merge"), "hi").select(
         F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centre = smallest.select("hi", F.col("m").alias("lo"))
     return _oriented(rewired.unionByName(centre))
@@ -65,7 +66,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     highs = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("degree"))
     branching = highs.where(F.col("degree") > 1).select("hi")
     chained = (edges.select(F.col("lo").alias("hi"))
-               .join(highs.select("hi"), "hi", "left_semi"))
+               .join(highs.select("hi").hint("merge"), "hi", "left_semi"))
     return branching.unionByName(chained).limit(1).count() == 0
 
 

@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from songlytics.operators import graph
 from songlytics.operators.ranking import top_k_per_group
 from songlytics.plans.delivery import redelivered_song_lines, weekly_catalog_growth
 from songlytics.sources.lines import LINE_SCHEMA, read_delivered_files
@@ -68,3 +69,11 @@ def test_weeks_start_on_monday_in_utc_in_any_time_zone(spark, conf):
         "landed_at", F.timestamp_seconds(F.lit(1_767_571_199) + F.col("line_id")))
     weeks = weekly_catalog_growth(lines).select(F.unix_seconds("week"), "n_files").collect()
     assert sorted(map(tuple, weeks)) == [(1_766_966_400, 1), (1_767_571_200, 1)]
+
+
+def test_rounds_of_connected_components_do_not_broadcast_the_nodes(spark, tmp_path):
+    spark.range(1, 9).selectExpr("id AS hi", "id - 1 AS lo").write.parquet(str(tmp_path / "edges"))
+    edges = spark.read.parquet(str(tmp_path / "edges"))
+    for step in (graph._large_star, graph._small_star):
+        assert "SortMergeJoin" in plan_of(step(edges)) and "Broadcast" not in plan_of(step(edges))
+    assert {r["component"] for r in graph.connected_components(edges, "hi", "lo").collect()} == {0}
