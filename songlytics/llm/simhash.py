@@ -18,6 +18,9 @@ are compared.
 A group of copies can fill a key.  Equal fingerprints are therefore merged first,
 and each key's members are compared with one of them, its leader; only members
 that this leaves in another group than the leader are compared with the rest.
+
+All tables here grow with the corpus, so they are joined by sorting; a broadcast would
+bring them to the driver.
 """
 
 from __future__ import annotations
@@ -44,6 +47,8 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 200_000
 #: Fingerprints whose keys, some hundred each, are made at a time.
 PRINTS_AT_ONCE = 1000
+#: Fingerprints in a task that makes keys.  Their table is small, so Spark would leave it to a few tasks.
+PRINTS_PER_TASK = 10_000
 
 #: First bit and width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -170,32 +175,38 @@ def group_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE) -> D
                 rows, found = search_keys(part.view(np.uint64), patterns)
                 yield pd.DataFrame({"key": found, "fingerprint": part[rows]})
 
-    keyed = points.select("fingerprint").mapInPandas(keys, "key long, fingerprint long")
+    tasks = 1 + points.count() // PRINTS_PER_TASK
+    keyed = (points.select("fingerprint").repartition(tasks, "fingerprint")
+             .mapInPandas(keys, "key long, fingerprint long"))
     leaders = (keyed.groupBy("key").agg(F.min("fingerprint").alias("leader"), F.count(F.lit(1)).alias("size"))
                .where("size > 1").select("key", "leader"))
-    members = materialize(keyed.join(leaders, "key"), "simhash-keys")
+    members = materialize(keyed.join(leaders.hint("merge"), "key"), "simhash-keys")
 
-    stars = members.where((F.col("fingerprint") != F.col("leader"))
-                          & _near("fingerprint", "leader", max_distance))
+    near_leader = _near("fingerprint", "leader", max_distance)
+    stars = members.where((F.col("fingerprint") != F.col("leader")) & near_leader)
     first = connected_components(stars.select("fingerprint", "leader").distinct(),
                                  "fingerprint", "leader")
     first = materialize(first.select("node", "component"), "simhash-groups")
-    grouped = (members.join(first.select(F.col("node").alias("fingerprint"),
-                                         F.col("component").alias("own")), "fingerprint", "left")
-               .join(first.select(F.col("node").alias("leader"),
-                                  F.col("component").alias("leading")), "leader", "left")
-               .select("key", "fingerprint", F.coalesce("own", "fingerprint").alias("own"),
-                       F.coalesce("leading", "leader").alias("leading")))
-    apart = grouped.where("own != leading").select("key", F.col("fingerprint").alias("other"),
-                                                   F.col("own").alias("other_group"))
-    links = (apart.join(grouped, "key")
-             .where((F.col("own") != F.col("other_group")) & _near("fingerprint", "other", max_distance))
-             .select("own", "other_group").distinct())
+
+    def with_group(rows: DataFrame, of: str, name: str) -> DataFrame:
+        groups = first.select(F.col("node").alias(of), F.col("component").alias(name))
+        return rows.join(groups.hint("merge"), of, "left").withColumn(name, F.coalesce(name, of))
+
+    # Members near their leader are in its group; the others share many keys with the same leader.
+    far = members.where(~near_leader)
+    pairs = with_group(with_group(far.select("fingerprint", "leader").distinct(), "fingerprint", "own"),
+                       "leader", "leading").where("own != leading")
+    apart = far.join(pairs.hint("merge"), ["fingerprint", "leader"]).select(
+        "key", F.col("fingerprint").alias("other"), F.col("own").alias("other_group"))
+    met = (apart.join(members.select("key", "fingerprint").hint("merge"), "key")
+           .where((F.col("fingerprint") != F.col("other")) & _near("fingerprint", "other", max_distance))
+           .select("fingerprint", "other_group").distinct())
+    links = with_group(met, "fingerprint", "own").where("own != other_group").select("own", "other_group").distinct()
     second = connected_components(links, "own", "other_group")
     nodes = first.unionByName(second.select("node", F.col("node").alias("component"))
-                              .join(first.select("node"), "node", "left_anti"))
+                              .join(first.select("node").hint("merge"), "node", "left_anti"))
     return (nodes.join(second.select(F.col("node").alias("component"),
-                                     F.col("component").alias("joined")), "component", "left")
+                                     F.col("component").alias("joined")).hint("merge"), "component", "left")
             .select(F.col("node").alias("fingerprint"), F.coalesce("joined", "component").alias("group")))
 
 
@@ -205,13 +216,13 @@ def _grouped_rows(docs: DataFrame, doc_id: str, text: str = "text", shingle_word
     rows = materialize(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                                          shingle_words=shingle_words).select("doc_id", "fingerprint"),
                        "simhash-fingerprints")
-    points = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    points = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "simhash-points")
     groups = materialize(group_fingerprints(points, max_distance), "simhash-components")
-    points = points.join(groups, "fingerprint", "left").select(
+    points = points.join(groups.hint("merge"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("group", "fingerprint").alias("group"))
     least = points.groupBy("group").agg(F.min("least").alias("component_id"))
-    named = points.join(least, "group").select("fingerprint", "group", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "group", "component_id")
+    named = points.join(least.hint("merge"), "group").select("fingerprint", "group", "component_id")
+    return rows.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "group", "component_id")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
