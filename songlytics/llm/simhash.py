@@ -247,7 +247,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", **options) -> Data
     rows = with_fingerprints(docs.select(whole_row(docs), F.col(doc_id).alias("id"),
                                          F.col(options.get("text", "text")).alias("text")))
     return (rows.select("row", "id", "fingerprint")
-            .join(first, F.expr("id <=> first_id AND fingerprint = first_print"), "left_semi")
+            .join(first.hint("merge"), F.expr("id <=> first_id AND fingerprint = first_print"), "left_semi")
             .dropDuplicates(["id", "fingerprint"]).select("row.*"))
 
 

@@ -34,3 +34,11 @@ def test_keys_of_fingerprints_are_made_by_as_many_tasks_as_they_need(spark, plan
     groups = simhash.group_fingerprints(points)
     assert sorted(map(tuple, groups.collect())) == [(0, 0), (15, 0), (255, 0)]
     assert any("hashpartitioning(fingerprint" in p and ", 2), REPARTITION_BY_NUM" in p for p in plans)
+
+
+def test_copies_are_dropped_without_a_broadcast(spark, plans):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z")], "doc_id long, text string")
+    kept = simhash.keep_one_of_each(docs)
+    plans.append(kept._jdf.queryExecution().executedPlan().toString())
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+    assert "SortMergeJoin" in plans[-1] and "Broadcast" not in "".join(plans)
