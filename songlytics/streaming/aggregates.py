@@ -7,12 +7,16 @@ batch after a restart replaces only that batch's own folder, so the sink is
 idempotent and, with the checkpointed state, exactly-once.  The current
 value of a key is its row from the highest batch (``read_current``).
 
-State lives in the state store; use the RocksDB provider for large key sets.
+State lives in RocksDB, which writes what a batch changed; Spark's default store copies
+all its keys in every batch.  Its number of partitions is the stream's own: each has a
+task in every batch, however small the file, so it must not grow with the tables.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,31 @@ from songlytics.sources.songs import read_song_info
 from songlytics.streaming.ingest import AVAILABLE_NOW
 from songlytics.streaming.sources import line_stream
 
+#: Settings that a new stream starts with; one that resumes keeps the store and partitions it has.
+STATE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STATE_SETTINGS`` while a stream starts, which copies the session's settings."""
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    try:
+        for key, value in STATE_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def catalog_value_updates(songs: DataFrame) -> DataFrame:
     """(count_name, value, first_seen, last_seen) for each value that a distinct count counts.
 
@@ -218,9 +247,11 @@ def streaming_catalog_counts(spark: SparkSession, landing_dir: str, out_dir: str
             totals = totals.unionByName(before).agg(*[F.sum(c).alias(c) for c in CATALOG_COUNTS])
         totals.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
-    (catalog_value_updates(_songs(spark, landing_dir)).writeStream.outputMode("update")
-     .option("checkpointLocation", checkpoint_dir).trigger(**AVAILABLE_NOW)
-     .foreachBatch(write_totals).start().awaitTermination())
+    with state_settings(spark):
+        query = (catalog_value_updates(_songs(spark, landing_dir)).writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint_dir).trigger(**AVAILABLE_NOW)
+                 .foreachBatch(write_totals).start())
+    query.awaitTermination()
     current = _latest_batch(spark, out_dir)
     if current is None:
         return spark.range(1).select(*[F.lit(0).cast("long").alias(c) for c in CATALOG_COUNTS])

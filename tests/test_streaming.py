@@ -88,3 +88,13 @@ def test_a_file_updates_only_the_genres_of_its_own_artists(spark, tmp_path):
     got = {r["term"]: (r["avg_hotness"], r["n_pairs"]) for r in means.collect()}
     assert got == {"rock": (pytest.approx(3e33), 6), "pop": (pytest.approx(1.8e33), 5)}
     assert {r["term"] for r in spark.read.parquet(out + "/batch_id=1").collect()} == {"pop"}
+
+
+@pytest.mark.parametrize("job", [streaming.streaming_catalog_counts])
+def test_a_stream_has_state_partitions_of_its_own(spark, tmp_path, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    land(spark, str(tmp_path / "landing"), "a.csv", [HEADER, song_line("S1", "7", "0.9")], 1)
+    job(spark, str(tmp_path / "landing") + "/*", str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    parts = [p for p in os.listdir(tmp_path / "ckpt" / "state" / "0") if p.isdigit()]
+    assert len(parts) == 16 and spark.conf.get("spark.sql.shuffle.partitions") == before != "16"
+    assert "RocksDB" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
