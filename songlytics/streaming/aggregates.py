@@ -175,11 +175,15 @@ def read_current(spark: SparkSession, out_dir: str, keys: list[str],
     updates' schema) when given.
     """
     snapshot = latest_snapshot(spark, out_dir, upto)
-    if not _child_folders(spark, out_dir, "batch_id="):
+    folders = _child_folders(spark, out_dir, "batch_id=")
+    if not folders:
         if schema is None:
             raise FileNotFoundError(f"no update batches under {out_dir}")
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(out_dir)
+    if snapshot is not None:  # older batches aren't even listed; any one will do for the columns
+        folders = [f for f in folders if int(f.split("=", 1)[1]) > snapshot] or folders[:1]
+    updates = spark.read.option("basePath", out_dir).parquet(
+        *([out_dir] if snapshot is None else [os.path.join(out_dir, f) for f in folders]))
     if upto is not None:
         updates = updates.where(F.col("batch_id") <= upto)
     if snapshot is not None:

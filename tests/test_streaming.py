@@ -98,3 +98,13 @@ def test_a_stream_has_state_partitions_of_its_own(spark, tmp_path, job):
     parts = [p for p in os.listdir(tmp_path / "ckpt" / "state" / "0") if p.isdigit()]
     assert len(parts) == 16 and spark.conf.get("spark.sql.shuffle.partitions") == before != "16"
     assert "RocksDB" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+
+
+def test_batches_before_a_snapshot_are_left_alone(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for batch, n in enumerate((1, 5, 7)):
+        spark.createDataFrame([("a" if batch else "b", n)], "word string, n long").write.parquet(f"{out}/batch_id={batch}")
+    streaming.read_current(spark, out, ["word"], upto=1).write.parquet(f"{out}/_snapshots/upto=1")
+    # Deliberately broken for the test: nothing may look into the first batch any more.
+    (tmp_path / "out" / "batch_id=0" / "a.parquet").write_bytes(b"not a table")
+    assert sorted(map(tuple, streaming.read_current(spark, out, ["word"]).collect())) == [("a", 7), ("b", 1)]
