@@ -8,6 +8,7 @@ import pytest
 from songlytics import streaming
 from songlytics.operators.joins import genre_means
 from songlytics.sources.lines import LINE_SCHEMA
+from songlytics.streaming import aggregates
 
 HEADER = ";".join(f"h{i}" for i in range(26))
 
@@ -100,6 +101,15 @@ def test_a_stream_has_state_partitions_of_its_own(spark, tmp_path, job):
     assert "RocksDB" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
 
 
+def test_terms_are_not_broadcast_for_every_file(spark):
+    # Ranges have known sizes, small enough for a broadcast.
+    songs = spark.range(1).selectExpr("string(id) AS artist_id", "float(id) AS artist_hotness")
+    terms = spark.range(1).selectExpr("string(id) AS artist_id", "'rock' AS term")
+    sums = aggregates.genre_sum_updates(songs, terms)
+    assert "SortMergeJoin" in sums._jdf.queryExecution().executedPlan().toString()
+    assert [r["n_pairs"] for r in sums.collect()] == [1]
+
+
 def test_batches_before_a_snapshot_are_left_alone(spark, tmp_path):
     out = str(tmp_path / "out")
     for batch, n in enumerate((1, 5, 7)):
