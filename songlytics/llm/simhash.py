@@ -16,8 +16,8 @@ third segment in the second case leave one of three.  Fingerprints that share a
 are compared.
 
 A group of copies can fill a key.  Equal fingerprints are therefore merged first,
-and each key's members are compared with one of them, its leader; only members
-that this leaves in another group than the leader are compared with the rest.
+and each key's members are compared with one of them, its leader.  That puts most of them
+in one group; only members of other groups are compared with the rest.
 
 All tables here grow with the corpus, so they are joined by sorting; a broadcast would
 bring them to the driver.
@@ -182,8 +182,7 @@ def group_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE) -> D
                .where("size > 1").select("key", "leader"))
     members = materialize(keyed.join(leaders.hint("merge"), "key"), "simhash-keys")
 
-    near_leader = _near("fingerprint", "leader", max_distance)
-    stars = members.where((F.col("fingerprint") != F.col("leader")) & near_leader)
+    stars = members.where((F.col("fingerprint") != F.col("leader")) & _near("fingerprint", "leader", max_distance))
     first = connected_components(stars.select("fingerprint", "leader").distinct(),
                                  "fingerprint", "leader")
     first = materialize(first.select("node", "component"), "simhash-groups")
@@ -192,16 +191,16 @@ def group_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE) -> D
         groups = first.select(F.col("node").alias(of), F.col("component").alias(name))
         return rows.join(groups.hint("merge"), of, "left").withColumn(name, F.coalesce(name, of))
 
-    # Members near their leader are in its group; the others share many keys with the same leader.
-    far = members.where(~near_leader)
-    pairs = with_group(with_group(far.select("fingerprint", "leader").distinct(), "fingerprint", "own"),
-                       "leader", "leading").where("own != leading")
-    apart = far.join(pairs.hint("merge"), ["fingerprint", "leader"]).select(
+    # Most members of a key are in one group by now.  The others are compared with those of other groups.
+    grouped = materialize(with_group(members.select("key", "fingerprint"), "fingerprint", "own"), "simhash-members")
+    main = (grouped.groupBy("key", "own").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+            .agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.count(F.lit(1)).alias("groups"))
+            .where("groups > 1").select("key", "main"))
+    apart = grouped.join(main.hint("merge"), "key").where("own != main").select(
         "key", F.col("fingerprint").alias("other"), F.col("own").alias("other_group"))
-    met = (apart.join(members.select("key", "fingerprint").hint("merge"), "key")
-           .where((F.col("fingerprint") != F.col("other")) & _near("fingerprint", "other", max_distance))
-           .select("fingerprint", "other_group").distinct())
-    links = with_group(met, "fingerprint", "own").where("own != other_group").select("own", "other_group").distinct()
+    links = materialize(apart.join(grouped.hint("merge"), "key")
+                        .where((F.col("own") != F.col("other_group")) & _near("fingerprint", "other", max_distance))
+                        .select("own", "other_group").distinct(), "simhash-links")
     second = connected_components(links, "own", "other_group")
     nodes = first.unionByName(second.select("node", F.col("node").alias("component"))
                               .join(first.select("node").hint("merge"), "node", "left_anti"))

@@ -36,6 +36,16 @@ def test_keys_of_fingerprints_are_made_by_as_many_tasks_as_they_need(spark, plan
     assert any("hashpartitioning(fingerprint" in p and ", 2), REPARTITION_BY_NUM" in p for p in plans)
 
 
+def test_fingerprints_of_one_group_are_not_compared_again(spark, plans):
+    # Made-up fingerprints: near copies of 2**40, linked in chains too, and a smaller one that shares their keys.
+    copies = [2**40 + sum(1 << b for b in bits) for bits in ((), (1,), (1, 2, 3, 4, 5), (1, 2, 3), (50, 51, 52, 53))]
+    points = spark.createDataFrame([(p,) for p in (*copies, 2**40 ^ 0b111111 << 36)], "fingerprint long")
+    groups = {r["fingerprint"]: r["group"] for r in simhash.group_fingerprints(points).collect()}
+    assert groups == dict.fromkeys(copies, 2**40)
+    compared = [line for p in plans for line in p.splitlines() if "Join [key" in line and "bit_count" in line]
+    assert compared and all("NOT (own" in line for line in compared)
+
+
 def test_copies_are_dropped_without_a_broadcast(spark, plans):
     docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z")], "doc_id long, text string")
     kept = simhash.keep_one_of_each(docs)
