@@ -19,9 +19,9 @@ bit are counted in vain, which costs time but changes nothing.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 import xxhash
@@ -46,21 +46,21 @@ FRONTIER_BITS = 1 << 25
 #: Different phrases that a task counts before it passes them on.
 PHRASES_AT_ONCE = 400_000
 
-PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]")
+#: Stretches of a text that are counted at a time, as one update of the counts costs more than a short one's words.
+PIECES_AT_ONCE = 1000
+
+#: Makes A-Z small, and a line end of every character that ends a piece.
+PIECE_ENDS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 COUNTS = "lang string, phrase string, words int, n long"
 
 
 def pieces(text: str) -> Iterator[list[bytes]]:
     """The words of each stretch of text between punctuation marks or line ends, A-Z in small letters."""
-    for piece in PIECE_ENDS.split(text.encode().lower()):
+    for piece in text.encode().translate(PIECE_ENDS).split(b"\n"):
         if words := piece.split():
             yield words
 
 
-def pairs_of(words: list[bytes]) -> list[bytes]:
-    return list(map(b" ".join, zip(words, words[1:])))
-
-
 class Frontier(dict):
     """Tells for a pair of words whether phrases around it are to be counted; remembers its answers."""
 
@@ -76,18 +76,26 @@ class Frontier(dict):
         return grown
 
 
-def count_words_and_pairs(words: list[bytes], counts: dict[int, Counter]) -> None:
-    counts[1].update(words)
-    counts[2].update(pairs_of(words))
+def count_words_and_pairs(some: Iterable[list[bytes]], counts: dict[int, Counter]) -> None:
+    singles, pairs = [], []
+    for words in some:
+        singles += words
+        pairs += map(b" ".join, zip(words, words[1:]))
+    counts[1].update(singles)
+    counts[2].update(pairs)
 
 
-def count_grown_phrases(frontier: Frontier) -> Callable[[list[bytes], dict[int, Counter]], None]:
+def count_grown_phrases(frontier: Frontier) -> Callable[[Iterable[list[bytes]], dict[int, Counter]], None]:
     """Counts the three-word phrases that begin or end with a pair of the frontier."""
-    def count(words: list[bytes], counts: dict[int, Counter]) -> None:
-        pairs = pairs_of(words)
-        grown = [frontier[pair] for pair in pairs]
-        counts[3].update(pair + b" " + word for pair, word, first, last
-                         in zip(pairs, words[2:], grown, grown[1:]) if first or last)
+    def count(some: Iterable[list[bytes]], counts: dict[int, Counter]) -> None:
+        phrases = []
+        for words in some:
+            if len(words) > 2:
+                pairs = list(map(b" ".join, zip(words, words[1:])))
+                grown = [frontier[pair] for pair in pairs]
+                phrases += [pair + b" " + word for pair, word, first, last
+                            in zip(pairs, words[2:], grown, grown[1:]) if first or last]
+        counts[3].update(phrases)
     return count
 
 
@@ -107,8 +115,8 @@ def phrase_counts(texts: DataFrame, sizes: tuple[int, ...], make_counter: Callab
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 counts = by_lang.setdefault(lang.as_py(), {size: Counter() for size in sizes})
-                for words in pieces(text.as_py()):
-                    add(words, counts)
+                for some in batched(pieces(text.as_py()), PIECES_AT_ONCE):
+                    add(some, counts)
                 if sum(len(c) for held in by_lang.values() for c in held.values()) >= PHRASES_AT_ONCE:
                     for held_lang, held in by_lang.items():
                         yield from rows(held_lang, held)
