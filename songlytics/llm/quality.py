@@ -38,6 +38,8 @@ HASH_BITS = 40
 SMOOTHING = 2.0
 #: Characters of text in a chunk, about.
 CHUNK_CHARS = 16_000_000
+#: How hard texts are compressed for their way to their chunk.  Higher levels take longer and save hardly more.
+TEXT_LEVEL = 6
 #: Documents whose mean log ratio lies below this are unlike trusted text.
 MIN_LOG_RATIO = -0.5
 MIN_WORDS = 50
@@ -105,13 +107,68 @@ def _unpack(data: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
 
 
+def _pack_counts(n_trusted: np.ndarray, n_all: np.ndarray) -> tuple[bytes, bytes]:
+    """Both counts of every n-gram: in one byte if they are below 15, as most are, else apart and in full."""
+    large = n_all >= 15  # trusted occurrences are never more than all
+    both = np.where(large, 255, n_all * 16 + n_trusted).astype(np.uint8)
+    return _pack(both), _pack(np.concatenate([n_trusted[large], n_all[large]]))
+
+
+def _unpack_counts(small: bytes, large: bytes) -> np.ndarray:
+    """The counts as two rows: trusted occurrences and all."""
+    both = _unpack(small, np.uint8)
+    counts = np.stack([both % 16, both // 16]).astype(np.int64)
+    counts[:, both == 255] = _unpack(large, np.int64).reshape(2, -1)
+    return counts
+
+
+def _starts(hashes: np.ndarray) -> np.ndarray:
+    """Where each different hash begins among sorted ones."""
+    is_new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=is_new[1:])
+    return np.flatnonzero(is_new)
+
+
+def _count_sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different hash, in order, and how often it occurs; sorts ``hashes`` in place, as copies are slow."""
+    hashes.sort()
+    starts = _starts(hashes)
+    return hashes[starts], np.diff(starts, append=len(hashes))
+
+
+def sums_by_text(hashes: np.ndarray, lengths: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
+    """For each text the sum of its n-grams' values.
+
+    ``hashes`` has the n-grams of all texts in a row, ``lengths`` how many each text has
+    and ``values`` one for each different hash, in order.  Some texts at a time are sorted
+    together, with a text's number in the bits that a hash leaves free: looking n-grams up
+    in order is much faster, and small arrays use the same memory again.
+    """
+    different, _ = _count_sorted(hashes.copy())
+    free, at_once = np.uint64(64 - bits), min(1000, 1 << (64 - bits))
+    ends, sums = np.concatenate([[0], np.cumsum(lengths)]), np.zeros(len(lengths))
+    for first in range(0, len(lengths), at_once):
+        of = lengths[first:first + at_once]
+        keys = hashes[ends[first]:ends[first + len(of)]] << free
+        keys |= np.repeat(np.arange(len(of), dtype=np.uint64), of)
+        keys.sort()
+        ngrams = keys >> free
+        starts = _starts(ngrams)
+        found = values[np.searchsorted(different, ngrams[starts])]
+        texts = (keys & np.uint64((1 << (64 - bits)) - 1)).astype(np.int64)
+        sums[first:first + len(of)] = np.bincount(
+            texts, np.repeat(found, np.diff(starts, append=len(ngrams))), len(of))
+    return sums
+
+
 def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each chunk as one compressed table: (chunk, docs)."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=TEXT_LEVEL))
     for batch in batches:
         chunks, packed = pc.unique(batch["chunk"]), []
         for chunk in chunks:
             with pa.BufferOutputStream() as out:
-                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as table:
+                with pa.ipc.new_stream(out, batch.schema, options=options) as table:
                     table.write_batch(batch.filter(pc.equal(batch["chunk"], chunk)))
                 packed.append(out.getvalue().to_pybytes())
         yield pa.record_batch({"chunk": chunks, "docs": pa.array(packed, pa.binary())})
@@ -138,28 +195,29 @@ def count_ngrams(rows: DataFrame, trusted: DataFrame, chunks: int, bits: int) ->
     ``rows`` has packed documents with row and id, ``trusted`` the ids of trusted
     documents and their chunks.  There are as many slices as chunks.
     """
-    columns = "chunk int, slice int, n_trusted binary, n_all binary, all_trusted long, all_ngrams long"
+    columns = "chunk int, slice int, small binary, large binary, all_trusted long, all_ngrams long"
 
     def count(part: pa.Table, good: pa.Table) -> pa.Table:
         if not part.num_rows:  # labels of documents that aren't there
             return pa.table({name: pa.array([], kind) for name, kind in (
-                ("chunk", pa.int32()), ("slice", pa.int32()), ("n_trusted", pa.binary()), ("n_all", pa.binary()),
+                ("chunk", pa.int32()), ("slice", pa.int32()), ("small", pa.binary()), ("large", pa.binary()),
                 ("all_trusted", pa.int64()), ("all_ngrams", pa.int64()), ("hashes", pa.binary()))})
         docs = _unpack_rows(part)
         lengths, hashes = _chunk_ngrams(docs, bits)
         is_trusted = pc.is_in(docs["id"], value_set=good["id"].combine_chunks()).to_numpy()
-        of_trusted, trusted_counts = np.unique(hashes[np.repeat(is_trusted.astype(bool), lengths)], return_counts=True)
-        different, n_all = np.unique(hashes, return_counts=True)
-        n_trusted, n_all = np.zeros(len(different), np.uint32), n_all.astype(np.uint32)
+        of_trusted, trusted_counts = _count_sorted(hashes[np.repeat(is_trusted.astype(bool), lengths)])
+        different, n_all = _count_sorted(hashes)
+        n_trusted = np.zeros(len(different), np.int64)
         n_trusted[np.searchsorted(different, of_trusted)] = trusted_counts
         ends = [(i << bits) // chunks for i in range(1, chunks)]
         cuts = [0, *np.searchsorted(different, np.array(ends, dtype=np.uint64)), len(different)]
         parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+        small, large = zip(*(_pack_counts(n_trusted[p], n_all[p]) for p in parts))
         return pa.table({
             "chunk": pa.array([part["chunk"][0].as_py()] * len(parts), pa.int32()),
             "slice": pa.array(range(len(parts)), pa.int32()),
-            "n_trusted": pa.array([_pack(n_trusted[p]) for p in parts], pa.binary()),
-            "n_all": pa.array([_pack(n_all[p]) for p in parts], pa.binary()),
+            "small": pa.array(small, pa.binary()),
+            "large": pa.array(large, pa.binary()),
             # Every slice hears of every chunk, and so knows the corpus's totals.
             "all_trusted": pa.array([int(trusted_counts.sum())] * len(parts), pa.int64()),
             "all_ngrams": pa.array([len(hashes)] * len(parts), pa.int64()),
@@ -169,12 +227,12 @@ def count_ngrams(rows: DataFrame, trusted: DataFrame, chunks: int, bits: int) ->
         def hashes() -> Iterator[np.ndarray]:  # a chunk's at a time; unpacking them twice is cheap
             return (np.cumsum(_unpack(h.as_py(), np.uint64), dtype=np.uint64) for h in sent["hashes"])
 
-        different, answers = np.unique(np.concatenate(list(hashes()))), {}
-        for name in ("n_trusted", "n_all"):
-            sums = np.zeros(len(different), np.uint64)
-            for part, counts in zip(hashes(), sent[name]):
-                sums[np.searchsorted(different, part)] += _unpack(counts.as_py(), np.uint32)
-            answers[name] = pa.array([_pack(sums[np.searchsorted(different, part)]) for part in hashes()], pa.binary())
+        different, _ = _count_sorted(np.concatenate(list(hashes())))
+        sums = np.zeros((2, len(different)), np.int64)
+        for part, small, large in zip(hashes(), sent["small"], sent["large"]):
+            sums[:, np.searchsorted(different, part)] += _unpack_counts(small.as_py(), large.as_py())
+        small, large = zip(*(_pack_counts(*sums[:, np.searchsorted(different, part)]) for part in hashes()))
+        answers = {"small": pa.array(small, pa.binary()), "large": pa.array(large, pa.binary())}
         totals = {name: pa.array([pc.sum(sent[name]).as_py()] * sent.num_rows, pa.int64())
                   for name in ("all_trusted", "all_ngrams")}
         return pa.table({"chunk": sent["chunk"], "slice": sent["slice"]} | answers | totals)
@@ -210,13 +268,11 @@ def judge_against_labels(docs: DataFrame, labels: DataFrame, min_log_ratio: floa
     def judge(part: pa.Table, answers: pa.Table) -> pa.Table:
         docs, answers = _unpack_rows(part), answers.sort_by("slice")
         lengths, hashes = _chunk_ngrams(docs, bits)
-        n_trusted, n_all = (np.concatenate([_unpack(n, np.uint64) for n in answers[name].to_pylist()])
-                            for name in ("n_trusted", "n_all"))
+        n_trusted, n_all = np.concatenate([_unpack_counts(small.as_py(), large.as_py()) for small, large
+                                           in zip(answers["small"], answers["large"])], axis=1)
         share = answers["all_trusted"][0].as_py() / max(1, answers["all_ngrams"][0].as_py())
-        different, found = np.unique(hashes), log_ratios(n_trusted, n_all, share)
-        sums = np.array([found[np.searchsorted(different, part)].sum()
-                         for part in np.split(hashes, np.cumsum(lengths)[:-1])][:len(lengths)])
-        del hashes, different, found, n_trusted, n_all
+        sums = sums_by_text(hashes, lengths, log_ratios(n_trusted, n_all, share), bits)
+        del hashes, n_trusted, n_all
         measured = np.array([text_measures(text) for text in _texts(docs)], np.int64).reshape(-1, len(MEASURES))
         give_back_memory()
         return pa.table({"row": docs["row"]} | dict(zip(MEASURES, measured.T.copy()))

@@ -234,6 +234,27 @@ def test_likeness_counts_every_ngram_on_its_own(spark):
         assert np.allclose([got[i] for i in range(300)], want, atol=1e-5)
 
 
+def test_counts_travel_in_few_bytes_and_come_back_whole():
+    rng = np.random.default_rng(3)
+    n_all = np.minimum(rng.zipf(1.8, 100_000), 10 ** 12)
+    n_trusted = rng.binomial(n_all, 0.3)
+    packed = quality._pack_counts(n_trusted, n_all)
+    assert (quality._unpack_counts(*packed) == [n_trusted, n_all]).all()
+    assert sum(map(len, packed)) < 0.85 * (len(quality._pack(n_trusted)) + len(quality._pack(n_all)))
+
+
+def test_values_are_added_up_for_any_number_of_texts():
+    rng = np.random.default_rng(4)
+    lengths = rng.integers(0, 9, 100)
+    hashes = rng.integers(0, 50, lengths.sum()).astype(np.uint64) << np.uint64(54)
+    different, places = np.unique(hashes, return_inverse=True)
+    values = rng.random(len(different))
+    want = [part.sum() for part in np.split(values[places], np.cumsum(lengths)[:-1])]
+    for bits in (60, 57):  # there is room for 16 texts, and for all
+        shifted = hashes >> np.uint64(64 - bits)
+        assert np.allclose(quality.sums_by_text(shifted, lengths, values, bits), want)
+
+
 def test_every_trusted_document_counts(spark):
     docs = spark.range(120_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
     labels = docs.selectExpr("doc_id", "int(doc_id < 110000) AS quality")
