@@ -91,7 +91,8 @@ def test_a_file_updates_only_the_genres_of_its_own_artists(spark, tmp_path):
     assert {r["term"] for r in spark.read.parquet(out + "/batch_id=1").collect()} == {"pop"}
 
 
-@pytest.mark.parametrize("job", [streaming.streaming_catalog_counts, streaming.streaming_key_counts])
+@pytest.mark.parametrize("job", [streaming.streaming_catalog_counts, streaming.streaming_key_counts,
+                                 streaming.streaming_title_word_counts])
 def test_a_stream_has_state_partitions_of_its_own(spark, tmp_path, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     land(spark, str(tmp_path / "landing"), "a.csv", [HEADER, song_line("S1", "7", "0.9")], 1)
