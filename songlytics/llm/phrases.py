Count phrases in columns, and only three-word phrases that can matter

Symptom: op11_phrases took 1567 CPU seconds for each GB of text, more than half of its task time in Python.
Evidence: on 0.51 GB the two counting stages took 594 of some 730 task seconds; every pair was made and looked up as an object of its own, and 37 million counts of three-word phrases were shuffled to find 324,000.
Fix: Arrow splits and counts the words of many texts at a time, and a three-word phrase is counted only if both its pairs can be part of a top phrase, or if it may displace a pair that is one.
Effect: at 0.6 GB of input CPU 1361 -> 949 s, shuffle 2.54 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.49 GB, longest task 52 -> 42 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 12723 -> 7288 s, shuffle 16.17 -> 15.06 GB, spill 11.74 -> 10.91 GB, read 13.39 -> 13.33 GB, longest task 176 -> 136 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 0.6 GB of input CPU 621 -> 359 s, shuffle 0.72 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.47 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -6,29 +6,31 @@ lowest score counts, so a phrase scores high only if none of its words stands as
 elsewhere.
 
 Words and pairs are counted in one pass.  Three-word phrases are far more, and most can't
-matter, so they are grown by branch and bound.  A phrase that begins with a pair can't
-score above the pair's count over that of its first word.  The pairs with the best bounds
-are grown first: a further pass counts the three-word phrases that they are in, down to a
-bound that a few times as many pairs reach by their own score as are wanted.  All phrases
-above that bound are then known for certain, and so is what they displace.  Languages
-where enough of them survive are settled; the others go on with a lower bound.
-
-Which pairs are grown is sent to the tasks as a bit map of fixed size.  Pairs that share a
+matter, so they are grown by branch and bound.  A phrase can't score above the count of the
+pair that it begins with over that of its first word, nor above that of the pair that it ends
+with over that of its last word.  A further pass counts the three-word phrases for which both
+are high enough, down to a bound that a few times as many pairs reach by their own score as are
+wanted, and all phrases around those pairs.  All phrases above that bound are then known for
+certain, and so is what they displace.  Languages where enough of them survive are settled; the
+others go on with a lower bound.
+
+What a pair may be part of is sent to the tasks as a bit map of fixed size.  Pairs that share a
 bit are counted in vain, which costs time but changes nothing.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from songlytics.llm.tables import read_table
+from songlytics.llm.tables import give_back_memory, read_table
 from songlytics.operators.ranking import top_k_per_group
 from songlytics.session import materialize
 
@@ -43,80 +45,85 @@ NO_LANGUAGE = "und"
 FRONTIER_GROWTH = 8
 #: Bits of the map that names the pairs to grow.
 FRONTIER_BITS = 1 << 25
-#: Different phrases that a task counts before it passes them on.
-PHRASES_AT_ONCE = 400_000
-
-PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]")
-COUNTS = "lang string, phrase string, words int, n long"
-
-
-def pieces(text: str) -> Iterator[list[bytes]]:
-    """The words of each stretch of text between punctuation marks or line ends, A-Z in small letters."""
-    for piece in PIECE_ENDS.split(text.encode().lower()):
-        if words := piece.split():
-            yield words
-
-
-def pairs_of(words: list[bytes]) -> list[bytes]:
-    return list(map(b" ".join, zip(words, words[1:])))
-
-
-class Frontier(dict):
-    """Tells for a pair of words whether phrases around it are to be counted; remembers its answers."""
+#: What a pair may be to a three-word phrase that matters: its beginning, its end, or a pair that it may displace.
+BEGINS, ENDS, STANDS = range(3)
+#: Characters of text that a task counts before it passes the counts on.
+CHARS_AT_ONCE = 2_000_000
+#: Rows of counts that are passed on together, as Spark keeps memory for the largest batch that it got.
+ROWS_AT_ONCE = 10_000
+
+PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
+TO_STOPS = bytes.maketrans(PIECE_ENDS.encode(), b"." * len(PIECE_ENDS))
+COUNTS = "lang string, phrase string, n long"
+
+
+def texts_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    """A language and some of its texts, again and again until all texts were given."""
+    held, chars = defaultdict(list), 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"]):
+            held[lang.as_py()].append(text := text.as_py())
+            chars += len(text)
+            if chars >= CHARS_AT_ONCE:
+                yield from held.items()
+                held, chars = defaultdict(list), 0
+    yield from held.items()
+
+
+def words_in_order(texts: list[str]) -> pa.DictionaryArray:
+    """All words of the texts, A-Z in small letters, with a full stop at punctuation marks, line ends and text ends.
+
+    The first one is a full stop, so its number is 0.
+    """
+    text = "\n".join(["", *texts, ""]).encode().lower().translate(TO_STOPS).replace(b".", b" . ").strip()
+    return pc.list_flatten(pc.ascii_split_whitespace(pa.array([text], pa.string()))).dictionary_encode()
 
-    def __init__(self, bits: bytes):
-        super().__init__()
-        self.bits = bits
 
-    def __missing__(self, pair: bytes) -> bool:
-        if len(self) >= PHRASES_AT_ONCE:
-            self.clear()
-        at = xxhash.xxh64_intdigest(pair, 42) % FRONTIER_BITS
-        self[pair] = grown = bool(self.bits[at >> 3] >> (at & 7) & 1)
-        return grown
+def words_and_pairs(words: pa.DictionaryArray) -> Iterator[list[np.ndarray]]:
+    numbers = words.indices.to_numpy()
+    is_word = numbers > 0
+    yield [numbers[is_word]]
+    is_pair = is_word[:-1] & is_word[1:]
+    yield [numbers[:-1][is_pair], numbers[1:][is_pair]]
 
 
-def count_words_and_pairs(words: list[bytes], counts: dict[int, Counter]) -> None:
-    counts[1].update(words)
-    counts[2].update(pairs_of(words))
+def grown_phrases(frontier: bytes) -> Callable[[pa.DictionaryArray], Iterator[list[np.ndarray]]]:
+    """Finds the three-word phrases that matter by what the frontier's bit map says of their pairs."""
+    def find(words: pa.DictionaryArray) -> Iterator[list[np.ndarray]]:
+        numbers, bits = words.indices.to_numpy(), np.frombuffer(frontier, np.uint8)
+        hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in words.dictionary.to_numpy(False)], np.uint64)
+        pairs = (hashes[numbers[:-1]] ^ hashes[numbers[1:]] >> np.uint64(1)) % np.uint64(FRONTIER_BITS)
 
+        def may(role: int) -> np.ndarray:
+            at = pairs ^ np.uint64(role)
+            return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-def count_grown_phrases(frontier: Frontier) -> Callable[[list[bytes], dict[int, Counter]], None]:
-    """Counts the three-word phrases that begin or end with a pair of the frontier."""
-    def count(words: list[bytes], counts: dict[int, Counter]) -> None:
-        pairs = pairs_of(words)
-        grown = [frontier[pair] for pair in pairs]
-        counts[3].update(pair + b" " + word for pair, word, first, last
-                         in zip(pairs, words[2:], grown, grown[1:]) if first or last)
-    return count
+        stands, is_word = may(STANDS), numbers > 0
+        matters = may(BEGINS)[:-1] & may(ENDS)[1:] | stands[:-1] | stands[1:]
+        starts = np.flatnonzero(matters & is_word[:-2] & is_word[1:-1] & is_word[2:])
+        yield [numbers[starts], numbers[starts + 1], numbers[starts + 2]]
+    return find
 
 
-def phrase_counts(texts: DataFrame, sizes: tuple[int, ...], make_counter: Callable[[], Callable]) -> DataFrame:
-    """(lang, phrase, words, n): what a counter finds in all ``texts``, which have lang and text."""
-    def rows(lang: str, counts: dict[int, Counter]) -> Iterator[pa.RecordBatch]:
-        for size, counter in counts.items():
-            if counter:
-                phrases = pa.array(list(counter), pa.string())
-                yield pa.record_batch({"lang": pa.repeat(lang, len(phrases)), "phrase": phrases,
-                                       "words": pa.repeat(pa.scalar(size, pa.int32()), len(phrases)),
-                                       "n": pa.array(counter.values(), pa.int64())})
-                counter.clear()
+def phrase_counts(texts: DataFrame, find: Callable[[pa.DictionaryArray], Iterator[list[np.ndarray]]]) -> DataFrame:
+    """(lang, phrase, n): the phrases found in all ``texts``, which have lang and text.
 
+    ``find`` gives phrases of one length at a time, as the numbers of their first words, second words and so on.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        add, by_lang = make_counter(), {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                counts = by_lang.setdefault(lang.as_py(), {size: Counter() for size in sizes})
-                for words in pieces(text.as_py()):
-                    add(words, counts)
-                if sum(len(c) for held in by_lang.values() for c in held.values()) >= PHRASES_AT_ONCE:
-                    for held_lang, held in by_lang.items():
-                        yield from rows(held_lang, held)
-                    by_lang.clear()
-        for held_lang, held in by_lang.items():
-            yield from rows(held_lang, held)
-
-    return (texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
+        for lang, some in texts_by_language(batches):
+            words = words_in_order(some)
+            for columns in find(words):
+                names = [f"word_{i}" for i in range(len(columns))]
+                found = (pa.table(columns, names).group_by(names, use_threads=False)
+                         .aggregate([([], "count_all")]))
+                parts = [words.dictionary.take(found[name].combine_chunks()) for name in names]
+                counts = pa.table({"lang": pa.repeat(lang, len(found)),
+                                   "phrase": pc.binary_join_element_wise(*parts, " "), "n": found["count_all"]})
+                yield from counts.to_batches(ROWS_AT_ONCE)
+        give_back_memory()
+
+    return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def first_words(phrase: str, n: int) -> Column:
@@ -138,13 +145,12 @@ def counted_as(counts: DataFrame, phrase: str, n: str) -> DataFrame:
 
 
 def scored_pairs(words: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(lang, phrase, a, l, r, score, bound) for every pair; nothing that begins with it scores above ``bound``."""
+    """(lang, phrase, a, l, r, score) for every pair."""
     parts = pairs.select("lang", "phrase", F.col("n").alias("a"), first_words("phrase", 1).alias("first"),
                          last_words("phrase", 1).alias("last"))
     return (parts.join(counted_as(words, "first", "l"), ["lang", "first"])
             .join(counted_as(words, "last", "r"), ["lang", "last"])
-            .select("lang", "phrase", "a", "l", "r", score("a", "l", "r").alias("score"),
-                    F.expr(f"{MILLION} * a div l").alias("bound")))
+            .select("lang", "phrase", "a", "l", "r", score("a", "l", "r").alias("score")))
 
 
 def scored_triples(words: DataFrame, pairs: DataFrame, triples: DataFrame) -> DataFrame:
@@ -171,8 +177,18 @@ def lowest_bounds(pairs: DataFrame, wanted: int) -> DataFrame:
 
 
 def frontier_bits(pairs: DataFrame) -> bytes:
-    """The bit map with a bit set for each pair; never longer than ``FRONTIER_BITS``."""
-    bit = F.pmod(F.xxhash64("phrase"), F.lit(FRONTIER_BITS)) + 1
+    """The bit map with a bit for all that each pair may be to phrases that score ``least``, a column of ``pairs``.
+
+    It is never longer than ``FRONTIER_BITS``.
+    """
+    roles = F.array(F.when(F.expr(f"{MILLION} * a div l >= least"), BEGINS),
+                    F.when(F.expr(f"{MILLION} * a div r >= least"), ENDS),
+                    F.when(F.expr("score >= least"), STANDS))
+    pair = F.xxhash64(first_words("phrase", 1)).bitwiseXOR(
+        F.shiftrightunsigned(F.xxhash64(last_words("phrase", 1)), 1))
+    pairs = pairs.select(F.pmod(pair, F.lit(FRONTIER_BITS)).alias("pair"),
+                         F.explode(F.array_compact(roles)).alias("role"))
+    bit = F.col("pair").bitwiseXOR(F.col("role")) + 1
     found = (pairs.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
     bits = bytearray(FRONTIER_BITS >> 3)
@@ -193,7 +209,8 @@ def top_phrases(docs: DataFrame, top: int = TOP, min_count: int = MIN_COUNT, tex
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    counts = materialize(phrase_counts(texts, (1, 2), lambda: count_words_and_pairs)
+    counts = materialize(phrase_counts(texts, words_and_pairs)
+                         .withColumn("words", F.when(F.contains("phrase", F.lit(" ")), 2).otherwise(1))
                          .where((F.col("words") == 1) | (F.col("n") >= min_count)), "phrase-counts")
     frequent = counts.where(F.col("n") >= min_count)
     words, pairs = frequent.where("words = 1"), frequent.where("words = 2")
@@ -205,15 +222,14 @@ def top_phrases(docs: DataFrame, top: int = TOP, min_count: int = MIN_COUNT, tex
         if open_langs is not None:
             scored, texts = scored.join(open_langs, "lang", "left_semi"), texts.join(open_langs, "lang", "left_semi")
         bounds = materialize(lowest_bounds(scored, wanted), "phrase-bounds")
-        bits = frontier_bits(scored.join(bounds, "lang").where("bound >= least"))
+        bits = frontier_bits(scored.join(bounds, "lang"))
         triples = materialize(
-            phrase_counts(texts, (3,), lambda: count_grown_phrases(Frontier(bits)))
-            .where(F.col("n") >= min_count), "phrase-triples")
+            phrase_counts(texts, grown_phrases(bits)).where(F.col("n") >= min_count), "phrase-triples")
         halves = F.explode(F.array(first_words("phrase", 2), last_words("phrase", 2)))
         displaced = triples.select("lang", halves.alias("phrase"), "n").groupBy("lang", "phrase").agg(
             F.max("n").alias("longer"))
         left = (scored.join(displaced, ["lang", "phrase"], "left")
-                .where(f"longer IS NULL OR 100 * longer < {DISPLACED_PERCENT} * a").drop("bound", "longer"))
+                .where(f"longer IS NULL OR 100 * longer < {DISPLACED_PERCENT} * a").drop("longer"))
         known = left.unionByName(scored_triples(words, pairs, triples)).join(bounds, "lang").where("score >= least")
         best = materialize(top_k_per_group(known, ["lang"], order, top), "phrase-best")
         settled = best.groupBy("lang").agg(F.count(F.lit(1)).alias("found"))

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from songlytics.llm import line_dedup, periodic_runs, phrases
 
@@ -65,6 +66,29 @@ def test_phrases_match_brute_force_however_far_they_are_grown(docs, monkeypatch,
     assert want and sorted(tuple(r) for r in phrases.top_phrases(docs, top).collect()) == want
 
 
+def test_only_three_word_phrases_that_can_matter_are_counted(spark):
+    pairs = spark.createDataFrame([
+        ("new york", 90, 100, 100, 810_000), ("york city", 80, 100, 100, 640_000),  # both may be part of one
+        ("rare the", 10, 10, 90_000, 111), ("the end", 10, 90_000, 10, 111), ("the rare", 10, 90_000, 10, 111),
+        ("end of", 10, 10, 90_000, 111)], "phrase string, a long, l long, r long, score long")
+    texts = spark.createDataFrame([("en", "In New York City. The rare the end of"), ("en", "york, city new york"),
+                                   ("de", "")], "lang string, text string")
+
+    def counted(least):
+        frontier = phrases.frontier_bits(pairs.withColumn("least", F.lit(least)))
+        return {r["phrase"]: r["n"] for r in phrases.phrase_counts(texts, phrases.grown_phrases(frontier)).collect()}
+
+    assert counted(700_000) == {"in new york": 1, "new york city": 1, "city new york": 1, "rare the end": 1}
+    assert counted(900_001) == {"rare the end": 1}
+
+
+def test_only_ascii_spaces_and_marks_part_words():
+    odd = "a\x1cb\x85c\u2028d\xa0e\x00 İX\tß"
+    words = phrases.words_in_order([odd, "", " y\x0b\x0cZ.."])
+    assert [w for w in words.to_pylist() if w != "."] == ["a\x1cb\x85c\u2028d\xa0e\x00", "İx", "ß", "y", "z"]
+    assert words.to_pylist()[0] == "."
+
+
 def test_scores_are_exact_for_large_counts(spark):
     a, left, right = 999_999_999_989, 10 ** 12 + 39, 10 ** 12 + 61
     got = spark.createDataFrame([(a, left, right)], "a long, l long, r long").select(phrases.score("a", "l", "r"))
